@@ -15,7 +15,7 @@ from carepulse.sources.store import write_table
 from carepulse.sources.tables import read_raw
 
 
-def _root(spark: SparkSession, tables_dir: str) -> str:
+def output_root(spark: SparkSession, tables_dir: str) -> str:
     apply_recommended_conf(spark)
     return workspace(spark, tables_dir)
 
@@ -39,55 +39,55 @@ def silver_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 
 def bronze_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     return write_table(_bronze(spark, tables_dir, "patients"), f"{root}/bronze/patients")
 
 
 def bronze_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     return write_table(_bronze(spark, tables_dir, "vitals"), f"{root}/bronze/vitals")
 
 
 def bronze_medications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     return write_table(_bronze(spark, tables_dir, "medications"), f"{root}/bronze/medications")
 
 
 def silver_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     df = silver.silver_patients(_bronze(spark, tables_dir, "patients"))
     return write_table(df, f"{root}/silver/patients")
 
 
 def silver_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     df = silver.silver_vitals(_bronze(spark, tables_dir, "vitals"))
     return write_table(df, f"{root}/silver/vitals")
 
 
 def silver_medications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     df = silver.silver_medications(_bronze(spark, tables_dir, "medications"))
     return write_table(df, f"{root}/silver/medications")
 
 
 def vitals_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _root(spark, tables_dir)
+    output_root(spark, tables_dir)
     return gold.vitals_agg(silver.silver_vitals(_bronze(spark, tables_dir, "vitals")))
 
 
 def meds_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _root(spark, tables_dir)
+    output_root(spark, tables_dir)
     return gold.meds_agg(silver.silver_medications(_bronze(spark, tables_dir, "medications")))
 
 
 def latest_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _root(spark, tables_dir)
+    output_root(spark, tables_dir)
     return gold.latest_vitals(silver.silver_vitals(_bronze(spark, tables_dir, "vitals")))
 
 
 def latest_medication(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _root(spark, tables_dir)
+    output_root(spark, tables_dir)
     return gold.latest_medication(
         silver.silver_medications(_bronze(spark, tables_dir, "medications"))
     )
@@ -95,25 +95,25 @@ def latest_medication(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patient_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written wide gold table (summary + latest readings) for ``tables_dir``."""
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     sp, sv, sm = silver_frames(spark, tables_dir)
     return write_table(gold.patient_wide(sp, sv, sm), f"{root}/gold/patient_wide")
 
 
 def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     wide = patient_wide(spark, tables_dir)
     return write_table(gold.patient_summary(wide), f"{root}/gold/patient_summary")
 
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     wide = patient_wide(spark, tables_dir)
     return write_table(gold.risk_scores(wide), f"{root}/gold/risk_scores")
 
 
 def doctor_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     wide = patient_wide(spark, tables_dir)
     return write_table(gold.doctor_dashboard(wide), f"{root}/gold/doctor_dashboard")
 
@@ -126,7 +126,7 @@ MEDALLION_BUILD_COLUMNS = [
 
 def medallion_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build with layer checks; returns the dashboard's headline columns."""
-    root = _root(spark, tables_dir)
+    root = output_root(spark, tables_dir)
     tables = build.build_medallion(
         spark,
         read_raw(spark, tables_dir, "patients"),
