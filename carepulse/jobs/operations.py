@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carepulse.jobs.medallion import output_root
 from carepulse.plans import anomalies, insights, monitoring, silver, submissions
 from carepulse.plans.bronze import bronze_patients, bronze_vitals
+from carepulse.sources.exports import export_csv
 from carepulse.sources.tables import read_raw
 
 BATCH_ID = "batch_20240201_000000"
@@ -149,3 +150,9 @@ def anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.model_metrics_report(_raw(spark, tables_dir, "model_runs"))
+
+
+def export_anomalies_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The anomaly report (all severities, without rank) as a downloadable CSV file."""
+    report = anomaly_report(spark, tables_dir, "ALL").drop("rank")
+    return export_csv(report, f"{output_root(spark, tables_dir)}/exports/anomaly_report_csv", typed=True)

@@ -1,0 +1,22 @@
+"""Broadcast a join side only when its size is proven small.
+
+``checked_broadcast`` counts the rows of a side that is expected to be small
+(per-source settings, per-file headers). Under the bound it is broadcast, so
+the big side is joined where it lies, with no shuffle and no hot key pinning
+one task. Over the bound it is returned as is and Spark plans a shuffle join,
+which adaptive execution can still turn into a broadcast or split for skew at
+runtime.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -165,3 +165,10 @@ def test_national_id_reason_messages(spark):
         "National ID cannot be empty.",
         None,
     ]
+
+
+def test_export_anomalies_round_trip(spark, odd_dir):
+    report = ops.anomaly_report(spark, odd_dir).drop("rank")
+    exported = ops.export_anomalies_csv(spark, odd_dir)
+    assert exported.columns == report.columns
+    assert sorted(map(tuple, exported.collect())) == sorted(map(tuple, report.collect()))
