@@ -1,58 +1,34 @@
 """Named queries of the CSV intake: parse, shape, screen, stage, reject, count, merge.
 
-Stored outputs live under ``<workspace>/intake`` and are partitioned by the
-file they came from, so ingesting a file again replaces exactly its own
-rows:
-
-* ``staging``         valid rows, by ``_ingestion_run_id`` (the file name)
-* ``rejected``        reject records, by ``file_name``
-* ``file_results``    one summary row per file, by ``file_name``
-* ``patients_added``  patients inserted by the merge, by ``_source_file``
-* ``source_config``   versioned: each run writes base config + sums over all
-                      stored file results, so counters never double count
+Stored outputs live under ``<workspace>/intake`` (see ``plans.intake_run``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import RUN_TIME
 from carepulse.jobs.medallion import output_root
 from carepulse.plans import intake as P
-from carepulse.sources import store
+from carepulse.plans.intake_run import (
+    IntakeFrames,
+    SUMMARY_COLUMNS,
+    file_summary,
+    ingest_lines,
+    intake_frames,
+    intake_paths,
+    merge_patients,
+    store_by,
+    write_counters,
+)
 from carepulse.sources.exports import export_csv
-from carepulse.sources.intake import parse_intake_lines, source_config_lookup
-from carepulse.sources.tables import PATIENTS, read_raw
+from carepulse.sources.intake import source_config_lookup
+from carepulse.sources.tables import read_raw
 
 REPORT_LIMIT = 500
 PREVIEW_ROWS = 5
 REPORT_COLUMNS = ["rejection_id", "source_name", "file_name", "national_id_value", "rejection_reason"]
-SUMMARY_COLUMNS = ["file_name", "source_name", "status", "total_rows", "loaded", "rejected", "merged"]
-
-
-@dataclass
-class IntakeFrames:
-    lines: DataFrame
-    config: DataFrame
-    lookup: DataFrame
-    headers: DataFrame
-    refused: DataFrame
-    parsed: DataFrame
-    shaped: DataFrame
-    screened: DataFrame
-
-
-def intake_frames(lines: DataFrame, config: DataFrame) -> IntakeFrames:
-    """Lazy plans of every intake stage for one batch of uploaded lines."""
-    lookup = source_config_lookup(config)
-    headers = P.file_headers(lines, lookup)
-    refused = P.file_errors(headers)
-    parsed = parse_intake_lines(lines, lookup)
-    shaped = P.shape(parsed, lookup, refused)
-    return IntakeFrames(lines, config, lookup, headers, refused, parsed, shaped, P.screen(shaped))
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> IntakeFrames:
@@ -62,12 +38,6 @@ def _frames(spark: SparkSession, tables_dir: str) -> IntakeFrames:
     )
 
 
-def store_by(df: DataFrame, path: str, key: str) -> DataFrame:
-    """Replace the partitions of ``key`` values present in ``df``; return the whole table."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 # ------------------------------------------------------------ read-only stages
 
 def source_config_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,11 +71,7 @@ def national_id_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ stages that store rows
 
 def _paths(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    root = f"{output_root(spark, tables_dir)}/intake"
-    return {
-        name: f"{root}/{name}"
-        for name in ("staging", "rejected", "file_results", "patients_added", "source_config")
-    }
+    return intake_paths(f"{output_root(spark, tables_dir)}/intake")
 
 
 def reject_records_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,92 +94,20 @@ def staging_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(*P.STAGING_COLUMNS)
 
 
-def file_summary(
-    headers: DataFrame, refused: DataFrame, parsed: DataFrame, staged: DataFrame,
-    rejects: DataFrame, inserted: DataFrame | None,
-) -> DataFrame:
-    """One row per file: status and its total / loaded / rejected / merged counts."""
-    total = parsed.groupBy("file_name").agg(F.count(F.lit(1)).alias("total_rows"))
-    loaded = staged.groupBy(F.col("_source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("loaded"))
-    rejected = rejects.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
-    out = (
-        headers.select("file_name", "source_name")
-        .join(refused.select("file_name", F.lit(True).alias("__refused")), "file_name", "left")
-        .join(total, "file_name", "left")
-        .join(loaded, "file_name", "left")
-        .join(rejected, "file_name", "left")
-    )
-    if inserted is not None:
-        merged = inserted.groupBy(F.col("_source_file").alias("file_name")).agg(
-            F.count(F.lit(1)).alias("merged")
-        )
-        out = out.join(merged, "file_name", "left")
-    else:
-        out = out.withColumn("merged", F.lit(None).cast("bigint"))
-    refused_flag = F.col("__refused").isNotNull()
-    zero = F.lit(0).cast("bigint")
-
-    def count(c: str):
-        return F.when(refused_flag, zero).otherwise(F.coalesce(F.col(c), zero))
-
-    return out.select(
-        "file_name", "source_name",
-        F.when(refused_flag, "refused").otherwise("ingested").alias("status"),
-        count("total_rows").alias("total_rows"), count("loaded").alias("loaded"),
-        count("rejected").alias("rejected"), count("merged").alias("merged"),
-    )
-
-
 def source_counters_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New version of the config table with this batch's counts applied."""
     f = _frames(spark, tables_dir)
     staged = P.staging_rows(f.screened)
     rejects = P.reject_records(f.screened)
     summary = file_summary(f.headers, f.refused, f.parsed, staged, rejects, None)
-    return _write_counters(spark, tables_dir, f.config, summary)
-
-
-def _write_counters(spark: SparkSession, tables_dir: str, config: DataFrame, summary: DataFrame) -> DataFrame:
-    paths = _paths(spark, tables_dir)
-    results = store_by(summary, paths["file_results"], "file_name")
-    updated = P.updated_counters(config, results, RUN_TIME)
-    _, written = store.write_next_version(updated, paths["source_config"])
-    return written.select(
-        "source_name", "is_active", "total_rows_loaded", "total_rows_rejected",
-        "last_file_loaded", "last_ingested_at", "last_updated",
-    )
-
-
-def _existing_ids(spark: SparkSession, tables_dir: str, added_path: str, batch_files: DataFrame) -> DataFrame:
-    """Patient ids present before this batch: raw patients plus earlier batches' inserts."""
-    ids = read_raw(spark, tables_dir, "patients").select("patient_id")
-    if store.path_exists(spark, added_path):
-        earlier = spark.read.parquet(added_path).join(
-            batch_files.select(F.col("file_name").alias("_source_file")), "_source_file", "left_anti"
-        )
-        ids = ids.unionByName(earlier.select("patient_id"))
-    return ids
-
-
-def _merge(spark: SparkSession, tables_dir: str, f: IntakeFrames, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert-only merge of staged patients; returns (inserted rows, merged patients table)."""
-    paths = _paths(spark, tables_dir)
-    batch_files = f.lines.select("file_name").distinct()
-    existing = _existing_ids(spark, tables_dir, paths["patients_added"], batch_files)
-    inserted = P.insert_only(P.merge_candidates(staged, RUN_TIME), existing)
-    inserted = store_by(inserted, paths["patients_added"], "_source_file").join(
-        batch_files.select(F.col("file_name").alias("_source_file")), "_source_file", "left_semi"
-    )
-    everyone = read_raw(spark, tables_dir, "patients").unionByName(
-        spark.read.parquet(paths["patients_added"]).select(*PATIENTS.fieldNames())
-    )
-    return inserted, everyone
+    return write_counters(_paths(spark, tables_dir), f.config, summary)
 
 
 def patient_merge_insert_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients after merging this batch's staged rows (existing rows unchanged)."""
     f = _frames(spark, tables_dir)
-    _, everyone = _merge(spark, tables_dir, f, P.staging_rows(f.screened))
+    patients = read_raw(spark, tables_dir, "patients")
+    _, everyone = merge_patients(spark, _paths(spark, tables_dir), f.lines, patients, P.staging_rows(f.screened))
     return everyone
 
 
@@ -221,7 +115,8 @@ def merge_staged_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows whose patient_id is in patients after the merge, and rows inserted."""
     f = _frames(spark, tables_dir)
     staged = P.staging_rows(f.screened)
-    inserted, everyone = _merge(spark, tables_dir, f, staged)
+    patients = read_raw(spark, tables_dir, "patients")
+    inserted, everyone = merge_patients(spark, _paths(spark, tables_dir), f.lines, patients, staged)
     present = staged.join(everyone.select("patient_id").distinct(), "patient_id", "left_semi")
     tagged = present.select(F.lit(1).alias("p"), F.lit(0).alias("i")).unionByName(
         inserted.select(F.lit(0).alias("p"), F.lit(1).alias("i"))
@@ -234,31 +129,15 @@ def merge_staged_present(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intake_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every uploaded file end to end; one summary row per file."""
+    output_root(spark, tables_dir)
     return ingest_lines(
-        spark, tables_dir, read_raw(spark, tables_dir, "intake_lines"),
+        read_raw(spark, tables_dir, "intake_lines"),
         read_raw(spark, tables_dir, "source_config"),
+        read_raw(spark, tables_dir, "patients"),
+        intake_paths(f"{output_root(spark, tables_dir)}/intake"),
     )
 
 
-def ingest_lines(spark: SparkSession, tables_dir: str, lines: DataFrame, config: DataFrame) -> DataFrame:
-    """Full intake of ``lines``: stage, reject, merge, count; every output stored per file."""
-    output_root(spark, tables_dir)
-    f = intake_frames(lines, config)
-    paths = _paths(spark, tables_dir)
-    batch_files = lines.select("file_name").distinct()
-    staged = store_by(P.staging_rows(f.screened), paths["staging"], "_ingestion_run_id").join(
-        batch_files.select(F.col("file_name").alias("_ingestion_run_id")), "_ingestion_run_id", "left_semi"
-    )
-    rejects = store_by(P.reject_records(f.screened, RUN_TIME), paths["rejected"], "file_name").join(
-        batch_files, "file_name", "left_semi"
-    )
-    inserted, _ = _merge(spark, tables_dir, f, staged)
-    summary = file_summary(f.headers, f.refused, f.parsed, staged, rejects, inserted)
-    _write_counters(spark, tables_dir, config, summary)
-    results = spark.read.parquet(paths["file_results"]).join(batch_files, "file_name", "left_semi")
-    return results.select(*SUMMARY_COLUMNS)
-
-
 # ------------------------------------------------------------ reports and exports
 
 def rejected_records_report(spark: SparkSession, tables_dir: str, source: str = "ALL") -> DataFrame:
