@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse import RUN_TIME
 from carepulse.plans import intake as P
@@ -25,6 +26,8 @@ from carepulse.sources.intake import parse_intake_lines, source_config_lookup
 from carepulse.sources.tables import PATIENTS
 
 SUMMARY_COLUMNS = ["file_name", "source_name", "status", "total_rows", "loaded", "rejected", "merged"]
+# Patients inserted by intake merges: the patients columns plus the source file.
+ADDED_SCHEMA = T.StructType(PATIENTS.fields + [T.StructField("_source_file", T.StringType())])
 
 
 @dataclass
@@ -113,7 +116,7 @@ def existing_ids(spark: SparkSession, patients: DataFrame, added_path: str, batc
     """Patient ids present before this batch: the patients table plus earlier batches' inserts."""
     ids = patients.select("patient_id")
     if store.path_exists(spark, added_path):
-        earlier = spark.read.parquet(added_path).join(
+        earlier = spark.read.schema(ADDED_SCHEMA).parquet(added_path).join(
             batch_files.select(F.col("file_name").alias("_source_file")), "_source_file", "left_anti"
         )
         ids = ids.unionByName(earlier.select("patient_id"))
@@ -131,7 +134,7 @@ def merge_patients(
         batch_files.select(F.col("file_name").alias("_source_file")), "_source_file", "left_semi"
     )
     everyone = patients.unionByName(
-        spark.read.parquet(paths["patients_added"]).select(*PATIENTS.fieldNames())
+        spark.read.schema(ADDED_SCHEMA).parquet(paths["patients_added"]).select(*PATIENTS.fieldNames())
     )
     return inserted, everyone
 
@@ -155,5 +158,7 @@ def ingest_lines(
     inserted, _ = merge_patients(spark, paths, lines, patients, staged)
     summary = file_summary(f.headers, f.refused, f.parsed, staged, rejects, inserted)
     write_counters(paths, config, summary)
-    results = spark.read.parquet(paths["file_results"]).join(batch_files, "file_name", "left_semi")
+    results = spark.read.schema(summary.schema).parquet(paths["file_results"]).join(
+        batch_files, "file_name", "left_semi"
+    )
     return results.select(*SUMMARY_COLUMNS)

@@ -25,9 +25,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     apply_recommended_conf(session)
     yield session
 
