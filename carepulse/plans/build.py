@@ -1,7 +1,8 @@
 """Full medallion build: raw tables -> bronze -> silver -> gold, with checks.
 
 Every layer is written as a full-refresh Parquet table and read back before
-the next layer plans on it. That cuts the lineage at each layer (a lost
+the next layer plans on it; the independent writes of a layer run as
+concurrent jobs. That cuts the lineage at each layer (a lost
 executor recomputes from the last written layer, not from the raw scan) and
 lets the next layer start from stored statistics. A rerun overwrites each
 table, so nothing is ever appended twice.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carepulse import AS_OF_DATE
 from carepulse.operators.checks import DECLARED_CHECKS, run_checks
+from carepulse.operators.concurrent import run_together
 from carepulse.plans import bronze, gold, silver
 from carepulse.sources.store import write_table
 
@@ -52,35 +54,39 @@ def build_medallion(
 ) -> MedallionTables:
     """Build and write every layer under ``out_root``; return the written tables."""
     root = out_root.rstrip("/")
-    bp = write_table(bronze.bronze_patients(patients), f"{root}/bronze/patients")
-    bv = write_table(bronze.bronze_vitals(vitals), f"{root}/bronze/vitals")
-    bm = write_table(bronze.bronze_medications(medications), f"{root}/bronze/medications")
+    bp, bv, bm = run_together(
+        lambda: write_table(bronze.bronze_patients(patients), f"{root}/bronze/patients"),
+        lambda: write_table(bronze.bronze_vitals(vitals), f"{root}/bronze/vitals"),
+        lambda: write_table(bronze.bronze_medications(medications), f"{root}/bronze/medications"),
+    )
     models: dict[str, DataFrame] = {
         "patients": patients, "vitals": vitals, "medications": medications,
         "bronze_patients": bp, "bronze_vitals": bv, "bronze_medications": bm,
     }
-    check_parts = []
-    if run_layer_checks:
-        check_parts.append(_checks(spark, models, "bronze", root))
-
-    sp = write_table(silver.silver_patients(bp, as_of), f"{root}/silver/patients")
-    sv = write_table(silver.silver_vitals(bv), f"{root}/silver/vitals")
-    sm = write_table(silver.silver_medications(bm), f"{root}/silver/medications")
+    # Bronze checks run while silver is built; silver checks while gold is built.
+    bronze_checks, sp, sv, sm = run_together(
+        lambda: _checks(spark, dict(models), "bronze", root) if run_layer_checks else None,
+        lambda: write_table(silver.silver_patients(bp, as_of), f"{root}/silver/patients"),
+        lambda: write_table(silver.silver_vitals(bv), f"{root}/silver/vitals"),
+        lambda: write_table(silver.silver_medications(bm), f"{root}/silver/medications"),
+    )
     models.update(silver_patients=sp, silver_vitals=sv, silver_medications=sm)
-    if run_layer_checks:
-        check_parts.append(_checks(spark, models, "silver", root))
-
-    wide = write_table(gold.patient_wide(sp, sv, sm), f"{root}/gold/patient_wide")
-    summary = write_table(gold.patient_summary(wide), f"{root}/gold/patient_summary")
-    risk = write_table(gold.risk_scores(wide), f"{root}/gold/risk_scores")
-    dashboard = write_table(gold.doctor_dashboard(wide), f"{root}/gold/doctor_dashboard")
+    silver_checks, wide = run_together(
+        lambda: _checks(spark, dict(models), "silver", root) if run_layer_checks else None,
+        lambda: write_table(gold.patient_wide(sp, sv, sm), f"{root}/gold/patient_wide"),
+    )
+    summary, risk, dashboard = run_together(
+        lambda: write_table(gold.patient_summary(wide), f"{root}/gold/patient_summary"),
+        lambda: write_table(gold.risk_scores(wide), f"{root}/gold/risk_scores"),
+        lambda: write_table(gold.doctor_dashboard(wide), f"{root}/gold/doctor_dashboard"),
+    )
     models.update(patient_summary=summary, risk_scores=risk, doctor_dashboard=dashboard)
-    if run_layer_checks:
-        check_parts.append(_checks(spark, models, "gold", root))
+    gold_checks = _checks(spark, models, "gold", root) if run_layer_checks else None
 
-    checks = check_parts[0] if check_parts else None
-    for part in check_parts[1:]:
-        checks = checks.unionByName(part)
+    checks = None
+    for part in (bronze_checks, silver_checks, gold_checks):
+        if part is not None:
+            checks = part if checks is None else checks.unionByName(part)
     return MedallionTables(bp, bv, bm, sp, sv, sm, summary, risk, dashboard, checks)
 
 

@@ -44,10 +44,13 @@ def _required(expected: Column, optional: Column) -> Column:
 
 
 def file_headers(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per uploaded file: its source's settings (if active) and renamed headers."""
+    """One row per uploaded file: its source's settings (if active) and renamed headers.
+
+    ``lookup`` (one row per source) is expected to be broadcast already.
+    """
     files = lines.groupBy("file_name").agg(F.first("source_name", ignorenulls=True).alias("source_name"))
     header_lines = lines.where(F.col("line_no") == 0).select("file_name", "line")
-    settings = checked_broadcast(lookup.withColumn("__active", F.lit(True)))
+    settings = lookup.withColumn("__active", F.lit(True))
     files = files.join(settings, "source_name", "left").join(header_lines, "file_name", "left")
     headers = F.transform(
         split_fields(F.col("line"), F.col("csv_delimiter")),
@@ -80,10 +83,12 @@ def file_errors(headers: DataFrame) -> DataFrame:
 def shape(parsed: DataFrame, lookup: DataFrame, refused: DataFrame) -> DataFrame:
     """Renamed, allowed columns of accepted files; absent columns are null.
 
+    ``lookup`` (one row per source) is expected to be broadcast already.
+
     Keeps the shaped map of allowed columns (for the reject JSON) and the
     source settings needed by screening.
     """
-    settings = checked_broadcast(lookup)
+    settings = lookup
     rows = parsed.join(
         checked_broadcast(refused.select("file_name")), "file_name", "left_anti"
     ).join(settings, "source_name", "inner")

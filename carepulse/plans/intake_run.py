@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse import RUN_TIME
+from carepulse.operators.broadcast import checked_broadcast
+from carepulse.operators.materialize import materialize
 from carepulse.plans import intake as P
 from carepulse.sources import store
 from carepulse.sources.intake import parse_intake_lines, source_config_lookup
@@ -43,11 +45,19 @@ class IntakeFrames:
 
 
 def intake_frames(lines: DataFrame, config: DataFrame) -> IntakeFrames:
-    """Lazy plans of every intake stage for one batch of uploaded lines."""
-    lookup = source_config_lookup(config)
-    headers = P.file_headers(lines, lookup)
+    """Plans of every intake stage for one batch of uploaded lines.
+
+    The per-source settings (one row per source, from the small config
+    table) are size-checked once and broadcast wherever they are joined. The
+    per-file headers come from the uploads themselves, so they are computed
+    once and checkpointed to the shared folder; later stages (and the size
+    check before broadcasting them) read a few stored rows instead of
+    rescanning the uploads.
+    """
+    lookup = checked_broadcast(source_config_lookup(config))
+    headers = materialize(P.file_headers(lines, lookup))
     refused = P.file_errors(headers)
-    parsed = parse_intake_lines(lines, lookup)
+    parsed = parse_intake_lines(lines, headers.where(F.col("__active").isNotNull()))
     shaped = P.shape(parsed, lookup, refused)
     return IntakeFrames(lines, config, lookup, headers, refused, parsed, shaped, P.screen(shaped))
 
@@ -148,6 +158,9 @@ def ingest_lines(
     """
     spark = lines.sparkSession
     f = intake_frames(lines, config)
+    # Staging, rejects and the per-file counts all read the screened rows:
+    # parse them once and keep them in the shared checkpoint folder.
+    f.screened = materialize(f.screened)
     batch_files = lines.select("file_name").distinct()
     staged = store_by(P.staging_rows(f.screened), paths["staging"], "_ingestion_run_id").join(
         batch_files.select(F.col("file_name").alias("_ingestion_run_id")), "_ingestion_run_id", "left_semi"

@@ -20,9 +20,17 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
-    """Set the runtime SQL settings the jobs rely on (idempotent)."""
+    """Set the runtime SQL settings the jobs rely on (idempotent).
+
+    Also points ``DataFrame.checkpoint`` at the shared folder named by
+    ``spark.checkpoint.dir`` when the context has no checkpoint folder yet.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if not spark.sparkContext.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if named:
+            spark.sparkContext.setCheckpointDir(named)
     return spark
 
 

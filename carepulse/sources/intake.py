@@ -3,8 +3,8 @@
 Uploads arrive as one row per text line (file, source, line number, line).
 Parsing is a distributed projection: each line is split on its source's
 delimiter outside double quotes, fields are unquoted, and data lines are
-paired with their file's header through a broadcast of the (small) header
-table, so a huge file is parsed by many tasks at once.
+paired with their file's header through a broadcast of the (small) per-file
+header table, so a huge file is parsed by many tasks at once.
 """
 
 from __future__ import annotations
@@ -73,24 +73,20 @@ def split_fields(line: Column, delimiter: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def parse_intake_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Data lines of files whose source has an active config, as header-named fields.
+def parse_intake_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
+    """Data lines of the files in ``file_headers``, as header-named fields.
+
+    ``file_headers`` has one row per file to parse: file_name, csv_delimiter
+    and headers (trimmed header names in file order); it is broadcast after
+    a size check, so a file of any size is split across many tasks.
 
     Output: file_name, source_name, row_number (0-based among non-empty data
-    lines, in line order), headers (trimmed header names, file order), values
-    (field texts aligned with headers) and fields (map header -> value).
+    lines, in line order), headers, values (field texts aligned with headers)
+    and fields (map header -> value).
     """
-    settings = checked_broadcast(lookup.select("source_name", "csv_delimiter"))
-    with_delim = lines.join(settings, "source_name", "inner")
-    headers = with_delim.where(F.col("line_no") == 0).select(
-        "file_name",
-        F.transform(
-            split_fields(F.col("line"), F.col("csv_delimiter")),
-            lambda h: F.coalesce(F.trim(h), F.lit("")),
-        ).alias("headers"),
-    )
-    data = with_delim.where((F.col("line_no") > 0) & ~F.col("line").rlike(BLANK_LINE))
-    data = data.join(checked_broadcast(headers), "file_name", "inner")
+    files = checked_broadcast(file_headers.select("file_name", "csv_delimiter", "headers"))
+    data = lines.where((F.col("line_no") > 0) & ~F.col("line").rlike(BLANK_LINE))
+    data = data.join(files, "file_name", "inner")
     n = F.size("headers")
     values = split_fields(F.col("line"), F.col("csv_delimiter"))
     aligned = F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), n)), 1, n)
