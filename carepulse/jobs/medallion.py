@@ -96,26 +96,30 @@ def latest_medication(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patient_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written wide gold table (summary + latest readings) for ``tables_dir``."""
     root = output_root(spark, tables_dir)
+    return write_table(_wide_plan(spark, tables_dir), f"{root}/gold/patient_wide")
+
+
+def _wide_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     sp, sv, sm = silver_frames(spark, tables_dir)
-    return write_table(gold.patient_wide(sp, sv, sm), f"{root}/gold/patient_wide")
+    return gold.patient_wide(sp, sv, sm)
+
 
+# A single gold table is one projection of the wide plan, written once; the
+# full build instead writes the wide table and projects all three from it.
 
 def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, tables_dir)
-    wide = patient_wide(spark, tables_dir)
-    return write_table(gold.patient_summary(wide), f"{root}/gold/patient_summary")
+    return write_table(gold.patient_summary(_wide_plan(spark, tables_dir)), f"{root}/gold/patient_summary")
 
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, tables_dir)
-    wide = patient_wide(spark, tables_dir)
-    return write_table(gold.risk_scores(wide), f"{root}/gold/risk_scores")
+    return write_table(gold.risk_scores(_wide_plan(spark, tables_dir)), f"{root}/gold/risk_scores")
 
 
 def doctor_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, tables_dir)
-    wide = patient_wide(spark, tables_dir)
-    return write_table(gold.doctor_dashboard(wide), f"{root}/gold/doctor_dashboard")
+    return write_table(gold.doctor_dashboard(_wide_plan(spark, tables_dir)), f"{root}/gold/doctor_dashboard")
 
 
 MEDALLION_BUILD_COLUMNS = [
