@@ -128,6 +128,12 @@ MEDALLION_BUILD_COLUMNS = [
 ]
 
 
+MEDALLION_BUILD_SQL = (
+    f"WITH d AS ({gold.DOCTOR_DASHBOARD_SQL})\n"
+    f"SELECT {', '.join(MEDALLION_BUILD_COLUMNS)} FROM d"
+)
+
+
 def medallion_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full build with layer checks; returns the dashboard's headline columns."""
     root = output_root(spark, tables_dir)

@@ -168,3 +168,24 @@ CHECK_SUITE_SQL = (
     + ")\nSELECT check_name, check_type, model, records_checked, records_failed, "
     "CASE WHEN records_failed = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM r"
 )
+
+
+def _layer_sql() -> str:
+    cases = " ".join(f"WHEN '{c.name}' THEN '{c.layer}'" for c in C.DECLARED_CHECKS)
+    return f"CASE check_name {cases} END"
+
+
+QUALITY_GATE_RUN_SQL = (
+    f"WITH s AS ({CHECK_SUITE_SQL}),\n"
+    "g AS (SELECT check_name, check_type, records_checked, records_failed, "
+    f"{_layer_sql()} AS layer, "
+    "CASE WHEN records_checked > 0 THEN CAST(ROUND(CAST(100.0 * records_failed / records_checked "
+    "AS DECIMAL(38, 12)), 2) AS DOUBLE) ELSE 0.0 END AS failure_rate_pct FROM s),\n"
+    "h AS (SELECT *, CASE WHEN records_failed = 0 THEN 'PASS' WHEN failure_rate_pct <= 1.0 THEN 'WARN' "
+    "ELSE 'FAIL' END AS status FROM g)\n"
+    "SELECT layer, check_name AS rule_name, check_type, records_checked, records_failed, "
+    "failure_rate_pct, status, "
+    "CASE WHEN bool_or(status = 'ERROR') OVER () THEN 'ERROR' "
+    "WHEN bool_or(status = 'FAIL') OVER () THEN 'FAILED' "
+    "WHEN bool_or(status = 'WARN') OVER () THEN 'WARNING' ELSE 'PASSED' END AS run_status FROM h"
+)
