@@ -46,8 +46,8 @@ def check_bp_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.bp_violations(_models(spark, tables_dir)["silver_vitals"])
 
 
-def _built_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build (and write) all layers, running the declared checks after each layer."""
+def _built_checks(spark: SparkSession, tables_dir: str, checks=C.DECLARED_CHECKS) -> DataFrame:
+    """Build (and write) all layers, running the given checks after each layer."""
     root = output_root(spark, tables_dir)
     tables = build.build_medallion(
         spark,
@@ -55,6 +55,7 @@ def _built_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_raw(spark, tables_dir, "vitals"),
         read_raw(spark, tables_dir, "medications"),
         root,
+        checks=checks,
     )
     return tables.checks
 
@@ -63,6 +64,14 @@ def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return data_checks.suite_report(_built_checks(spark, tables_dir))
 
 
+def declared_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every check the layers declare on their models, run after each layer of a full build."""
+    results = _built_checks(spark, tables_dir, data_checks.DECLARED_MODEL_CHECKS)
+    return results.select(
+        "layer", "check_name", "check_type", "model", "records_checked", "records_failed", "status"
+    )
+
+
 GATE_COLUMNS = [
     "layer", "rule_name", "check_type", "records_checked", "records_failed",
     "failure_rate_pct", "status", "run_status",

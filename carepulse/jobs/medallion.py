@@ -38,6 +38,29 @@ def silver_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     )
 
 
+def scan_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw patients table, read with its declared schema."""
+    output_root(spark, tables_dir)
+    return read_raw(spark, tables_dir, "patients")
+
+
+def scan_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw vitals table, read with its declared schema."""
+    output_root(spark, tables_dir)
+    return read_raw(spark, tables_dir, "vitals")
+
+
+def scan_medications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw medications table, read with its declared schema."""
+    output_root(spark, tables_dir)
+    return read_raw(spark, tables_dir, "medications")
+
+
+SCAN_PATIENTS_SQL = "SELECT * FROM patients"
+SCAN_VITALS_SQL = "SELECT * FROM vitals"
+SCAN_MEDICATIONS_SQL = "SELECT * FROM medications"
+
+
 def bronze_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, tables_dir)
     return write_table(_bronze(spark, tables_dir, "patients"), f"{root}/bronze/patients")

@@ -39,8 +39,8 @@ class MedallionTables:
     checks: DataFrame
 
 
-def layer_checks(layer: str):
-    return [c for c in DECLARED_CHECKS if c.layer == layer]
+def layer_checks(layer: str, checks=DECLARED_CHECKS):
+    return [c for c in checks if c.layer == layer]
 
 
 def build_medallion(
@@ -51,6 +51,7 @@ def build_medallion(
     out_root: str,
     as_of: str = AS_OF_DATE,
     run_layer_checks: bool = True,
+    checks=DECLARED_CHECKS,
 ) -> MedallionTables:
     """Build and write every layer under ``out_root``; return the written tables."""
     root = out_root.rstrip("/")
@@ -65,14 +66,14 @@ def build_medallion(
     }
     # Bronze checks run while silver is built; silver checks while gold is built.
     bronze_checks, sp, sv, sm = run_together(
-        lambda: _checks(spark, dict(models), "bronze", root) if run_layer_checks else None,
+        lambda: _checks(spark, dict(models), "bronze", root, checks) if run_layer_checks else None,
         lambda: write_table(silver.silver_patients(bp, as_of), f"{root}/silver/patients"),
         lambda: write_table(silver.silver_vitals(bv), f"{root}/silver/vitals"),
         lambda: write_table(silver.silver_medications(bm), f"{root}/silver/medications"),
     )
     models.update(silver_patients=sp, silver_vitals=sv, silver_medications=sm)
     silver_checks, wide = run_together(
-        lambda: _checks(spark, dict(models), "silver", root) if run_layer_checks else None,
+        lambda: _checks(spark, dict(models), "silver", root, checks) if run_layer_checks else None,
         lambda: write_table(gold.patient_wide(sp, sv, sm), f"{root}/gold/patient_wide"),
     )
     summary, risk, dashboard = run_together(
@@ -81,7 +82,7 @@ def build_medallion(
         lambda: write_table(gold.doctor_dashboard(wide), f"{root}/gold/doctor_dashboard"),
     )
     models.update(patient_summary=summary, risk_scores=risk, doctor_dashboard=dashboard)
-    gold_checks = _checks(spark, models, "gold", root) if run_layer_checks else None
+    gold_checks = _checks(spark, models, "gold", root, checks) if run_layer_checks else None
 
     checks = None
     for part in (bronze_checks, silver_checks, gold_checks):
@@ -90,8 +91,10 @@ def build_medallion(
     return MedallionTables(bp, bv, bm, sp, sv, sm, summary, risk, dashboard, checks)
 
 
-def _checks(spark: SparkSession, models: dict[str, DataFrame], layer: str, root: str) -> DataFrame:
-    result = run_checks(spark, models, layer_checks(layer)).withColumn(
+def _checks(
+    spark: SparkSession, models: dict[str, DataFrame], layer: str, root: str, checks
+) -> DataFrame:
+    result = run_checks(spark, models, layer_checks(layer, checks)).withColumn(
         "status", F.when(F.col("records_failed") == 0, "PASS").otherwise("FAIL")
     )
     return write_table(result, f"{root}/quality/layer_checks/layer={layer}")

@@ -43,13 +43,23 @@ def dashboard_flags(dashboard: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_kpis(dashboard: DataFrame) -> DataFrame:
-    """Headline numbers; patients without readings count with their filled 0."""
+def dashboard_kpis(dashboard: DataFrame, readings_only: bool = False) -> DataFrame:
+    """Headline numbers.
+
+    By default the means include patients without readings with their filled
+    0 values, as the dashboard shows them; ``readings_only`` averages over
+    patients that have readings instead.
+    """
+    has = F.col("total_readings") > 0
+
+    def mean(c: str):
+        return F.avg(F.when(has, F.col(c))) if readings_only else F.avg(c)
+
     return dashboard.agg(
         F.count(F.lit(1)).alias("total_patients"),
         F.count_if(F.col("risk_level") == "HIGH").alias("high_risk_patients"),
-        F.avg("avg_systolic_bp").alias("mean_systolic_bp"),
-        F.avg("avg_spo2_pct").alias("mean_spo2_pct"),
+        mean("avg_systolic_bp").alias("mean_systolic_bp"),
+        mean("avg_spo2_pct").alias("mean_spo2_pct"),
     )
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from carepulse.operators import checks as C
 from carepulse.plans import bronze, gold, silver
-from carepulse.plans.bronze import BRONZE_PATIENTS_SQL
-from carepulse.plans.gold import PATIENT_SUMMARY_SQL, RISK_SCORES_SQL
+from carepulse.plans.bronze import BRONZE_MEDICATIONS_SQL, BRONZE_PATIENTS_SQL, BRONZE_VITALS_SQL
+from carepulse.plans.gold import DOCTOR_DASHBOARD_SQL, PATIENT_SUMMARY_SQL, RISK_SCORES_SQL
 from carepulse.plans.silver import (
     SILVER_MEDICATIONS_SQL,
     SILVER_PATIENTS_SQL,
@@ -23,6 +23,90 @@ from carepulse.plans.silver import (
 SUITE_COLUMNS = ["check_name", "check_type", "model", "records_checked", "records_failed", "status"]
 
 
+def _model_checks(layer: str, model: str, *specs) -> list[C.Check]:
+    out = []
+    for check_type, column, *extra in specs:
+        kw = extra[0] if extra else {}
+        out.append(C.Check(check_type, model, column, layer=layer, **kw))
+    return out
+
+
+def _rel(parent: str) -> dict:
+    return {"parent": parent, "parent_column": "patient_id"}
+
+
+def _range(lo=None, hi=None) -> dict:
+    return {"min_value": lo, "max_value": hi}
+
+
+GOLD_RISK_LEVELS = ("LOW", "MEDIUM", "HIGH")
+
+# Every check the three layers declare on their models (59). The declared
+# not-null checks on lineage columns apply to this build's lineage columns:
+# the load time (``loaded_at``) and the source tag (``source_table``).
+DECLARED_MODEL_CHECKS: list[C.Check] = [
+    *_model_checks(
+        "bronze", "bronze_patients",
+        ("not_null", "patient_id"), ("unique", "patient_id"), ("not_null", "national_id"),
+        ("not_null", "first_name"), ("not_null", "last_name"),
+        ("accepted_values", "gender", {"values": C.BRONZE_GENDERS}),
+        ("not_null", "loaded_at"), ("not_null", "source_table"),
+    ),
+    *_model_checks(
+        "bronze", "bronze_vitals",
+        ("not_null", "vital_id"), ("unique", "vital_id"), ("not_null", "patient_id"),
+        ("relationships", "patient_id", _rel("bronze_patients")), ("not_null", "recorded_at"),
+        ("not_null", "source_system"),
+    ),
+    *_model_checks(
+        "bronze", "bronze_medications",
+        ("not_null", "med_id"), ("unique", "med_id"), ("not_null", "patient_id"),
+        ("relationships", "patient_id", _rel("bronze_patients")), ("not_null", "drug_name"),
+        ("not_null", "loaded_at"),
+    ),
+    *_model_checks(
+        "silver", "silver_patients",
+        ("not_null", "patient_id"), ("unique", "patient_id"), ("not_null", "full_name"),
+        ("not_null", "age_years"), ("accepted_range", "age_years", _range(0, 130)),
+        ("accepted_values", "gender", {"values": C.SILVER_GENDERS}), ("not_null", "loaded_at"),
+    ),
+    *_model_checks(
+        "silver", "silver_vitals",
+        ("not_null", "vital_id"), ("unique", "vital_id"), ("not_null", "patient_id"),
+        ("relationships", "patient_id", _rel("silver_patients")), ("not_null", "recorded_at"),
+        ("accepted_range", "systolic_bp", _range(60, 250)),
+        ("accepted_range", "diastolic_bp", _range(40, 150)),
+        ("accepted_range", "heart_rate", _range(30, 220)),
+        ("accepted_range", "spo2_pct", _range(70, 100)),
+    ),
+    *_model_checks(
+        "silver", "silver_medications",
+        ("not_null", "med_id"), ("unique", "med_id"), ("not_null", "patient_id"),
+        ("relationships", "patient_id", _rel("silver_patients")), ("not_null", "drug_name"),
+        ("accepted_values", "frequency", {"values": C.FREQUENCY_VOCABULARY}),
+        ("accepted_range", "dosage_mg", _range(0, None)), ("not_null", "loaded_at"),
+    ),
+    *_model_checks(
+        "gold", "patient_summary",
+        ("not_null", "patient_id"), ("unique", "patient_id"), ("not_null", "full_name"),
+        ("accepted_range", "avg_systolic_bp", _range(60, 250)),
+    ),
+    *_model_checks(
+        "gold", "risk_scores",
+        ("not_null", "patient_id"), ("unique", "patient_id"),
+        ("accepted_values", "risk_level", {"values": GOLD_RISK_LEVELS}),
+        ("not_null", "composite_risk_score"),
+        ("accepted_range", "composite_risk_score", _range(0, 200)),
+    ),
+    *_model_checks(
+        "gold", "doctor_dashboard",
+        ("not_null", "patient_id"), ("unique", "patient_id"),
+        ("accepted_values", "risk_level", {"values": GOLD_RISK_LEVELS}),
+        ("not_null", "flag_high_risk"), ("not_null", "flag_low_spo2"), ("not_null", "flag_high_bp"),
+    ),
+]
+
+
 def models_from_raw(patients: DataFrame, vitals: DataFrame, medications: DataFrame) -> dict:
     """Lazy plans of every model, keyed by model name."""
     bp = bronze.bronze_patients(patients)
@@ -76,7 +160,10 @@ silver_patients AS ({SILVER_PATIENTS_SQL}),
 silver_vitals AS ({SILVER_VITALS_SQL}),
 silver_medications AS ({SILVER_MEDICATIONS_SQL}),
 patient_summary AS ({PATIENT_SUMMARY_SQL}),
-risk_scores AS ({RISK_SCORES_SQL})
+risk_scores AS ({RISK_SCORES_SQL}),
+bronze_vitals AS ({BRONZE_VITALS_SQL}),
+bronze_medications AS ({BRONZE_MEDICATIONS_SQL}),
+doctor_dashboard AS ({DOCTOR_DASHBOARD_SQL})
 """
 
 
@@ -189,3 +276,14 @@ QUALITY_GATE_RUN_SQL = (
     "WHEN bool_or(status = 'FAIL') OVER () THEN 'FAILED' "
     "WHEN bool_or(status = 'WARN') OVER () THEN 'WARNING' ELSE 'PASSED' END AS run_status FROM h"
 )
+
+
+DECLARED_CHECK_SUITE_SQL = (
+    f"WITH {_MODEL_CTES},\nr AS (\n"
+    + "\nUNION ALL\n".join(
+        _suite_part(c).replace("SELECT ", f"SELECT '{c.layer}' AS layer, ", 1)
+        for c in DECLARED_MODEL_CHECKS
+    )
+    + ")\nSELECT layer, check_name, check_type, model, records_checked, records_failed, "
+    "CASE WHEN records_failed = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM r"
+)

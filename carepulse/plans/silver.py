@@ -34,8 +34,15 @@ MEDICATION_TIE_ORDER = [
 ]
 
 
-def silver_patients(bronze: DataFrame, as_of: str = AS_OF_DATE) -> DataFrame:
-    """Latest load per patient; title-cased names, age, gender code, e-mail lower."""
+def silver_patients(
+    bronze: DataFrame, as_of: str = AS_OF_DATE, accept_short_gender: bool = False
+) -> DataFrame:
+    """Latest load per patient; title-cased names, age, gender code, e-mail lower.
+
+    Gender: 'MALE' -> M, 'FEMALE' -> F, anything else UNSPECIFIED, so stored
+    short codes 'M' / 'F' become UNSPECIFIED; ``accept_short_gender`` keeps
+    them as M / F instead.
+    """
     latest = latest_per_key(
         bronze,
         ["patient_id"],
@@ -56,10 +63,7 @@ def silver_patients(bronze: DataFrame, as_of: str = AS_OF_DATE) -> DataFrame:
         (F.datediff(F.lit(as_of).cast("date"), F.col("date_of_birth")) / F.lit(365.0)).alias(
             "age_years"
         ),
-        F.when(F.col("gender") == "MALE", "M")
-        .when(F.col("gender") == "FEMALE", "F")
-        .otherwise("UNSPECIFIED")
-        .alias("gender"),
+        gender_code(F.col("gender"), accept_short_gender).alias("gender"),
         "blood_type",
         F.lower("contact_email").alias("contact_email"),
         "created_at",
@@ -67,6 +71,12 @@ def silver_patients(bronze: DataFrame, as_of: str = AS_OF_DATE) -> DataFrame:
     )
 
 
+def gender_code(g, accept_short: bool = False):
+    male = g.isin("MALE", "M") if accept_short else (g == "MALE")
+    female = g.isin("FEMALE", "F") if accept_short else (g == "FEMALE")
+    return F.when(male, "M").when(female, "F").otherwise("UNSPECIFIED")
+
+
 def silver_vitals(bronze: DataFrame) -> DataFrame:
     """Readings outside their physiological range become null; no dedup."""
     return bronze.select(
