@@ -8,6 +8,7 @@ from carepulse import RUN_TIME
 from carepulse.jobs.medallion import output_root
 from carepulse.operators import checks as C
 from carepulse.plans import build, data_checks, quality
+from carepulse.sources import store
 from carepulse.sources.tables import read_raw
 
 GATE_RUN_ID = "gate_20240201_000000"
@@ -94,12 +95,7 @@ def quality_gate_run(
     root = output_root(spark, tables_dir)
     graded = quality.grade_checks(_built_checks(spark, tables_dir), run_id, run_time, warn_pct)
     path = f"{root}/quality/quality_results"
-    (
-        graded.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    store.replace_partitions(graded, path, "run_id")
     stored = spark.read.parquet(path).where(f"run_id = '{run_id}'")
     return stored.select(*GATE_COLUMNS)
 

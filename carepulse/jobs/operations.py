@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carepulse.jobs.medallion import output_root
 from carepulse.plans import anomalies, insights, monitoring, silver, submissions
 from carepulse.plans.bronze import bronze_patients, bronze_vitals
+from carepulse.sources import store
 from carepulse.sources.exports import export_csv
 from carepulse.sources.tables import read_raw
 
@@ -21,13 +22,7 @@ BATCH_ID = "batch_20240201_000000"
 
 def store_run(df: DataFrame, path: str, run_column: str, run_id: str) -> DataFrame:
     """Replace the ``run_id`` partition of the table at ``path``; return that partition."""
-    (
-        df.withColumn(run_column, F.lit(run_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_column)
-        .parquet(path)
-    )
+    store.replace_partitions(df.withColumn(run_column, F.lit(run_id)), path, run_column)
     spark = df.sparkSession
     return spark.read.parquet(path).where(F.col(run_column) == run_id).drop(run_column)
 

@@ -64,7 +64,7 @@ def intake_frames(lines: DataFrame, config: DataFrame) -> IntakeFrames:
 
 def store_by(df: DataFrame, path: str, key: str) -> DataFrame:
     """Replace the partitions of ``key`` values present in ``df``; return the whole table."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    store.replace_partitions(df, path, key)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -50,10 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+OWN_FOLDER = "carepulse"
+"""The library writes only below ``<shared folder>/carepulse``."""
+
+
 def workspace(spark: SparkSession, tables_dir: str) -> str:
     """Output folder for the jobs that read ``tables_dir``.
 
     One folder per input folder, so runs over different inputs never mix.
     """
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    return f"{shared_dir(spark)}/carepulse/{name}"
+    return f"{shared_dir(spark)}/{OWN_FOLDER}/{name}"

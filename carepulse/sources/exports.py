@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from carepulse.sources.store import check_owned
+
 # Timestamps keep their microseconds in exported text.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # Text no exported field holds; lets the reader tell an empty field (null)
@@ -28,6 +30,7 @@ def export_csv(df: DataFrame, path: str, typed: bool = False) -> DataFrame:
     most a few hundred rows), so a single task writes the single file. The
     file is read back as text, or with ``df``'s types when ``typed``.
     """
+    check_owned(df.sparkSession, path)
     df.coalesce(1).write.mode("overwrite").options(**_csv_options()).csv(path)
     schema = df.schema if typed else ", ".join(f"`{c}` string" for c in df.columns)
     # Reading back: an unquoted empty field is null, a quoted "" is empty text.

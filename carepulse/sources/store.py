@@ -16,9 +16,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepulse.session import OWN_FOLDER, shared_dir
+
 VERSION_PREFIX = "v="
 
 
+def check_owned(spark: SparkSession, path: str) -> str:
+    """Refuse to replace anything outside the library's folder in the shared folder.
+
+    Every writer that replaces files (full refresh, partition replacement,
+    version rewrite, export) calls this first, so a rerun can only ever
+    replace outputs this library wrote, never a caller's or the data's path.
+    """
+    root = f"{shared_dir(spark)}/{OWN_FOLDER}"
+    if path != root and not path.startswith(root + "/"):
+        raise ValueError(f"refusing to replace {path}: outside {root}")
+    return path
+
+
+def replace_partitions(df: DataFrame, path: str, key: str) -> None:
+    """Replace only the partitions of ``key`` values present in ``df``."""
+    check_owned(df.sparkSession, path)
+    (
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key).parquet(path)
+    )
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -65,6 +89,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back cuts the lineage, so downstream layers plan from the stored
     Parquet (with its statistics) instead of recomputing the upstream plan.
     """
+    check_owned(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -110,6 +135,11 @@ def write_next_version(df: DataFrame, table_path: str) -> tuple[int, DataFrame]:
     spark = df.sparkSession
     current = current_version(spark, table_path)
     version = 1 if current is None else current + 1
-    path = version_path(table_path, version)
+    return version, write_version(df, table_path, version)
+
+
+def write_version(df: DataFrame, table_path: str, version: int) -> DataFrame:
+    """Write ``df`` as version ``version`` (rewriting an uncommitted attempt of it)."""
+    path = check_owned(df.sparkSession, version_path(table_path, version))
     df.write.mode("overwrite").parquet(path)
-    return version, spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -137,7 +137,7 @@ def latest_vitals_stream(arrivals: DataFrame, table_path: str, checkpoint_dir: s
         if previous:
             current = spark.read.schema(changed.schema).parquet(store.version_path(table_path, previous[-1]))
             changed = current.join(changed.select("patient_id"), "patient_id", "left_anti").unionByName(changed)
-        changed.write.mode("overwrite").parquet(store.version_path(table_path, batch_id + 1))
+        store.write_version(changed, table_path, batch_id + 1)
 
     return (
         newest.writeStream.outputMode("update")

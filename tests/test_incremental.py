@@ -17,9 +17,13 @@ def test_medications_final_state(spark, odd_dir):
                      inc.MEDICATIONS_INCREMENTAL_UPSERT_SQL)
 
 
-def test_split_restart_and_replay(spark, odd_dir, scratch_dir):
+def test_split_restart_and_replay(spark, odd_dir):
+    import uuid
+
+    from carepulse.session import workspace
+
     source = bronze_vitals(spark.read.parquet(f"{odd_dir}/vitals.parquet"))
-    path = f"{scratch_dir}/target"
+    path = f"{workspace(spark, odd_dir)}/split-test-{uuid.uuid4().hex}"
     # A different split: a 3-day step, stopped after the first run and restarted.
     inc.upsert_vitals(spark, source.where(F.col("ingested_at") < "2023-06-01"), path,
                       initial_cutoff="2023-03-01 00:00:00")

@@ -66,3 +66,15 @@ def test_kpis_readings_only(spark):
     only = dashboard.dashboard_kpis(dash, readings_only=True).collect()[0]
     assert (filled.mean_systolic_bp, only.mean_systolic_bp) == (75.0, 150.0)
     assert filled.high_risk_patients == 1 and filled.total_patients == 2
+
+
+def test_writers_refuse_paths_outside_own_folder(spark, odd_dir, scratch_dir):
+    import pytest
+
+    from carepulse.sources import store
+
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError):
+        store.write_table(df, f"{scratch_dir}/elsewhere")
+    with pytest.raises(ValueError):
+        store.replace_partitions(df, odd_dir, "x")
