@@ -242,7 +242,7 @@ def doctor_dashboard(wide: DataFrame) -> DataFrame:
 
 
 # Independent DuckDB statement over the raw tables. Rounding goes through
-# DECIMAL so that halves round up the way the contract states.
+# DECIMAL so that exact halves round up, as the half-up rule asks.
 
 def _round_sql(expr: str, digits: int) -> str:
     return f"CAST(ROUND(CAST({expr} AS DECIMAL(38, 12)), {digits}) AS DOUBLE)"
