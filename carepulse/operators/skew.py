@@ -1,0 +1,95 @@
+"""Joins against a per-key lookup that stay balanced when one key is hot.
+
+A shuffle join sends every row of a key to one task. When one patient holds
+a third of all readings, that task does a third of the join alone. Here:
+
+1. ``hot_keys`` finds the keys holding more than ``share`` of the rows, from
+   a per-key count (a hash aggregate with a map-side partial step). There
+   are at most ``1 / share`` of them, which is the proven bound that allows
+   broadcasting the hot-key list;
+2. ``salted_lookup_join`` gives each row of a hot key a salt in
+   ``[0, salts)`` (a hash of the row, so reruns agree) and replicates only
+   the hot keys' lookup rows once per salt. The join on (key, salt) then
+   spreads a hot key over ``salts`` tasks, while cold keys join as usual.
+
+The result is exactly that of the plain join: every big-side row meets the
+one lookup row of its key exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carepulse.operators.broadcast import DEFAULT_MAX_ROWS
+
+DEFAULT_SHARE = 0.01
+DEFAULT_SALTS = 32
+_HOT, _SALT = "__hot", "__salt"
+
+
+def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Non-null keys holding more than ``share`` of the rows (at most 1/share keys)."""
+    total = df.count()
+    threshold = max(1, int(total * share))
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > threshold)
+        .select(key)
+    )
+
+
+def salted_lookup_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: DataFrame | None = None,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """``big.join(lookup, key, how)`` for a ``lookup`` with one row per key, hot keys salted.
+
+    ``how`` is one of inner, left, left_semi, left_anti.
+    """
+    if hot is None:
+        hot = hot_keys(big, key)
+    marks = F.broadcast(hot.select(key).distinct().withColumn(_HOT, F.lit(True)))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = (
+        big.join(marks, key, "left")
+        .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+        .drop(_HOT)
+    )
+    salted_lookup = (
+        lookup.join(marks, key, "left")
+        .withColumn(
+            _SALT,
+            F.explode(
+                F.when(F.col(_HOT), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+                .otherwise(F.array(F.lit(0).cast("long")))
+            ),
+        )
+        .drop(_HOT)
+    )
+    return salted_big.join(salted_lookup, [key, _SALT], how).drop(_SALT)
+
+
+def lookup_join(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_MAX_ROWS,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """Join ``big`` to a one-row-per-key ``lookup``: broadcast when the lookup is
+    proven small, else a shuffle join with hot keys salted.
+
+    Either way no task receives all rows of a hot key: a broadcast join runs
+    where the big side's rows already are.
+    """
+    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(lookup), key, how)
+    return salted_lookup_join(big, lookup, key, how, salts=salts)

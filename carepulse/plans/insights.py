@@ -3,7 +3,9 @@
 Reports restrict to registered patients (those of the gold summary). The
 summary is one row per silver patient and copies name, age and gender from
 silver patients, so the reports join the much smaller silver patients
-projection instead of planning the whole gold layer.
+projection instead of planning the whole gold layer. Flags and predictions
+concentrate on a few patients, so those joins salt the hot patients
+(``operators.skew``).
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.columns import round_half_up
+from carepulse.operators.skew import lookup_join
 from carepulse.plans.silver import SILVER_PATIENTS_SQL
 
 LEVELS = ["HIGH", "MEDIUM", "LOW"]
@@ -32,7 +35,7 @@ def _pct(c: str, digits: int) -> F.Column:
 def predictions_of_registered(predictions: DataFrame, patients: DataFrame) -> DataFrame:
     """Predictions with percentages, for patients present in ``patients``."""
     people = patients.select("patient_id", "full_name", "age_years", "gender")
-    return predictions.join(people, "patient_id", "inner").select(
+    return lookup_join(predictions, people, "patient_id", "inner").select(
         "patient_id", "predicted_risk",
         _pct("confidence_high", 1).alias("pct_high"),
         _pct("confidence_medium", 1).alias("pct_medium"),
@@ -59,7 +62,7 @@ def top_predictions(predictions: DataFrame, patients: DataFrame, n: int = TOP_PR
 
 def prediction_counts(predictions: DataFrame, patients: DataFrame) -> DataFrame:
     """Rows per predicted level; all three levels always present."""
-    registered = predictions.join(patients.select("patient_id"), "patient_id", "left_semi")
+    registered = lookup_join(predictions, patients.select("patient_id"), "patient_id", "left_semi")
     counts = registered.agg(
         *[F.count_if(F.col("predicted_risk") == lvl).alias(lvl) for lvl in LEVELS]
     )
@@ -80,7 +83,8 @@ def anomaly_report(
     df = flags
     if severity != "ALL":
         df = df.where(F.col("severity") == severity)
-    df = df.join(patients.select("patient_id", "full_name"), "patient_id", "inner")
+    # Flags concentrate on a few patients: hot patients are salted in the join.
+    df = lookup_join(df, patients.select("patient_id", "full_name"), "patient_id", "inner")
     order = [
         F.when(F.col("severity") == "CRITICAL", 0).otherwise(1).asc(),
         F.col("detected_at").desc(),
@@ -96,7 +100,7 @@ def anomaly_report(
 
 
 def anomaly_counts(flags: DataFrame, patients: DataFrame) -> DataFrame:
-    registered = flags.join(patients.select("patient_id"), "patient_id", "left_semi")
+    registered = lookup_join(flags, patients.select("patient_id"), "patient_id", "left_semi")
     return registered.agg(
         F.count_if(F.col("severity") == "CRITICAL").alias("critical"),
         F.count_if(F.col("severity") == "WARNING").alias("warning"),

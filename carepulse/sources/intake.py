@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.operators.broadcast import checked_broadcast
+from carepulse.operators.skew import lookup_join
 from carepulse.operators.latest import latest_per_key
 from carepulse.operators.sequence import sequence_within
 
@@ -77,16 +77,17 @@ def parse_intake_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     """Data lines of the files in ``file_headers``, as header-named fields.
 
     ``file_headers`` has one row per file to parse: file_name, csv_delimiter
-    and headers (trimmed header names in file order); it is broadcast after
-    a size check, so a file of any size is split across many tasks.
+    and headers (trimmed header names in file order). It is broadcast after
+    a size check, else joined with very large files salted, so a file of any
+    size is split across many tasks.
 
     Output: file_name, source_name, row_number (0-based among non-empty data
     lines, in line order), headers, values (field texts aligned with headers)
     and fields (map header -> value).
     """
-    files = checked_broadcast(file_headers.select("file_name", "csv_delimiter", "headers"))
+    files = file_headers.select("file_name", "csv_delimiter", "headers")
     data = lines.where((F.col("line_no") > 0) & ~F.col("line").rlike(BLANK_LINE))
-    data = data.join(files, "file_name", "inner")
+    data = lookup_join(data, files, "file_name", "inner")
     n = F.size("headers")
     values = split_fields(F.col("line"), F.col("csv_delimiter"))
     aligned = F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), n)), 1, n)
