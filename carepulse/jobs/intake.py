@@ -13,7 +13,6 @@ from carepulse.jobs.medallion import output_root
 from carepulse.plans import intake as P
 from carepulse.plans.intake_run import (
     IntakeFrames,
-    SUMMARY_COLUMNS,
     file_summary,
     ingest_lines,
     intake_frames,
