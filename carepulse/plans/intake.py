@@ -149,11 +149,24 @@ def new_patient_id(file_name: Column, row_number: Column) -> Column:
     )
 
 
-def staging_rows(screened: DataFrame) -> DataFrame:
-    """Valid rows as all-text staging rows with lineage and a new patient id."""
+def staging_rows(screened: DataFrame, id_strategy: str = "row") -> DataFrame:
+    """Valid rows as all-text staging rows with lineage and a patient id.
+
+    ``id_strategy="row"`` gives each row a new id (fresh per file and row,
+    stable when the file is ingested again); ``"national_id"`` uses the
+    screened national ID, so the insert-only merge recognises patients that
+    are already registered.
+    """
     def none_to_null(c: str) -> Column:
         return F.when(F.col(c) != "None", F.col(c))
 
+    if id_strategy == "row":
+        patient_id = new_patient_id(F.col("file_name"), F.col("row_number"))
+    elif id_strategy == "national_id":
+        patient_id = F.col("national_id_value")
+    else:
+        raise ValueError(f"unknown id strategy {id_strategy!r}")
+
     return screened.where("valid").select(
         F.col("national_id_value").alias("national_id"),
         *[none_to_null(c).alias(c) for c in PATIENT_COLUMNS[1:]],
@@ -161,7 +174,7 @@ def staging_rows(screened: DataFrame) -> DataFrame:
         F.col("source_name").alias("_source_name"),
         F.lit(INGESTED_AT_TEXT).alias("_ingested_at"),
         F.col("file_name").alias("_ingestion_run_id"),
-        new_patient_id(F.col("file_name"), F.col("row_number")).alias("patient_id"),
+        patient_id.alias("patient_id"),
     )
 
 

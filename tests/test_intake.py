@@ -177,3 +177,19 @@ def test_export_round_trip(spark, odd_dir):
     assert sorted(map(tuple, exported.collect())) == sorted(
         tuple(None if v is None else str(v) for v in r) for r in report.collect()
     )
+
+
+def test_national_id_strategy_recognises_registered_patients(spark, odd_dir):
+    from carepulse.plans import intake as P
+    from carepulse.plans.intake_run import intake_frames
+
+    f = intake_frames(spark.read.parquet(f"{odd_dir}/intake_lines.parquet"),
+                      spark.read.parquet(f"{odd_dir}/source_config.parquet"))
+    staged = P.staging_rows(f.screened, id_strategy="national_id")
+    assert staged.where("patient_id <> national_id").count() == 0
+    patients = spark.read.parquet(f"{odd_dir}/patients.parquet")
+    known = staged.join(patients.select("patient_id").distinct(), "patient_id", "left_semi").count()
+    inserted = P.insert_only(P.merge_candidates(staged), patients).count()
+    distinct_new = staged.join(patients.select("patient_id"), "patient_id", "left_anti").select("patient_id").distinct().count()
+    assert inserted == distinct_new
+    assert known + staged.join(patients.select("patient_id"), "patient_id", "left_anti").count() == staged.count()
