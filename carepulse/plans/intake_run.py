@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from carepulse import RUN_TIME
 from carepulse.operators.broadcast import checked_broadcast
+from carepulse.operators.concurrent import run_together
 from carepulse.operators.materialize import materialize
 from carepulse.plans import intake as P
 from carepulse.sources import store
@@ -162,14 +163,17 @@ def ingest_lines(
     # parse them once and keep them in the shared checkpoint folder.
     f.screened = materialize(f.screened)
     batch_files = lines.select("file_name").distinct()
-    staged = store_by(P.staging_rows(f.screened), paths["staging"], "_ingestion_run_id").join(
-        batch_files.select(F.col("file_name").alias("_ingestion_run_id")), "_ingestion_run_id", "left_semi"
+    staged, rejects = run_together(
+        lambda: store_by(P.staging_rows(f.screened), paths["staging"], "_ingestion_run_id"),
+        lambda: store_by(P.reject_records(f.screened, RUN_TIME), paths["rejected"], "file_name"),
     )
-    rejects = store_by(P.reject_records(f.screened, RUN_TIME), paths["rejected"], "file_name").join(
-        batch_files, "file_name", "left_semi"
+    staged = staged.join(
+        batch_files.select(F.col("file_name").alias("_ingestion_run_id")), "_ingestion_run_id", "left_semi"
     )
+    rejects = rejects.join(batch_files, "file_name", "left_semi")
     inserted, _ = merge_patients(spark, paths, lines, patients, staged)
-    summary = file_summary(f.headers, f.refused, f.parsed, staged, rejects, inserted)
+    # Refused files count 0 rows, so the screened rows give every total.
+    summary = file_summary(f.headers, f.refused, f.screened, staged, rejects, inserted)
     write_counters(paths, config, summary)
     results = spark.read.schema(summary.schema).parquet(paths["file_results"]).join(
         batch_files, "file_name", "left_semi"

@@ -87,17 +87,20 @@ def parse_intake_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     """
     files = file_headers.select("file_name", "csv_delimiter", "headers")
     data = lines.where((F.col("line_no") > 0) & ~F.col("line").rlike(BLANK_LINE))
-    data = lookup_join(data, files, "file_name", "inner")
+    # Number the raw lines first: the range sampling then reads only the keys,
+    # and each line is split once, after numbering.
+    numbered = sequence_within(
+        data.select("file_name", "source_name", "line_no", "line"),
+        ["file_name"], [F.col("line_no").asc()], "row_number", start=0,
+    )
+    data = lookup_join(numbered, files, "file_name", "inner")
     n = F.size("headers")
     values = split_fields(F.col("line"), F.col("csv_delimiter"))
     aligned = F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), n)), 1, n)
     data = data.select(
-        "file_name", "source_name", "line_no", "headers", aligned.alias("values")
-    )
-    numbered = sequence_within(
-        data, ["file_name"], [F.col("line_no").asc()], "row_number", start=0
+        "file_name", "source_name", "row_number", "headers", aligned.alias("values")
     )
-    return numbered.select(
+    return data.select(
         "file_name", "source_name", "row_number", "headers", "values",
         first_occurrence_map("headers", "values").alias("fields"),
     )
