@@ -36,6 +36,24 @@ STATE_SCHEMA = T.StructType([T.StructField("last_kept_us", T.LongType())])
 ARRIVAL_EVENT = "arrival_event_time"
 
 
+def _start(spark: SparkSession, state_partitions: int | None, start):
+    """Start a query with ``state_partitions`` state-store partitions.
+
+    The partition count of a stateful query is fixed by its first run and
+    kept in the checkpoint; it comes from ``spark.sql.shuffle.partitions`` at
+    start, so it is set for the start only.
+    """
+    if state_partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream of raw readings from Parquet files arriving in ``source_dir``."""
     return (
@@ -95,7 +113,11 @@ def keep_first_within(window: dt.timedelta = RESEND_WINDOW):
 
 
 def dedup_stream(
-    arrivals: DataFrame, sink_dir: str, checkpoint_dir: str, window: dt.timedelta = RESEND_WINDOW
+    arrivals: DataFrame,
+    sink_dir: str,
+    checkpoint_dir: str,
+    window: dt.timedelta = RESEND_WINDOW,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append kept (first-within-window) readings to ``sink_dir``; runs to the end of input."""
     # Watermarks need a TIMESTAMP column; arrival time is stored without zone.
@@ -108,15 +130,18 @@ def dedup_stream(
             GroupStateTimeout.EventTimeTimeout,
         )
     )
-    return (
-        kept.writeStream.format("parquet").outputMode("append")
+    return _start(
+        arrivals.sparkSession, state_partitions,
+        lambda: kept.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start(sink_dir)
+        .start(sink_dir),
     )
 
 
-def latest_vitals_stream(arrivals: DataFrame, table_path: str, checkpoint_dir: str) -> StreamingQuery:
+def latest_vitals_stream(
+    arrivals: DataFrame, table_path: str, checkpoint_dir: str, state_partitions: int | None = None
+) -> StreamingQuery:
     """Maintain the newest silver reading per patient in a versioned table.
 
     A streaming ``max(struct)`` per patient holds the newest reading in the
@@ -139,12 +164,13 @@ def latest_vitals_stream(arrivals: DataFrame, table_path: str, checkpoint_dir: s
             changed = current.join(changed.select("patient_id"), "patient_id", "left_anti").unionByName(changed)
         store.write_version(changed, table_path, batch_id + 1)
 
-    return (
-        newest.writeStream.outputMode("update")
+    return _start(
+        arrivals.sparkSession, state_partitions,
+        lambda: newest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(merge)
         .trigger(availableNow=True)
-        .start()
+        .start(),
     )
 
 
