@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.plans import bronze, build, gold, silver
+from carepulse.plans.data_checks import DECLARED_MODEL_CHECKS
 from carepulse.session import apply_recommended_conf, workspace
 from carepulse.sources.store import write_table
 from carepulse.sources.tables import read_raw
@@ -158,7 +159,10 @@ MEDALLION_BUILD_SQL = (
 
 
 def medallion_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full build with layer checks; returns the dashboard's headline columns."""
+    """Full build; every check the layers declare runs after its layer.
+
+    Returns the dashboard's headline columns.
+    """
     root = output_root(spark, tables_dir)
     tables = build.build_medallion(
         spark,
@@ -166,5 +170,6 @@ def medallion_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_raw(spark, tables_dir, "vitals"),
         read_raw(spark, tables_dir, "medications"),
         root,
+        checks=DECLARED_MODEL_CHECKS,
     )
     return tables.doctor_dashboard.select(*MEDALLION_BUILD_COLUMNS)
