@@ -24,26 +24,32 @@ def _models(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with a null key or required column, per declared not-null column of the raw tables."""
     return C.not_null_counts(_models(spark, tables_dir), C.NOT_NULL_CHECKS)
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values occurring more than once in the raw tables (nulls never reported)."""
     return C.duplicate_values(_models(spark, tables_dir), C.UNIQUE_CHECKS)
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values outside the gender and frequency vocabularies, counted per value and model."""
     return C.unexpected_values(_models(spark, tables_dir), C.ACCEPTED_VALUES_CHECKS)
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and prescriptions whose patient_id is not a registered patient, per id."""
     return C.orphan_keys(_models(spark, tables_dir), C.RELATIONSHIP_CHECKS)
 
 
 def check_accepted_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows outside inclusive bounds for the declared silver and gold range checks."""
     return C.range_counts(_models(spark, tables_dir), C.RANGE_CHECKS)
 
 
 def check_bp_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver readings with an out-of-range pressure or systolic not above diastolic."""
     return C.bp_violations(_models(spark, tables_dir)["silver_vitals"])
 
 
@@ -62,6 +68,7 @@ def _built_checks(spark: SparkSession, tables_dir: str, checks=C.DECLARED_CHECKS
 
 
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build all layers, then one PASS/FAIL row per check of the six check families."""
     return data_checks.suite_report(_built_checks(spark, tables_dir))
 
 
@@ -101,10 +108,12 @@ def quality_gate_run(
 
 
 def latest_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest stored quality result per (layer, rule), with a failures-first sort key."""
     output_root(spark, tables_dir)
     return quality.latest_quality(read_raw(spark, tables_dir, "quality_results"))
 
 
 def quality_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored quality run: counts by status and overall status, newest ten runs."""
     output_root(spark, tables_dir)
     return quality.quality_health(read_raw(spark, tables_dir, "quality_results"))

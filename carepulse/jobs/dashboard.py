@@ -21,22 +21,27 @@ def _silver_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients raising each of the four dashboard alert flags, with their share."""
     return D.dashboard_flags(_dashboard(spark, tables_dir))
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline numbers: patients, high-risk patients, mean pressure and SpO2."""
     return D.dashboard_kpis(_dashboard(spark, tables_dir))
 
 
 def risk_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of dashboard patients per risk level."""
     return D.risk_distribution(_dashboard(spark, tables_dir))
 
 
 def top_risk_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty patients with the highest composite risk score."""
     return D.top_risk_patients(_dashboard(spark, tables_dir))
 
 
 def dashboard_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard rows at HIGH or MEDIUM risk, in the twelve columns of the patient table view."""
     return D.dashboard_filtered(_dashboard(spark, tables_dir))
 
 

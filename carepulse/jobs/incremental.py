@@ -67,12 +67,14 @@ def upsert_medications(spark: SparkSession, source: DataFrame, table_path: str)
 
 
 def vitals_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep bronze vitals current: merge arrivals by vital_id past the stored arrival watermark."""
     root = output_root(spark, tables_dir)
     source = bronze_vitals(read_raw(spark, tables_dir, "vitals"))
     return upsert_vitals(spark, source, f"{root}/incremental/bronze_vitals")
 
 
 def medications_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep bronze medications current: merge each load not yet merged, by med_id."""
     root = output_root(spark, tables_dir)
     source = bronze_medications(read_raw(spark, tables_dir, "medications"))
     return upsert_medications(spark, source, f"{root}/incremental/bronze_medications")

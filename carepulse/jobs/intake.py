@@ -40,28 +40,34 @@ def _frames(spark: SparkSession, tables_dir: str) -> IntakeFrames:
 # ------------------------------------------------------------ read-only stages
 
 def source_config_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active intake settings per source, JSON text parsed into lists and a rename map."""
     output_root(spark, tables_dir)
     return source_config_lookup(read_raw(spark, tables_dir, "source_config"))
 
 
 def intake_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of every upload of an active source as header-named text fields."""
     return _frames(spark, tables_dir).parsed.select("file_name", "source_name", "row_number", "fields")
 
 
 def intake_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five parsed data rows of each upload, shown before ingestion."""
     parsed = _frames(spark, tables_dir).parsed
     return parsed.where(F.col("row_number") < PREVIEW_ROWS).select("file_name", "row_number", "fields")
 
 
 def intake_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed rows renamed by the source mapping and cut to the seven patient columns."""
     return _frames(spark, tables_dir).shaped.select(*P.SHAPE_COLUMNS)
 
 
 def intake_file_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads refused whole: no active config, or required columns missing."""
     return _frames(spark, tables_dir).refused
 
 
 def national_id_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shaped row's national ID value and whether it passes its source's ID rule."""
     return _frames(spark, tables_dir).screened.select(
         "file_name", "row_number", "national_id_value", "valid"
     )
@@ -140,6 +146,7 @@ def intake_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ reports and exports
 
 def rejected_records_report(spark: SparkSession, tables_dir: str, source: str = "ALL") -> DataFrame:
+    """The 500 newest rejected intake rows, optionally of one source."""
     f = _frames(spark, tables_dir)
     rejects = P.reject_records(f.screened, RUN_TIME)
     if source != "ALL":
@@ -152,5 +159,6 @@ def rejected_records_report(spark: SparkSession, tables_dir: str, source: str =
 
 
 def export_rejects_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected-records report written as one downloadable CSV file."""
     report = rejected_records_report(spark, tables_dir, "ALL")
     return export_csv(report, f"{output_root(spark, tables_dir)}/exports/rejected_records_csv")

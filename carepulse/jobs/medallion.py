@@ -17,6 +17,7 @@ from carepulse.sources.tables import read_raw
 
 
 def output_root(spark: SparkSession, tables_dir: str) -> str:
+    """Apply the session settings the jobs rely on; return the output folder for ``tables_dir``."""
     apply_recommended_conf(spark)
     return workspace(spark, tables_dir)
 
@@ -63,54 +64,64 @@ SCAN_MEDICATIONS_SQL = "SELECT * FROM medications"
 
 
 def bronze_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write bronze patients: trimmed names and defaults, upper-cased gender, lineage."""
     root = output_root(spark, tables_dir)
     return write_table(_bronze(spark, tables_dir, "patients"), f"{root}/bronze/patients")
 
 
 def bronze_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write bronze vitals: zero readings to null, default temperature and SpO2, source tag."""
     root = output_root(spark, tables_dir)
     return write_table(_bronze(spark, tables_dir, "vitals"), f"{root}/bronze/vitals")
 
 
 def bronze_medications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write bronze medications: defaults for blank drug, frequency and doctor."""
     root = output_root(spark, tables_dir)
     return write_table(_bronze(spark, tables_dir, "medications"), f"{root}/bronze/medications")
 
 
 def silver_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write silver patients: latest load per patient, title case, age, gender code."""
     root = output_root(spark, tables_dir)
     df = silver.silver_patients(_bronze(spark, tables_dir, "patients"))
     return write_table(df, f"{root}/silver/patients")
 
 
 def silver_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write silver vitals: readings outside physiological ranges set to null."""
     root = output_root(spark, tables_dir)
     df = silver.silver_vitals(_bronze(spark, tables_dir, "vitals"))
     return write_table(df, f"{root}/silver/vitals")
 
 
 def silver_medications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write silver medications: latest load per med_id, title case, frequency codes."""
     root = output_root(spark, tables_dir)
     df = silver.silver_medications(_bronze(spark, tables_dir, "medications"))
     return write_table(df, f"{root}/silver/medications")
 
 
 def vitals_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient: reading count, rounded averages and the last reading time."""
     output_root(spark, tables_dir)
     return gold.vitals_agg(silver.silver_vitals(_bronze(spark, tables_dir, "vitals")))
 
 
 def meds_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patient: distinct drugs and the sorted list of every prescribed drug."""
     output_root(spark, tables_dir)
     return gold.meds_agg(silver.silver_medications(_bronze(spark, tables_dir, "medications")))
 
 
 def latest_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest silver reading per patient."""
     output_root(spark, tables_dir)
     return gold.latest_vitals(silver.silver_vitals(_bronze(spark, tables_dir, "vitals")))
 
 
 def latest_medication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest silver prescription per patient."""
     output_root(spark, tables_dir)
     return gold.latest_medication(
         silver.silver_medications(_bronze(spark, tables_dir, "medications"))
@@ -132,16 +143,19 @@ def _wide_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # full build instead writes the wide table and projects all three from it.
 
 def patient_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the gold summary: one row per patient with reading and drug aggregates."""
     root = output_root(spark, tables_dir)
     return write_table(gold.patient_summary(_wide_plan(spark, tables_dir)), f"{root}/gold/patient_summary")
 
 
 def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write gold risk scores: rule-based level and composite score per patient."""
     root = output_root(spark, tables_dir)
     return write_table(gold.risk_scores(_wide_plan(spark, tables_dir)), f"{root}/gold/risk_scores")
 
 
 def doctor_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the doctor dashboard: one row per patient with risk, latest readings and flags."""
     root = output_root(spark, tables_dir)
     return write_table(gold.doctor_dashboard(_wide_plan(spark, tables_dir)), f"{root}/gold/doctor_dashboard")
 

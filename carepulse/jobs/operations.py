@@ -39,12 +39,14 @@ def _silver_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ submissions
 
 def patient_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each registration submission, whether its ID is already a registered patient."""
     return submissions.patient_exists(
         _raw(spark, tables_dir, "registrations"), _raw(spark, tables_dir, "patients")
     )
 
 
 def national_id_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first failing national-ID rule of each submission, with its message."""
     return submissions.national_id_reasons(_raw(spark, tables_dir, "registrations"))
 
 
@@ -72,6 +74,7 @@ def vitals_submission(spark: SparkSession, tables_dir: str, batch_id: str = BATC
 
 
 def prescription_submission(spark: SparkSession, tables_dir: str, batch_id: str = BATCH_ID) -> DataFrame:
+    """Screen prescriptions as form submissions (drug name required); store both sides."""
     root = output_root(spark, tables_dir)
     screened = submissions.screen_prescriptions(_raw(spark, tables_dir, "medications"))
     stored = store_run(screened, f"{root}/submissions/medications", "batch_id", batch_id)
@@ -88,62 +91,73 @@ def detect_anomalies(spark: SparkSession, tables_dir: str, run_id: str = BATCH_I
 
 
 def approx_distinct_patients_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct patients and exact readings per vitals source."""
     return monitoring.approx_distinct_patients_by_source(
         bronze_vitals(_raw(spark, tables_dir, "vitals"))
     )
 
 
 def approx_vital_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each silver reading."""
     return monitoring.approx_vital_quantiles(
         silver.silver_vitals(bronze_vitals(_raw(spark, tables_dir, "vitals")))
     )
 
 
 def late_vitals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: readings that arrived more than a day after they were recorded."""
     return monitoring.late_vitals_report(_raw(spark, tables_dir, "vitals"))
 
 
 def ingestion_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake monitor: one row per source config, newest ingestion first."""
     return monitoring.ingestion_stats(_raw(spark, tables_dir, "source_config"))
 
 
 def ingestion_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake headline numbers: active sources, rows loaded and rejected, rejection rate."""
     return monitoring.ingestion_kpis(_raw(spark, tables_dir, "source_config"))
 
 
 # ------------------------------------------------------------ insight reports
 
 def risk_predictions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model predictions of registered patients with confidences as percentages."""
     return insights.risk_predictions_report(
         _raw(spark, tables_dir, "risk_predictions"), _silver_patients(spark, tables_dir)
     )
 
 
 def top_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty predictions with the highest HIGH-risk confidence."""
     return insights.top_predictions(
         _raw(spark, tables_dir, "risk_predictions"), _silver_patients(spark, tables_dir)
     )
 
 
 def prediction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction rows per predicted level (all three levels present)."""
     return insights.prediction_counts(
         _raw(spark, tables_dir, "risk_predictions"), _silver_patients(spark, tables_dir)
     )
 
 
 def anomaly_report(spark: SparkSession, tables_dir: str, severity: str = "ALL") -> DataFrame:
+    """The 200 most urgent anomaly flags of registered patients, critical first."""
     return insights.anomaly_report(
         _raw(spark, tables_dir, "anomaly_flags"), _silver_patients(spark, tables_dir), severity
     )
 
 
 def anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Critical and warning flag counts of registered patients."""
     return insights.anomaly_counts(
         _raw(spark, tables_dir, "anomaly_flags"), _silver_patients(spark, tables_dir)
     )
 
 
 def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten newest training runs with accuracy and F1 as percentages."""
     return insights.model_metrics_report(_raw(spark, tables_dir, "model_runs"))
 
 
