@@ -63,10 +63,6 @@ def read_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     )
 
 
-def _micros(ts: pd.Series) -> pd.Series:
-    return ts.astype("datetime64[us]").astype("int64")
-
-
 def keep_first_within(window: dt.timedelta = RESEND_WINDOW):
     """Per-vital_id state function for ``applyInPandasWithState``.
 
@@ -76,8 +72,15 @@ def keep_first_within(window: dt.timedelta = RESEND_WINDOW):
     than ``window`` earlier. The state times out one window after the last
     kept row, once the watermark has passed it, so state holds only ids seen
     in the last window.
+
+    The returned function uses only its own locals and pandas, so executors
+    run it without importing this package.
     """
     window_us = int(window.total_seconds() * 1_000_000)
+    columns = list(VITALS.fieldNames())
+
+    def micros(ts: pd.Series) -> pd.Series:
+        return ts.astype("datetime64[us]").astype("int64")
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -86,11 +89,10 @@ def keep_first_within(window: dt.timedelta = RESEND_WINDOW):
         pdf = pd.concat(list(batches), ignore_index=True)
         if pdf.empty:
             return
-        arrival = _micros(pdf["ingested_at"])
         order = pd.DataFrame(
             {
-                "a": arrival,
-                "r": _micros(pdf["recorded_at"]).where(pdf["recorded_at"].notna(), -(2**62)),
+                "a": micros(pdf["ingested_at"]),
+                "r": micros(pdf["recorded_at"]).where(pdf["recorded_at"].notna(), -(2**62)),
                 "s": pdf["systolic_bp"].astype("float64").fillna(float("-inf")),
             }
         ).sort_values(["a", "r", "s"], ascending=[True, False, False], kind="mergesort")
@@ -107,7 +109,7 @@ def keep_first_within(window: dt.timedelta = RESEND_WINDOW):
         else:
             state.remove()
         if keep:
-            yield pdf.loc[keep, list(VITALS.fieldNames())]
+            yield pdf.loc[keep, columns]
 
     return step
 
