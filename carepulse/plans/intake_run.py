@@ -27,6 +27,7 @@ from carepulse.plans import intake as P
 from carepulse.sources import store
 from carepulse.sources.intake import parse_intake_lines, source_config_lookup
 from carepulse.sources.tables import PATIENTS
+from carepulse.sources.uploads import read_upload_lines
 
 SUMMARY_COLUMNS = ["file_name", "source_name", "status", "total_rows", "loaded", "rejected", "merged"]
 # Patients inserted by intake merges: the patients columns plus the source file.
@@ -179,3 +180,14 @@ def ingest_lines(
         batch_files, "file_name", "left_semi"
     )
     return results.select(*SUMMARY_COLUMNS)
+
+
+def ingest_uploads(
+    spark: SparkSession,
+    upload_root: str,
+    config: DataFrame,
+    patients: DataFrame,
+    paths: dict[str, str],
+) -> DataFrame:
+    """Full intake of the CSV files under ``upload_root`` (``<source>/<file>.csv``)."""
+    return ingest_lines(read_upload_lines(spark, upload_root), config, patients, paths)

@@ -193,3 +193,28 @@ def test_national_id_strategy_recognises_registered_patients(spark, odd_dir):
     distinct_new = staged.join(patients.select("patient_id"), "patient_id", "left_anti").select("patient_id").distinct().count()
     assert inserted == distinct_new
     assert known + staged.join(patients.select("patient_id"), "patient_id", "left_anti").count() == staged.count()
+
+
+def test_upload_files_round_trip(spark, odd_dir, scratch_dir):
+    """Uploads written as files read back as the same numbered lines."""
+    import os
+
+    from carepulse.sources.uploads import read_upload_lines
+
+    rows = pq.read_table(f"{odd_dir}/intake_lines.parquet").to_pylist()
+    files = {}
+    for r in rows:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, lines in files.items():
+        path = os.path.join(scratch_dir, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(lines)) + "\n")
+    # Small splits force each file to be read by several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = read_upload_lines(spark, scratch_dir).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = sorted((r["file_name"], r["source_name"], r["line_no"], r["line"]) for r in rows)
+    assert sorted(tuple(r) for r in got) == expected
