@@ -38,3 +38,16 @@ def export_csv(df: DataFrame, path: str, typed: bool = False) -> DataFrame:
         df.sparkSession.read.schema(schema).options(**_csv_options())
         .option("multiLine", "true").option("nullValue", NULL_MARK).csv(path)
     )
+
+
+# Columns of an upload file, in the order a blank template offers them.
+UPLOAD_TEMPLATE_COLUMNS = [
+    "national_id", "first_name", "last_name", "date_of_birth", "gender", "blood_type",
+    "contact_email",
+]
+
+
+def export_upload_template(spark, path: str, columns: list[str] = UPLOAD_TEMPLATE_COLUMNS) -> DataFrame:
+    """Write a header-only CSV file that uploaders fill in; return it read back."""
+    empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+    return export_csv(empty, path)

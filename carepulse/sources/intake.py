@@ -85,7 +85,10 @@ def parse_intake_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     lines, in line order), headers, values (field texts aligned with headers)
     and fields (map header -> value).
     """
-    files = file_headers.select("file_name", "csv_delimiter", "headers")
+    # A file without a header line has nothing to name its fields by.
+    files = file_headers.where(F.col("headers").isNotNull()).select(
+        "file_name", "csv_delimiter", "headers"
+    )
     data = lines.where((F.col("line_no") > 0) & ~F.col("line").rlike(BLANK_LINE))
     # Number the raw lines first: the range sampling then reads only the keys,
     # and each line is split once, after numbering.

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -197,8 +198,6 @@ def test_national_id_strategy_recognises_registered_patients(spark, odd_dir):
 
 def test_upload_files_round_trip(spark, odd_dir, scratch_dir):
     """Uploads written as files read back as the same numbered lines."""
-    import os
-
     from carepulse.sources.uploads import read_upload_lines
 
     rows = pq.read_table(f"{odd_dir}/intake_lines.parquet").to_pylist()
@@ -218,3 +217,30 @@ def test_upload_files_round_trip(spark, odd_dir, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = sorted((r["file_name"], r["source_name"], r["line_no"], r["line"]) for r in rows)
     assert sorted(tuple(r) for r in got) == expected
+
+
+def test_upload_template_is_header_only(spark, odd_dir):
+    import glob
+
+    from carepulse.session import workspace
+    from carepulse.sources.exports import UPLOAD_TEMPLATE_COLUMNS, export_upload_template
+
+    path = f"{workspace(spark, odd_dir)}/exports/upload_template"
+    back = export_upload_template(spark, path)
+    assert back.count() == 0 and back.columns == UPLOAD_TEMPLATE_COLUMNS
+    (csv_file,) = glob.glob(f"{path}/*.csv")
+    assert open(csv_file).read() == ",".join(UPLOAD_TEMPLATE_COLUMNS) + "\n"
+
+
+def test_file_without_header_line_is_refused(spark):
+    from carepulse.plans.intake_run import intake_frames
+
+    # Made-up upload whose header line is missing: only data lines arrive.
+    lines = spark.createDataFrame(
+        [("clinic_north/x.csv", "clinic_north", 1, "20000000000001,Ann,Lee,1990-01-01,F,,")],
+        "file_name string, source_name string, line_no long, line string",
+    )
+    config = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "source_config.parquet"))
+    f = intake_frames(lines, config)
+    assert [r.error for r in f.refused.collect()] == ["missing_required"]
+    assert f.parsed.count() == 0 and f.screened.count() == 0
