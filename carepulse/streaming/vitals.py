@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from carepulse.operators.latest import latest_struct
+from carepulse.operators.latest import latest_per_key, latest_struct
 from carepulse.plans.anomalies import detect_anomalies
 from carepulse.plans.bronze import bronze_vitals
 from carepulse.plans.gold import LATEST_VITAL_COLUMNS, LATEST_VITAL_ORDER
@@ -141,15 +141,26 @@ def dedup_stream(
     )
 
 
+COMPACT_EVERY = 10
+BATCH_COLUMN = "stream_batch"
+
+
 def latest_vitals_stream(
-    arrivals: DataFrame, table_path: str, checkpoint_dir: str, state_partitions: int | None = None
+    arrivals: DataFrame,
+    table_path: str,
+    checkpoint_dir: str,
+    state_partitions: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Maintain the newest silver reading per patient in a versioned table.
+    """Maintain the newest silver reading per patient as a base plus per-batch deltas.
 
     A streaming ``max(struct)`` per patient holds the newest reading in the
-    state store (late rows with an older recorded_at never win); each
-    micro-batch's changed patients replace their rows in a new table version
-    named after the batch, so a replayed batch rewrites the same version.
+    state store (late rows with an older recorded_at never win). Each
+    micro-batch writes only its changed patients, as delta version
+    ``batch_id``; every ``compact_every`` batches the deltas are folded into a
+    new base version. A batch replayed after a failure rewrites the same
+    versions, so the table never counts a batch twice, and a batch costs its
+    changed patients, not the whole table.
     """
     silver = silver_vitals(bronze_vitals(arrivals)).where(F.col("patient_id").isNotNull())
     newest = silver.groupBy("patient_id").agg(
@@ -158,13 +169,15 @@ def latest_vitals_stream(
     columns = ["patient_id", *[F.col(f"latest_vital.{s}").alias(d) for s, d in LATEST_VITAL_COLUMNS.items()]]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*columns)
         spark = batch.sparkSession
-        previous = [v for v in store.committed_versions(spark, table_path) if v <= batch_id]
-        if previous:
-            current = spark.read.schema(changed.schema).parquet(store.version_path(table_path, previous[-1]))
-            changed = current.join(changed.select("patient_id"), "patient_id", "left_anti").unionByName(changed)
-        store.write_version(changed, table_path, batch_id + 1)
+        changed = batch.select(*columns, F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
+        store.write_version(changed, f"{table_path}/deltas", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            folded = _read_latest(spark, table_path, upto=batch_id)
+            store.write_version(
+                folded.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")),
+                f"{table_path}/base", batch_id,
+            )
 
     return _start(
         arrivals.sparkSession, state_partitions,
@@ -176,6 +189,37 @@ def latest_vitals_stream(
     )
 
 
+def _latest_schema() -> T.StructType:
+    return T.StructType(
+        [T.StructField("patient_id", T.StringType())]
+        + [T.StructField(d, VITALS[s].dataType) for s, d in LATEST_VITAL_COLUMNS.items()]
+        + [T.StructField(BATCH_COLUMN, T.LongType())]
+    )
+
+
+def _read_latest(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame | None:
+    """Newest row per patient over the newest base and the deltas after it."""
+    schema = _latest_schema()
+    bases = [v for v in store.committed_versions(spark, f"{table_path}/base") if upto is None or v <= upto]
+    start = bases[-1] if bases else -1
+    deltas = [
+        v for v in store.committed_versions(spark, f"{table_path}/deltas")
+        if v > start and (upto is None or v <= upto)
+    ]
+    paths = [store.version_path(f"{table_path}/base", start)] if bases else []
+    paths += [store.version_path(f"{table_path}/deltas", v) for v in deltas]
+    if not paths:
+        return None
+    rows = spark.read.schema(schema).parquet(*paths)
+    payload = [f.name for f in schema.fields if f.name not in ("patient_id", BATCH_COLUMN)]
+    return latest_per_key(rows, ["patient_id"], [BATCH_COLUMN], payload)
+
+
+def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The maintained newest reading per patient (None before the first batch)."""
+    return _read_latest(spark, table_path)
+
+
 def anomaly_stream(arrivals: DataFrame, sink_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Append the anomaly flags of each arriving reading to ``sink_dir`` exactly once."""
     flags = detect_anomalies(bronze_vitals(arrivals))
@@ -185,11 +229,3 @@ def anomaly_stream(arrivals: DataFrame, sink_dir: str, checkpoint_dir: str) -> S
         .trigger(availableNow=True)
         .start(sink_dir)
     )
-
-
-def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    schema = T.StructType(
-        [T.StructField("patient_id", T.StringType())]
-        + [T.StructField(d, VITALS[s].dataType) for s, d in LATEST_VITAL_COLUMNS.items()]
-    )
-    return store.read_current(spark, table_path, schema)
