@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -57,7 +58,11 @@ OWN_FOLDER = "carepulse"
 def workspace(spark: SparkSession, tables_dir: str) -> str:
     """Output folder for the jobs that read ``tables_dir``.
 
-    One folder per input folder, so runs over different inputs never mix.
+    One folder per input folder (its name plus a short hash of its full
+    path), so runs over different inputs never mix, even when two input
+    folders share a name.
     """
-    name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
-    return f"{shared_dir(spark)}/{OWN_FOLDER}/{name}"
+    path = os.path.normpath(tables_dir)
+    name = os.path.basename(path) or "tables"
+    tag = hashlib.sha1(path.encode("utf-8")).hexdigest()[:8]
+    return f"{shared_dir(spark)}/{OWN_FOLDER}/{name}-{tag}"
