@@ -105,3 +105,38 @@ def test_lookup_join_both_ways(spark):
     small = sorted(map(tuple, lookup_join(big, lookup, "k", "left").collect()), key=repr)
     salted = sorted(map(tuple, lookup_join(big, lookup, "k", "left", max_broadcast_rows=1).collect()), key=repr)
     assert small == plain == salted
+
+
+def test_run_together_keeps_order_and_raises(spark):
+    import pytest
+
+    from carepulse.operators.concurrent import run_together
+
+    a = spark.range(100)
+    assert run_together(lambda: a.count(), lambda: a.where("id < 10").count()) == [100, 10]
+
+    def boom():
+        raise RuntimeError("failed job")
+
+    with pytest.raises(RuntimeError):
+        run_together(lambda: a.count(), boom)
+
+
+def test_materialize_and_checked_broadcast(spark):
+    from carepulse.operators.broadcast import checked_broadcast
+    from carepulse.operators.materialize import materialize
+
+    df = spark.range(50).withColumnRenamed("id", "k")
+    kept = materialize(df.where("k % 2 = 0"))
+    assert kept.count() == 25
+    # Materialized rows are read from the checkpoint, not recomputed from the plan.
+    assert "Filter" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small_plan = big.join(checked_broadcast(df, max_rows=100), "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small_plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        over = big.join(checked_broadcast(df, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in over
