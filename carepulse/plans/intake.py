@@ -43,6 +43,21 @@ def _required(expected: Column, optional: Column) -> Column:
     return F.filter(expected, lambda c: ~F.array_contains(optional, c))
 
 
+def require_columns(
+    headers: list[str], expected: list[str], optional: list[str], mapping: dict[str, str]
+) -> list[str]:
+    """Check one upload's header before ingesting it; raise naming what is missing.
+
+    Headers are trimmed and renamed by ``mapping``; the required columns are
+    the expected ones that are not optional. Returns the renamed headers.
+    """
+    renamed = [mapping.get(h.strip(" "), h.strip(" ")) for h in headers]
+    missing = [c for c in expected if c not in optional and c not in renamed]
+    if missing:
+        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    return renamed
+
+
 def file_headers(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per uploaded file: its source's settings (if active) and renamed headers.
 

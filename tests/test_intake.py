@@ -244,3 +244,13 @@ def test_file_without_header_line_is_refused(spark):
     f = intake_frames(lines, config)
     assert [r.error for r in f.refused.collect()] == ["missing_required"]
     assert f.parsed.count() == 0 and f.screened.count() == 0
+
+
+def test_require_columns_names_what_is_missing():
+    from carepulse.plans.intake import require_columns
+
+    expected = ["national_id", "first_name", "last_name", "blood_type"]
+    assert require_columns([" NationalID", "first_name ", "last_name"], expected, ["blood_type"],
+                           {"NationalID": "national_id"}) == ["national_id", "first_name", "last_name"]
+    with pytest.raises(ValueError, match="first_name, last_name"):
+        require_columns(["national_id"], expected, ["blood_type"], {})
