@@ -197,7 +197,7 @@ def _latest_schema() -> T.StructType:
     )
 
 
-def _read_latest(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame | None:
+def _read_latest(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame:
     """Newest row per patient over the newest base and the deltas after it."""
     schema = _latest_schema()
     bases = [v for v in store.committed_versions(spark, f"{table_path}/base") if upto is None or v <= upto]
@@ -208,15 +208,15 @@ def _read_latest(spark: SparkSession, table_path: str, upto: int | None = None)
     ]
     paths = [store.version_path(f"{table_path}/base", start)] if bases else []
     paths += [store.version_path(f"{table_path}/deltas", v) for v in deltas]
+    payload = [f.name for f in schema.fields if f.name not in ("patient_id", BATCH_COLUMN)]
     if not paths:
-        return None
+        return spark.createDataFrame([], schema).select("patient_id", *payload)
     rows = spark.read.schema(schema).parquet(*paths)
-    payload = [f.name for f in schema.fields if f.name not in ("patient_id", BATCH_COLUMN)]
     return latest_per_key(rows, ["patient_id"], [BATCH_COLUMN], payload)
 
 
-def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The maintained newest reading per patient (None before the first batch)."""
+def read_latest_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The maintained newest reading per patient (empty before the first batch)."""
     return _read_latest(spark, table_path)
 
 

@@ -140,3 +140,11 @@ def test_materialize_and_checked_broadcast(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in over
+
+
+def test_latest_table_is_empty_before_first_batch(spark, odd_dir):
+    from carepulse.session import workspace
+    from carepulse.streaming.vitals import read_latest_table
+
+    df = read_latest_table(spark, f"{workspace(spark, odd_dir)}/never-started")
+    assert df.count() == 0 and df.columns[0] == "patient_id"
