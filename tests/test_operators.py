@@ -148,3 +148,11 @@ def test_latest_table_is_empty_before_first_batch(spark, odd_dir):
 
     df = read_latest_table(spark, f"{workspace(spark, odd_dir)}/never-started")
     assert df.count() == 0 and df.columns[0] == "patient_id"
+
+
+def test_cli_finds_every_job():
+    from carepulse.cli import job_functions
+
+    jobs = job_functions()
+    assert {"medallion_build", "doctor_dashboard", "intake_ingest", "score_patients"} <= set(jobs)
+    assert "output_root" not in jobs and "silver_frames" not in jobs
