@@ -209,21 +209,18 @@ def updated_counters(
     joined = config.join(checked_broadcast(per_source), "source_name", "left")
     hit = F.col("__loaded").isNotNull()
     stamp = F.lit(run_time).cast("timestamp_ntz")
+    # Columns a run changes for sources with ingested files; a null counter
+    # stays null (null plus a count is null).
+    changed = {
+        "total_rows_loaded": F.col("total_rows_loaded") + F.col("__loaded"),
+        "total_rows_rejected": F.col("total_rows_rejected") + F.col("__rejected"),
+        "last_file_loaded": F.col("__last_file"),
+        "last_ingested_at": stamp,
+        "last_updated": stamp,
+    }
     return joined.select(
         *[
-            (
-                F.when(hit, F.col("total_rows_loaded") + F.col("__loaded")).otherwise(F.col("total_rows_loaded"))
-                if c == "total_rows_loaded"
-                else F.when(hit, F.col("total_rows_rejected") + F.col("__rejected")).otherwise(
-                    F.col("total_rows_rejected")
-                )
-                if c == "total_rows_rejected"
-                else F.when(hit, F.col("__last_file")).otherwise(F.col("last_file_loaded"))
-                if c == "last_file_loaded"
-                else F.when(hit, stamp).otherwise(F.col(c))
-                if c in ("last_ingested_at", "last_updated")
-                else F.col(c)
-            ).alias(c)
+            (F.when(hit, changed[c]).otherwise(F.col(c)) if c in changed else F.col(c)).alias(c)
             for c in config.columns
         ]
     )
