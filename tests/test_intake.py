@@ -148,18 +148,37 @@ def test_rejects_staging_and_ingest(spark, case):
     assert summary2 == {k: tuple(v) for k, v in summary.items()}
     counters = jobs.source_counters_update(spark, d).collect()
     config = pq.read_table(f"{d}/source_config.parquet").to_pylist()
-    assert len(counters) == len(config)
-    loaded_by_source = {}
+    per_source = {}
     for row in summary.values():
         if row.status == "ingested":
-            loaded_by_source[row.source_name] = loaded_by_source.get(row.source_name, 0) + row.loaded
-    before = {}
+            agg = per_source.setdefault(row.source_name, [0, 0, ""])
+            agg[0] += row.loaded
+            agg[1] += row.rejected
+            agg[2] = max(agg[2], row.file_name)
+    stamp = "2024-02-01 00:00:00"
+    expected = []
     for c in config:
-        before.setdefault(c["source_name"], []).append(c["total_rows_loaded"])
-    for c in counters:
-        if c.source_name in loaded_by_source:
-            assert c.total_rows_loaded is None or c.total_rows_loaded - loaded_by_source[c.source_name] in before[c.source_name]
-            assert str(c.last_updated) == "2024-02-01 00:00:00"
+        if c["source_name"] in per_source:
+            loaded, rejected, last = per_source[c["source_name"]]
+            expected.append((
+                c["source_name"], c["is_active"],
+                None if c["total_rows_loaded"] is None else c["total_rows_loaded"] + loaded,
+                None if c["total_rows_rejected"] is None else c["total_rows_rejected"] + rejected,
+                last, stamp, stamp,
+            ))
+        else:
+            expected.append((
+                c["source_name"], c["is_active"], c["total_rows_loaded"], c["total_rows_rejected"],
+                c["last_file_loaded"],
+                None if c["last_ingested_at"] is None else str(c["last_ingested_at"]),
+                str(c["last_updated"]),
+            ))
+    got = [
+        (r.source_name, r.is_active, r.total_rows_loaded, r.total_rows_rejected, r.last_file_loaded,
+         None if r.last_ingested_at is None else str(r.last_ingested_at), str(r.last_updated))
+        for r in counters
+    ]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
 def test_merge_counts(spark, odd_dir):
