@@ -83,3 +83,18 @@ def test_sequence_splits_a_hot_group(spark):
         for i, v in enumerate(vs):
             expected[(g, v)] = i + 1
     assert got == expected
+
+
+def test_declared_suite_reports_the_expected_failures(spark, sf_mid):
+    rows = {r.check_name: r for r in check_jobs.declared_check_suite(spark, sf_mid).collect()}
+    assert len(rows) == 59
+    # The uploads repeat patients and prescriptions across loads, and free-text
+    # frequencies such as "weekly" fall outside the vocabulary.
+    assert rows["unique:bronze_patients.patient_id"].status == "FAIL"
+    assert rows["unique:bronze_medications.med_id"].status == "FAIL"
+    assert rows["accepted_values:silver_medications.frequency"].status == "FAIL"
+    # Deduplicated silver and gold keys are unique; dashboard flags are never null.
+    for name in ["unique:silver_patients.patient_id", "unique:silver_medications.med_id",
+                 "unique:patient_summary.patient_id", "unique:doctor_dashboard.patient_id",
+                 "not_null:doctor_dashboard.flag_high_bp"]:
+        assert rows[name].status == "PASS", name
