@@ -273,3 +273,28 @@ def test_require_columns_names_what_is_missing():
                            {"NationalID": "national_id"}) == ["national_id", "first_name", "last_name"]
     with pytest.raises(ValueError, match="first_name, last_name"):
         require_columns(["national_id"], expected, ["blood_type"], {})
+
+
+def test_ingest_from_upload_files_equals_lines_table(spark, odd_dir, scratch_dir):
+    """Uploads written as files and ingested from the folder give the same per-file results."""
+    import uuid
+
+    from carepulse.plans.intake_run import ingest_uploads, intake_paths
+    from carepulse.session import workspace
+
+    rows = pq.read_table(f"{odd_dir}/intake_lines.parquet").to_pylist()
+    files = {}
+    for r in rows:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, lines in files.items():
+        path = os.path.join(scratch_dir, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(lines)) + "\n")
+    paths = intake_paths(f"{workspace(spark, odd_dir)}/upload-test-{uuid.uuid4().hex}")
+    from_files = ingest_uploads(
+        spark, scratch_dir, spark.read.parquet(f"{odd_dir}/source_config.parquet"),
+        spark.read.parquet(f"{odd_dir}/patients.parquet"), paths,
+    )
+    from_table = jobs.intake_ingest(spark, odd_dir)
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
