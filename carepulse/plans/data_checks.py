@@ -20,9 +20,6 @@ from carepulse.plans.silver import (
     SILVER_VITALS_SQL,
 )
 
-SUITE_COLUMNS = ["check_name", "check_type", "model", "records_checked", "records_failed", "status"]
-
-
 def _model_checks(layer: str, model: str, *specs) -> list[C.Check]:
     out = []
     for check_type, column, *extra in specs:

@@ -16,11 +16,6 @@ from carepulse.operators.skew import lookup_join
 from carepulse.operators.latest import latest_per_key
 from carepulse.operators.sequence import sequence_within
 
-LOOKUP_COLUMNS = [
-    "source_name", "expected_columns", "optional_columns", "coalesce_fields", "column_mapping",
-    "national_id_col", "national_id_length", "national_id_filter", "csv_delimiter",
-]
-
 # A delimiter counts only where an even number of double quotes follows it,
 # that is, outside any quoted field.
 OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'

@@ -98,7 +98,3 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``tables_dir/name.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-
-def empty(spark: SparkSession, name: str) -> DataFrame:
-    """An empty frame with the declared schema of ``name``."""
-    return spark.createDataFrame([], SCHEMAS[name])
