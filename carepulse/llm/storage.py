@@ -30,7 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     no more than its own tasks, and every reader sees the same rows.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

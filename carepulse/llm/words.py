@@ -37,9 +37,11 @@ def small_batches(spark: SparkSession) -> None:
 
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scramble 64-bit keys so that every output bit depends on every input bit."""
-    keys = (keys ^ (keys >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    keys = (keys ^ (keys >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return keys ^ (keys >> np.uint64(33))
+    keys = keys ^ (keys >> np.uint64(33))
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        keys *= np.uint64(factor)
+        keys ^= keys >> np.uint64(33)
+    return keys
 
 
 def lower_case(data: np.ndarray) -> np.ndarray:
@@ -87,12 +89,11 @@ def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words
     if lower:
         data = _LOWER[data]
     inside = ~_SPACE[data]
-    edge = np.zeros(len(data) + 1, dtype=bool)
-    edge[at] = True
-    before, after = np.zeros_like(inside), np.zeros_like(inside)
-    before[1:], after[:-1] = inside[:-1], inside[1:]
-    start = np.flatnonzero(inside & (~before | edge[:-1]))
-    end = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    cut = np.ones(len(data) + 1, dtype=bool)
+    cut[1:-1] = ~(inside[1:] & inside[:-1])
+    cut[at] = True
+    start = np.flatnonzero(inside & cut[:-1])
+    end = np.flatnonzero(inside & cut[1:]) + 1
     return Words(data, start, end, np.searchsorted(start, at))
 
 
