@@ -35,6 +35,7 @@ BANDS, ROWS = 20, 6
 SLOTS = BANDS * ROWS
 LEAST_AGREEMENT = 0.74
 """Share of equal slots from which a pair is verified, over three standard errors below the limit."""
+BITMAP_BITS = 26
 ROWS_PER_PART = 1024
 """Larger buckets are cut into parts of about this many rows, which meet in pairs."""
 
@@ -123,11 +124,39 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in larger_batches(batches, "text", 8 << 20):
-        shingles, first = shingle_sets(table["text"])
-        lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks(), lists], ["id", "shingles"])
+def _sets_of(held):
+    """Shingle sets of the documents whose bit is set in a bitmap of hashed ids."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            marked = held.value[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1) > 0
+            rows = batch.filter(pa.array(marked))
+            shingles, first = shingle_sets(rows.column("text"))
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists], ["id", "shingles"])
+
+    return sets
+
+
+def shingle_sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingle sets (id, shingles) of at least the documents in ``ids`` (id).
+
+    The ids travel as a bitmap of fixed size, so no text is shuffled to find
+    them. Other documents that share a bit get a set too, which does no harm.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << BITMAP_BITS))
+    marks = (
+        ids.select(place("id").alias("place"))
+        .groupBy(F.expr("place div 64").alias("cell"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(1 << BITMAP_BITS - 6, dtype=np.uint64)
+    bitmap[marks["cell"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
+    held = docs.sparkSession.sparkContext.broadcast(bitmap)
+    placed = docs.where("doc_id is not null").select("doc_id", "text", place("doc_id").alias("place"))
+    return placed.mapInArrow(_sets_of(held), "id long, shingles array<long>")
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,15 +215,12 @@ def verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Verified links between classes (id, n_shingles, bands, slots) of different sets."""
     members = classes.select("id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    # a leader of its own for each band joins more of a large group than one leader for all
+    leader = F.min_by("id", F.xxhash64("id", "band"))
+    buckets = members.groupBy("band").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1")
     led = stored(members.join(buckets, "band"), "buckets")
-    involved = led.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(
-        docs.select("doc_id", "text").join(involved, "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"]).mapInArrow(_sets, "id long, shingles array<long>"),
-        "shingle-sets",
-    )
-    to_leader = led.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    sets = stored(shingle_sets_of(docs, led), "shingle-sets")
+    to_leader = led.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
     links = stored(verified(sets, to_leader), "links")
     roots = smallest_members(links)
     rooted = led.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))

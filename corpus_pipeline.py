@@ -27,14 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of rows with the same id one stays. Documents without an id all stay.
+    Of rows with the same id one stays, and so does one of equal texts without an id.
     """
-    groups = near_duplicate_groups(docs).where("doc_id is not null")
-    rows = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    rows = stored(rows.where("not kept or n > 1"), "dropped")
-    single = docs.join(rows.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(rows.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).select(*docs.columns)
+    groups = near_duplicate_groups(docs)
+    dropped = stored(groups.where("not kept").select("doc_id").distinct(), "dropped")
+    # always a merge join: the rows are then already in place for the next step
+    rest = docs.join(dropped.hint("merge"), "doc_id", "left_anti")
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return rest.withColumn("__unnamed", unnamed).dropDuplicates(["doc_id", "__unnamed"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
              F.max(F.col("source_size") / F.col("target")).alias("__pass"))
     )
     return (
-        docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id")))
+        docs.join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col("__id")))
         .withColumn("__turn", F.explode(F.sequence(F.lit(0), F.col("__repeats") - 1)))
         .withColumn("__at", F.col("__finish") + F.col("__turn") * F.col("__pass"))
         .repartitionByRange("__at", "doc_id").sortWithinPartitions("__at", "doc_id")
