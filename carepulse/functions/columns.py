@@ -34,9 +34,10 @@ ID_WRONG_LENGTH = "National ID must be exactly {n} digits (got {got})."
 
 # One or more Unicode decimal digits (Arabic-Indic digits count, letters and
 # spaces do not).
-ALL_DECIMAL_DIGITS = r"^\p{Nd}+$"
+# \z, as $ would also match before a final line break.
+ALL_DECIMAL_DIGITS = r"^\p{Nd}+\z"
 # Null-safe "only white space" test, Unicode-aware.
-ONLY_WHITESPACE = r"(?U)^\s*$"
+ONLY_WHITESPACE = r"(?U)^\s*\z"
 
 
 def col_(c: str | Column) -> Column:

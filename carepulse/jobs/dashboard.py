@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.jobs import medallion
@@ -12,7 +14,8 @@ from carepulse.sources.tables import read_raw
 
 
 def _dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return medallion.doctor_dashboard(spark, tables_dir)
+    """The dashboard as a plan that isn't written, so a panel computes only the columns it shows."""
+    return medallion.dashboard_plan(spark, tables_dir)
 
 
 def _silver_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,17 +43,19 @@ def top_risk_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.top_risk_patients(_dashboard(spark, tables_dir))
 
 
-def dashboard_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dashboard rows at HIGH or MEDIUM risk, in the twelve columns of the patient table view."""
-    return D.dashboard_filtered(_dashboard(spark, tables_dir))
+def dashboard_filtered(
+    spark: SparkSession, tables_dir: str, levels: Sequence[str] = D.DEFAULT_LEVELS
+) -> DataFrame:
+    """Dashboard rows at the given risk levels, in the twelve columns of the patient table view."""
+    return D.dashboard_filtered(_dashboard(spark, tables_dir), levels)
 
 
-def vitals_timeseries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every patient's readings in time order."""
-    return D.vitals_timeseries(_silver_vitals(spark, tables_dir))
+def vitals_timeseries(spark: SparkSession, tables_dir: str, patient_id: str | None = None) -> DataFrame:
+    """Readings of one patient, or of every patient, in time order."""
+    return D.vitals_timeseries(_silver_vitals(spark, tables_dir), patient_id)
 
 
-def vitals_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart series of the patient with the most readings."""
+def vitals_chart(spark: SparkSession, tables_dir: str, patient_id: str | None = None) -> DataFrame:
+    """Chart series of one patient, by default the one with the most readings."""
     sv = _silver_vitals(spark, tables_dir)
-    return D.vitals_chart(sv, D.busiest_patient(sv))
+    return D.vitals_chart(sv, patient_id or D.busiest_patient(sv))

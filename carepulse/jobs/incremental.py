@@ -55,14 +55,14 @@ def upsert_vitals(spark: SparkSession, source: DataFrame, table_path: str,
 def upsert_medications(spark: SparkSession, source: DataFrame, table_path: str) -> DataFrame:
     """Merge each load of ``source`` (by ``loaded_at``, ascending) not yet merged."""
     mark = stored_watermark(spark, table_path, "loaded_at")
-    loads = [
-        r["loaded_at"]
-        for r in increment_after(source, "loaded_at", mark)
-        .select("loaded_at").distinct().orderBy("loaded_at").collect()
-    ]
-    for load in loads:
-        batch = source.where(F.col("loaded_at") == F.lit(load))
-        upsert_increment(spark, batch, table_path, ["med_id"], MEDICATION_TIE_ORDER, "loaded_at")
+    while True:
+        # As text: a Python time would be shifted by the time zone of this process.
+        first = F.min("loaded_at").cast("string")
+        load = increment_after(source, "loaded_at", mark).agg(first).first()[0]
+        if load is None:
+            break
+        batch = increment_after(source, "loaded_at", mark, load)
+        mark = upsert_increment(spark, batch, table_path, ["med_id"], MEDICATION_TIE_ORDER, "loaded_at").watermark
     return store.read_current(spark, table_path, source.schema)
 
 

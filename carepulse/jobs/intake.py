@@ -105,7 +105,7 @@ def source_counters_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = P.staging_rows(f.screened)
     rejects = P.reject_records(f.screened)
     summary = file_summary(f.headers, f.refused, f.parsed, staged, rejects, None)
-    return write_counters(_paths(spark, tables_dir), f.config, summary)
+    return write_counters(_paths(spark, tables_dir), f.config, summary, keep_results=False)
 
 
 def patient_merge_insert_only(spark: SparkSession, tables_dir: str) -> DataFrame:

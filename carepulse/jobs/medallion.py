@@ -154,6 +154,12 @@ def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(gold.risk_scores(_wide_plan(spark, tables_dir)), f"{root}/gold/risk_scores")
 
 
+def dashboard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The doctor dashboard straight from the raw tables, without writing it."""
+    output_root(spark, tables_dir)
+    return gold.doctor_dashboard(_wide_plan(spark, tables_dir))
+
+
 def doctor_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the doctor dashboard: one row per patient with risk, latest readings and flags."""
     root = output_root(spark, tables_dir)

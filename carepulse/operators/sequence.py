@@ -4,78 +4,60 @@
 to one task. When one group holds a third of all rows (one intensive-care
 patient, one huge uploaded file) that task does a third of the work alone.
 
-Here the rows are range-partitioned on (group, order), so a big group is cut
-into many contiguous, sorted slices handled by different tasks:
+Here a value of the row itself, such as the month of a reading or the line
+number in steps of 100,000, cuts every group into slices:
 
-1. ``repartitionByRange`` + ``sortWithinPartitions`` on (group, order);
-2. within a partition, ``monotonically_increasing_id`` follows the sorted
-   order, so it gives each row's local position;
-3. a small table of (partition, group) -> row count and first id is turned
-   into per-slice offsets with a running sum over earlier partitions (its
-   size is bounded by the number of partitions plus groups, not by rows);
-4. position = offset of the slice + local position - first id of the slice.
+1. rows are numbered inside their (group, slice) only;
+2. the sizes of a group's slices, summed up in slice order, say how many rows
+   come before each slice;
+3. position = rows before the slice + number inside the slice.
+
+A row's slice never depends on how Spark happens to partition the data, so the
+sizes and the rows always agree, on any input size and after any retry.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID, _MID = "__slice", "__mid"
+_SLICE, _BEFORE = "__slice", "__before"
 
 
 def sequence_within(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[Column],
+    slice_by: Column,
     seq_col: str = "seq",
     start: int = 1,
-    num_slices: int | None = None,
 ) -> DataFrame:
     """Add ``seq_col``: ``start``-based position of each row in its group by ``order``.
 
-    ``order`` must be a total order for the result to be deterministic; rows
-    tied on every order column get consecutive positions in arbitrary order.
+    ``slice_by`` must rise with ``order``: rows with a smaller value come
+    first, rows with null last. ``order`` must be a total order for the result
+    to be deterministic; rows tied on every order column get consecutive
+    positions in arbitrary order. Null group values are one group.
     """
-    group = list(group)
-    spark = df.sparkSession
-    if num_slices is None:
-        num_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    sliced = (
-        df.repartitionByRange(num_slices, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-    )
-    slices = sliced.groupBy(_PID, *group).agg(
-        F.min(_MID).alias("__first"), F.count(F.lit(1)).alias("__n")
+    keys = [*group, _SLICE]
+    sliced = df.withColumn(_SLICE, slice_by)
+    earlier = (
+        Window.partitionBy(*group).orderBy(F.col(_SLICE).asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1
+    sizes = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    before = sizes.select(
+        *[F.col(k).alias(f"__of_{k}") for k in keys],
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(_BEFORE),
     )
-    offsets = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = sliced.join(
-        offsets.select(_PID, *group, "__first", "__offset"), [_PID, *group], "inner"
-    ) if not _nullable_group(df, group) else _null_safe_join(sliced, offsets, group)
-    return joined.withColumn(
-        seq_col, F.col("__offset") + (F.col(_MID) - F.col("__first")) + F.lit(start)
-    ).drop(_PID, _MID, "__first", "__offset", "__n")
-
-
-def _nullable_group(df: DataFrame, group: list[str]) -> bool:
-    return any(f.nullable for f in df.schema.fields if f.name in group)
-
-
-def _null_safe_join(sliced: DataFrame, offsets: DataFrame, group: list[str]) -> DataFrame:
-    """Equi-join treating null group values as equal (a null key is one group)."""
-    right = offsets.select(
-        F.col(_PID).alias("__rpid"), *[F.col(g).alias(f"__r_{g}") for g in group],
-        "__first", "__offset",
+    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys])
+    return (
+        sliced.withColumn(seq_col, inside.cast("long"))
+        .join(before, same)
+        .withColumn(seq_col, F.col(_BEFORE) + F.col(seq_col) + F.lit(start))
+        .drop(_SLICE, _BEFORE, *before.columns)
     )
-    cond = F.col(_PID) == F.col("__rpid")
-    for g in group:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"__r_{g}"))
-    return sliced.join(right, cond, "inner").drop("__rpid", *[f"__r_{g}" for g in group])

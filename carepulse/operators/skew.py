@@ -21,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.operators.broadcast import DEFAULT_MAX_ROWS
-
 DEFAULT_SHARE = 0.01
 DEFAULT_SALTS = 32
 _HOT, _SALT = "__hot", "__salt"
@@ -74,22 +72,3 @@ def salted_lookup_join(
         .drop(_HOT)
     )
     return salted_big.join(salted_lookup, [key, _SALT], how).drop(_SALT)
-
-
-def lookup_join(
-    big: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_ROWS,
-    salts: int = DEFAULT_SALTS,
-) -> DataFrame:
-    """Join ``big`` to a one-row-per-key ``lookup``: broadcast when the lookup is
-    proven small, else a shuffle join with hot keys salted.
-
-    Either way no task receives all rows of a hot key: a broadcast join runs
-    where the big side's rows already are.
-    """
-    if lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return big.join(F.broadcast(lookup), key, how)
-    return salted_lookup_join(big, lookup, key, how, salts=salts)

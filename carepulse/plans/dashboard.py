@@ -39,7 +39,9 @@ def dashboard_flags(dashboard: DataFrame) -> DataFrame:
     return totals.select("total", F.inline(rows)).select(
         "flag",
         "patients",
-        round_half_up(F.col("patients") * 100.0 / F.col("total"), 2).alias("share_pct"),
+        F.coalesce(
+            round_half_up(F.col("patients") * 100.0 / F.nullif(F.col("total"), F.lit(0)), 2), F.lit(0.0)
+        ).alias("share_pct"),
     )
 
 
@@ -103,7 +105,8 @@ def vitals_timeseries(silver_vitals: DataFrame, patient_id: str | None = None) -
         "heart_rate", "spo2_pct", "temperature_c",
     )
     order = [F.col(c).asc_nulls_last() for c in TIMESERIES_ORDER]
-    return sequence_within(df, ["patient_id"], order, "seq").select(
+    month = F.date_trunc("month", "recorded_at")
+    return sequence_within(df, ["patient_id"], order, month, "seq").select(
         "patient_id", "seq", "recorded_at", "systolic_bp", "diastolic_bp", "heart_rate",
         "spo2_pct", "temperature_c",
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from carepulse import RUN_TIME
 from carepulse.functions.columns import national_id_valid
-from carepulse.operators.broadcast import checked_broadcast
 from carepulse.operators.latest import latest_per_key
 from carepulse.sources.intake import first_occurrence_map, split_fields
 
@@ -105,7 +104,7 @@ def shape(parsed: DataFrame, lookup: DataFrame, refused: DataFrame) -> DataFrame
     """
     settings = lookup
     rows = parsed.join(
-        checked_broadcast(refused.select("file_name")), "file_name", "left_anti"
+        refused.select("file_name"), "file_name", "left_anti"
     ).join(settings, "source_name", "inner")
     allowed = F.array_distinct(F.concat("expected_columns", "optional_columns"))
     renamed = _renamed(F.col("headers"), F.col("column_mapping"))
@@ -206,7 +205,7 @@ def updated_counters(
             F.max("file_name").alias("__last_file"),
         )
     )
-    joined = config.join(checked_broadcast(per_source), "source_name", "left")
+    joined = config.join(per_source, "source_name", "left")
     hit = F.col("__loaded").isNotNull()
     stamp = F.lit(run_time).cast("timestamp_ntz")
     # Columns a run changes for sources with ingested files; a null counter

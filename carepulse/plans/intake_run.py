@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse import RUN_TIME
-from carepulse.operators.broadcast import checked_broadcast
 from carepulse.operators.concurrent import run_together
 from carepulse.operators.materialize import materialize
 from carepulse.plans import intake as P
@@ -49,14 +48,11 @@ class IntakeFrames:
 def intake_frames(lines: DataFrame, config: DataFrame) -> IntakeFrames:
     """Plans of every intake stage for one batch of uploaded lines.
 
-    The per-source settings (one row per source, from the small config
-    table) are size-checked once and broadcast wherever they are joined. The
-    per-file headers come from the uploads themselves, so they are computed
-    once and checkpointed to the shared folder; later stages (and the size
-    check before broadcasting them) read a few stored rows instead of
-    rescanning the uploads.
+    The per-file headers come from the uploads themselves, so they are computed
+    once and checkpointed to the shared folder; later stages read a few stored
+    rows instead of rescanning the uploads.
     """
-    lookup = checked_broadcast(source_config_lookup(config))
+    lookup = source_config_lookup(config)
     headers = materialize(P.file_headers(lines, lookup))
     refused = P.file_errors(headers)
     parsed = parse_intake_lines(lines, headers.where(F.col("__active").isNotNull()))
@@ -114,8 +110,21 @@ def file_summary(
     )
 
 
-def write_counters(paths: dict[str, str], config: DataFrame, summary: DataFrame) -> DataFrame:
-    results = store_by(summary, paths["file_results"], "file_name")
+def write_counters(
+    paths: dict[str, str], config: DataFrame, summary: DataFrame, keep_results: bool = True
+) -> DataFrame:
+    """Next version of the config table, with counters from all files' results.
+
+    ``keep_results`` stores ``summary`` with them. A summary without merged
+    counts is only used, so that it doesn't replace results that have them.
+    """
+    if keep_results:
+        results = store_by(summary, paths["file_results"], "file_name")
+    else:
+        results, spark = summary, summary.sparkSession
+        if store.path_exists(spark, paths["file_results"]):
+            stored = spark.read.schema(summary.schema).parquet(paths["file_results"]).select(*summary.columns)
+            results = summary.unionByName(stored.join(summary.select("file_name"), "file_name", "left_anti"))
     updated = P.updated_counters(config, results, RUN_TIME)
     _, written = store.write_next_version(updated, paths["source_config"])
     return written.select(

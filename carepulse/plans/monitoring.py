@@ -15,7 +15,8 @@ from carepulse.plans.silver import SILVER_VITALS_SQL
 
 # HyperLogLog++ relative standard deviation: 0.5% keeps the estimate within
 # 5% of the exact count by a wide margin and near-exact for small counts.
-DISTINCT_RSD = 0.005
+# Sketches of 2^14 registers count exactly while few ids have been seen, and within 1% after that.
+SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
@@ -72,7 +73,9 @@ def late_vitals_report(vitals: DataFrame, late_after_hours: float = LATE_AFTER_H
 
 def approx_distinct_patients_by_source(bronze_vitals: DataFrame) -> DataFrame:
     return bronze_vitals.groupBy("source_system").agg(
-        F.approx_count_distinct("patient_id", DISTINCT_RSD).alias("patients_approx"),
+        F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", SKETCH_SIZE)), F.lit(0)
+        ).alias("patients_approx"),
         F.count(F.lit(1)).alias("readings"),
     )
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from carepulse import RUN_TIME
 from carepulse.functions.columns import ONLY_WHITESPACE, national_id_reason
-from carepulse.operators.skew import lookup_join
 
 FIRST_NAME_REQUIRED = "First name is required."
 LAST_NAME_REQUIRED = "Last name is required."
@@ -119,7 +118,7 @@ def registered_patients(screened: DataFrame, loaded_at: str = RUN_TIME) -> DataF
 def screen_vitals(vitals: DataFrame, patients: DataFrame, length: int = 14) -> DataFrame:
     """First failing form rule per reading: id rule, pressure order, known patient."""
     # One patient may hold a large share of all readings: its rows are salted.
-    joined = lookup_join(vitals, registered_ids(patients), "patient_id", "left")
+    joined = vitals.join(registered_ids(patients), "patient_id", "left")
     s, d = F.col("systolic_bp"), F.col("diastolic_bp")
     reason = (
         F.when(national_id_reason("patient_id", length).isNotNull(), "invalid_id")

@@ -17,6 +17,8 @@ def _csv_options() -> dict[str, str]:
     return {
         "header": "true",
         "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "timestampNTZFormat": TIMESTAMP_FORMAT,
         "timestampFormat": TIMESTAMP_FORMAT,
     }

@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.operators.skew import lookup_join
 from carepulse.operators.latest import latest_per_key
 from carepulse.operators.sequence import sequence_within
 
-# A delimiter counts only where an even number of double quotes follows it,
-# that is, outside any quoted field.
-OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
-BLANK_LINE = r"^\s*$"
+# Inside of a field that begins with a double quote: anything but a quote, or two quotes.
+QUOTED = '(?:[^"]++|"")*+'
+LINES_PER_SLICE = 100_000
 
 
 def json_list(c: str) -> Column:
@@ -54,15 +52,20 @@ def source_config_lookup(config: DataFrame) -> DataFrame:
 def split_fields(line: Column, delimiter: Column) -> Column:
     """Split a CSV line on ``delimiter`` outside double quotes, then unquote each field.
 
-    A field wrapped in double quotes loses them and its doubled quotes become
-    one; other text is kept exactly, padding included. Empty fields are null.
+    Quotes count only where a field begins with one: that field ends at its
+    closing quote, loses both, and its doubled quotes become one. A quote in
+    other text is part of it, as all text is kept exactly, padding included.
+    Empty fields are null.
     """
-    pattern = F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E"), F.lit(OUTSIDE_QUOTES))
-    raw = F.split(line, pattern, -1)
+    mark = F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E"))
+    other = F.concat(F.lit("(?:(?!"), mark, F.lit(")[\\s\\S])*+"))
+    field = F.concat(mark, F.lit(f'("{QUOTED}(?:"'), other, F.lit("|\\z)|"), other, F.lit(")"))
+    raw = F.regexp_extract_all(F.concat(delimiter, line), field, F.lit(1))
 
     def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
-        value = F.when(f.rlike('(?s)^".*"$') & (F.length(f) >= 2), inner).otherwise(f)
+        inner = F.regexp_extract(f, f'^"({QUOTED})', 1)
+        rest = F.substring(f, F.length(inner) + 3, F.length(f))
+        value = F.when(f.startswith('"'), F.concat(F.regexp_replace(inner, '""', '"'), rest)).otherwise(f)
         return F.when(value != "", value)
 
     return F.transform(raw, unquote)
@@ -72,9 +75,8 @@ def parse_intake_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     """Data lines of the files in ``file_headers``, as header-named fields.
 
     ``file_headers`` has one row per file to parse: file_name, csv_delimiter
-    and headers (trimmed header names in file order). It is broadcast after
-    a size check, else joined with very large files salted, so a file of any
-    size is split across many tasks.
+    and headers (trimmed header names in file order). Spark broadcasts it when
+    it is small, and splits the rows of a very large file when it is not.
 
     Output: file_name, source_name, row_number (0-based among non-empty data
     lines, in line order), headers, values (field texts aligned with headers)
@@ -84,14 +86,14 @@ def parse_intake_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     files = file_headers.where(F.col("headers").isNotNull()).select(
         "file_name", "csv_delimiter", "headers"
     )
-    data = lines.where((F.col("line_no") > 0) & ~F.col("line").rlike(BLANK_LINE))
-    # Number the raw lines first: the range sampling then reads only the keys,
-    # and each line is split once, after numbering.
+    data = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    # Raw lines are numbered first, so each line is split once.
     numbered = sequence_within(
         data.select("file_name", "source_name", "line_no", "line"),
-        ["file_name"], [F.col("line_no").asc()], "row_number", start=0,
+        ["file_name"], [F.col("line_no").asc()],
+        F.floor(F.col("line_no") / LINES_PER_SLICE), "row_number", start=0,
     )
-    data = lookup_join(numbered, files, "file_name", "inner")
+    data = numbered.join(files, "file_name")
     n = F.size("headers")
     values = split_fields(F.col("line"), F.col("csv_delimiter"))
     aligned = F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), n)), 1, n)

@@ -34,6 +34,6 @@ def read_upload_lines(spark: SparkSession, root: str, pattern: str = "*/*.csv")
         "block", "pos", "line",
     )
     numbered = sequence_within(
-        named, ["file_name"], [F.col("block").asc(), F.col("pos").asc()], "line_no", start=0
+        named, ["file_name"], [F.col("block").asc(), F.col("pos").asc()], F.col("block"), "line_no", start=0
     )
     return numbered.select("file_name", "source_name", "line_no", "line")

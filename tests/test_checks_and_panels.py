@@ -70,12 +70,11 @@ def test_sequence_splits_a_hot_group(spark):
 
     from carepulse.operators.sequence import sequence_within
 
-    # One hot group of 5,000 rows next to small groups; 16 slices force the hot
-    # group to be cut across tasks.
+    # One hot group of 5,000 rows next to small groups, cut into slices of 300.
     rows = [("hot", i) for i in range(5000)] + [(f"g{i % 7}", i) for i in range(300)]
     rows += [(None, 1), (None, 2)]
     df = spark.createDataFrame(rows, "g string, v int")
-    out = sequence_within(df, ["g"], [F.col("v").asc()], "seq", num_slices=16)
+    out = sequence_within(df, ["g"], [F.col("v").asc()], F.floor(F.col("v") / 300), "seq")
     got = {(r.g, r.v): r.seq for r in out.collect()}
     expected = {}
     for g in {r[0] for r in rows}:

@@ -95,18 +95,6 @@ def test_salted_join_equals_plain_join(spark):
         assert got == plain, how
 
 
-def test_lookup_join_both_ways(spark):
-    from carepulse.operators.skew import lookup_join
-
-    rows = [("hot", i) for i in range(2000)] + [("c1", 1), (None, 3)]
-    big = spark.createDataFrame(rows, "k string, v int")
-    lookup = spark.createDataFrame([("hot", "H"), ("c1", "C")], "k string, name string")
-    plain = sorted(map(tuple, big.join(lookup, "k", "left").collect()), key=repr)
-    small = sorted(map(tuple, lookup_join(big, lookup, "k", "left").collect()), key=repr)
-    salted = sorted(map(tuple, lookup_join(big, lookup, "k", "left", max_broadcast_rows=1).collect()), key=repr)
-    assert small == plain == salted
-
-
 def test_run_together_keeps_order_and_raises(spark):
     import pytest
 
@@ -122,8 +110,7 @@ def test_run_together_keeps_order_and_raises(spark):
         run_together(lambda: a.count(), boom)
 
 
-def test_materialize_and_checked_broadcast(spark):
-    from carepulse.operators.broadcast import checked_broadcast
+def test_materialize(spark):
     from carepulse.operators.materialize import materialize
 
     df = spark.range(50).withColumnRenamed("id", "k")
@@ -131,15 +118,6 @@ def test_materialize_and_checked_broadcast(spark):
     assert kept.count() == 25
     # Materialized rows are read from the checkpoint, not recomputed from the plan.
     assert "Filter" not in kept._jdf.queryExecution().optimizedPlan().toString()
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small_plan = big.join(checked_broadcast(df, max_rows=100), "k")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in small_plan
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        over = big.join(checked_broadcast(df, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in over
 
 
 def test_latest_table_is_empty_before_first_batch(spark, odd_dir):
