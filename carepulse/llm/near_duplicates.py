@@ -10,7 +10,7 @@
    is compared with the bucket's leader first, which joins most of a group of
    copies without making its pairs. Where members are still apart after that,
    signatures are compared block by block, and those that agree well enough are
-   candidates too.
+   verified on the spot.
 4. Candidates are verified on full shingle sets.
 5. Verified links are merged by union-find: smaller ids become parents, and
    paths are halved until every document points to its group's smallest id.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm.storage import open_table, stored
-from carepulse.llm.words import larger_batches, mix, small_batches, split_words
+from carepulse.llm.words import gather_lists, larger_batches, mix, small_batches, split_words
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 85
@@ -36,7 +36,7 @@ SLOTS = BANDS * ROWS
 LEAST_AGREEMENT = 0.74
 """Share of equal slots from which a pair is verified, over three standard errors below the limit."""
 BITMAP_BITS = 26
-ROWS_PER_PART = 1024
+ROWS_PER_PART = 512
 """Larger buckets are cut into parts of about this many rows, which meet in pairs."""
 
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -160,7 +160,7 @@ def shingle_sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs with similar signatures and different roots within each cell of a bucket.
+    """Verified pairs with different roots within each cell of a bucket, where signatures agree.
 
     Rows come sorted by bucket and cell; only one cell is held at a time.
     """
@@ -168,6 +168,8 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def pairs(cell: pa.Table) -> pa.RecordBatch:
         ids, roots, sizes, part = (cell[c].to_numpy() for c in ("id", "root", "n_shingles", "part"))
         slots = np.frombuffer(b"".join(cell["slots"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+        lists = cell["shingles"].combine_chunks()
+        first, shingles = lists.offsets.to_numpy(), lists.values.to_numpy()
         low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
         left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
         found = []
@@ -182,7 +184,15 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             near = 100 * np.minimum(sizes[one], sizes[two]) >= MIN_SIMILARITY * np.maximum(sizes[one], sizes[two])
             one, two = one[near], two[near]
             near = (slots[one] == slots[two]).sum(axis=1) >= LEAST_AGREEMENT * SLOTS
-            found.append(np.column_stack([ids[one[near]], ids[two[near]]]))
+            one, two = one[near], two[near]
+            for own in np.unique(one):
+                others = two[one == own]
+                mine = shingles[first[own] : first[own + 1]]
+                theirs = gather_lists(shingles, first, others)
+                common = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                both = np.add.reduceat(common.astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+                linked = others[100 * both >= MIN_SIMILARITY * (sizes[own] + sizes[others] - both)]
+                found.append(np.column_stack([np.full(len(linked), ids[own]), ids[linked]]))
         found = np.sort(np.concatenate(found or [np.empty((0, 2), np.int64)]), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
@@ -232,11 +242,11 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
         .select("band", "id", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
         .join(classes.select("id", "n_shingles", "slots"), "id")
+        .join(sets, "id")
         .repartition("band", "low", "high")
         .sortWithinPartitions("band", "low", "high")
     )
-    across = stored(cells.mapInArrow(_alike, "a long, b long").distinct(), "alike")
-    return links.unionAll(verified(sets, across))
+    return links.unionAll(cells.mapInArrow(_alike, "a long, b long"))
 
 
 def smallest_members(links: DataFrame) -> DataFrame:
