@@ -33,6 +33,9 @@ from carepulse.sources.tables import VITALS
 
 RESEND_WINDOW = dt.timedelta(days=7)
 STATE_SCHEMA = T.StructType([T.StructField("last_kept_us", T.LongType())])
+ARRIVAL_EVENT = "arrival_event_time"
+# A file may hold readings that arrived this much earlier than those of files before it.
+LATEST_OVERLAP = "30 days"
 
 
 def _start(spark: SparkSession, state_partitions: int | None, start):
@@ -68,9 +71,9 @@ def keep_first_within(window: dt.timedelta = RESEND_WINDOW):
     State is the arrival time of the last kept row. Rows of a batch are taken
     in arrival order (ties: greatest recorded_at, then greatest systolic_bp);
     a row is kept when nothing was kept yet or the last kept row arrived more
-    than ``window`` earlier. The state is dropped once an id has not been seen for one
-    window of running time. There is no watermark, so readings in a file that
-    overlaps earlier files are never dropped as late.
+    than ``window`` earlier. The state times out one window after the last
+    kept row, once the watermark has passed it, so state holds only ids seen
+    in the last window.
 
     The returned function uses only its own locals and pandas, so executors
     run it without importing this package.
@@ -102,7 +105,11 @@ def keep_first_within(window: dt.timedelta = RESEND_WINDOW):
                 keep.append(idx)
                 last = a
         state.update((int(last),))
-        state.setTimeoutDuration(window_us // 1000)
+        expires = int(last) + window_us
+        if expires > state.getCurrentWatermarkMs() * 1000:
+            state.setTimeoutTimestamp(expires // 1000)
+        else:
+            state.remove()
         if keep:
             yield pdf.loc[keep, columns]
 
@@ -117,11 +124,14 @@ def dedup_stream(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append kept (first-within-window) readings to ``sink_dir``; runs to the end of input."""
+    # Watermarks need a TIMESTAMP column; arrival time is stored without zone.
     kept = (
-        arrivals.groupBy("vital_id")
+        arrivals.withColumn(ARRIVAL_EVENT, F.col("ingested_at").cast("timestamp"))
+        .withWatermark(ARRIVAL_EVENT, LATEST_OVERLAP)
+        .groupBy("vital_id")
         .applyInPandasWithState(
             keep_first_within(window), VITALS, STATE_SCHEMA, "append",
-            GroupStateTimeout.ProcessingTimeTimeout,
+            GroupStateTimeout.EventTimeTimeout,
         )
     )
     return _start(
