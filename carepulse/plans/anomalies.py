@@ -9,7 +9,7 @@ no shuffle, and it works unchanged on a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.plans.bronze import BRONZE_VITALS_SQL
@@ -29,6 +29,18 @@ FLAG_COLUMNS = [
 ]
 
 
+def reading_severity(metric: str) -> Column:
+    """CRITICAL, WARNING, or null for a normal value of a bounded metric."""
+    lo, hi, warn_above, warn_below = METRIC_BOUNDS[metric]
+    value = F.col(metric)
+    severity = F.when((value < lo) | (value > hi), "CRITICAL")
+    if warn_above is not None:
+        severity = severity.when(value > warn_above, "WARNING")
+    if warn_below is not None:
+        severity = severity.when(value < warn_below, "WARNING")
+    return severity
+
+
 def detect_anomalies(bronze_vitals: DataFrame) -> DataFrame:
     """One flag row per (reading, metric) outside its range or past its warning limit."""
     candidates = F.array(

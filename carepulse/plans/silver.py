@@ -35,23 +35,22 @@ MEDICATION_TIE_ORDER = [
 
 
 def silver_patients(
-    bronze: DataFrame, as_of: str = AS_OF_DATE, accept_short_gender: bool = False
+    bronze: DataFrame, as_of: str = AS_OF_DATE, accept_short_gender: bool = False,
+    per_load: bool = False,
 ) -> DataFrame:
     """Latest load per patient; title-cased names, age, gender code, e-mail lower.
 
     Gender: 'MALE' -> M, 'FEMALE' -> F, anything else UNSPECIFIED, so stored
     short codes 'M' / 'F' become UNSPECIFIED; ``accept_short_gender`` keeps
-    them as M / F instead.
+    them as M / F instead. ``per_load`` keeps one row of every load instead of
+    the latest load only.
     """
-    latest = latest_per_key(
-        bronze,
-        ["patient_id"],
-        PATIENT_TIE_ORDER,
-        payload=[
-            "first_name", "last_name", "date_of_birth", "gender", "blood_type",
-            "contact_email", "created_at", "loaded_at",
-        ],
-    )
+    key = ["patient_id", "loaded_at"] if per_load else ["patient_id"]
+    payload = [
+        "first_name", "last_name", "date_of_birth", "gender", "blood_type",
+        "contact_email", "created_at", "loaded_at",
+    ]
+    latest = latest_per_key(bronze, key, PATIENT_TIE_ORDER, [c for c in payload if c not in key])
     first = title_case("first_name")
     last = title_case("last_name")
     return latest.select(
