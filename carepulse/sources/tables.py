@@ -80,6 +80,8 @@ MODEL_RUNS = _schema(
     ("f1_score", T.DoubleType()), ("training_rows", T.LongType()), ("trained_at", TS),
 )
 
+REMOVAL_REQUESTS = _schema(("request_id", T.LongType()), ("patient_id", S), ("requested_at", TS))
+
 SCHEMAS: dict[str, T.StructType] = {
     "patients": PATIENTS,
     "vitals": VITALS,
@@ -91,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "risk_predictions": RISK_PREDICTIONS,
     "anomaly_flags": ANOMALY_FLAGS,
     "model_runs": MODEL_RUNS,
+    "removal_requests": REMOVAL_REQUESTS,
 }
 
 
