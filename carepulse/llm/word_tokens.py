@@ -31,6 +31,7 @@ def _byte_kinds() -> np.ndarray:
     return kinds
 
 
+TEXTS_AT_ONCE = 4096
 _KINDS = _byte_kinds()
 _CUT = np.zeros((5, 5), dtype=bool)
 _CUT[_LETTER, [_DIGIT, _MARK]] = _CUT[[_DIGIT, _MARK], _LETTER] = True
@@ -62,7 +63,11 @@ class WordTokenizer:
         self.memory = SpanMemory(self._encode)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # in portions, as the library's results take far more memory than their ids
+        return [
+            e.ids for a in range(0, len(texts), TEXTS_AT_ONCE)
+            for e in self.tokenizer.encode_batch_fast(texts[a : a + TEXTS_AT_ONCE], add_special_tokens=False)
+        ]
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin. Null texts are empty."""
