@@ -18,6 +18,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +31,12 @@ from carepulse.llm.words import gather_lists, larger_batches, mix, small_batches
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 85
-"""In percent of the union."""
-BANDS, ROWS = 20, 6
-SLOTS = BANDS * ROWS
-LEAST_AGREEMENT = 0.74
-"""Share of equal slots from which a pair is verified, over three standard errors below the limit."""
+"""In percent of the union, where a caller names no other limit."""
+SLOTS = 120
+MISSED = 1e-4
+"""Pairs at the limit that may share no band, as a part of all."""
+STANDARD_ERRORS = 3.37
+"""How far below the limit the share of equal slots may lie for a pair to be verified."""
 BITMAP_BITS = 26
 ROWS_PER_PART = 512
 """Larger buckets are cut into parts of about this many rows, which meet in pairs."""
@@ -46,6 +48,19 @@ _HALF = np.uint64(32)
 _MOST_TEXTS = 1 << 15
 
 
+def band_rows(min_similarity: int) -> int:
+    """Slots in a band: as many as a limit in percent allows without missing more pairs than ``MISSED``."""
+    share = min_similarity / 100
+    fitting = (n for n in range(1, SLOTS + 1) if SLOTS % n == 0 and (1 - share**n) ** (SLOTS // n) < MISSED)
+    return max(fitting, default=1)
+
+
+def least_agreement(min_similarity: int) -> int:
+    """Number of equal slots from which a pair is verified."""
+    share = min_similarity / 100
+    return math.ceil(SLOTS * share - STANDARD_ERRORS * math.sqrt(SLOTS * share * (1 - share)))
+
+
 def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts in a row, as 48-bit keys, and where each text's begin.
 
@@ -100,28 +115,33 @@ _SKETCH = (
 )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, a 128-bit digest of the set, band keys, and one byte of each signature slot."""
-    for table in larger_batches(batches, "text", 8 << 20):
-        shingles, first = shingle_sets(table["text"])
-        signature = super_minhash(shingles, first)
-        band = np.zeros((len(signature), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-        for k in range(ROWS):
-            band = mix(band ^ signature[:, k::ROWS])
-        sums = []
-        for salt in (1, 2):
-            total = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + (np.uint64(salt) << _BITS)))])
-            sums.append(pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)))
-        places = np.arange(len(band) + 1)
-        lists = pa.ListArray.from_arrays(pa.array(places * BANDS, pa.int32()), pa.array(band.ravel().view(np.int64)))
-        slots = pa.Array.from_buffers(
-            pa.binary(), len(band),
-            [None, pa.py_buffer((places * SLOTS).astype(np.int32)), pa.py_buffer(signature.astype(np.uint8).tobytes())],
-        )
-        yield pa.RecordBatch.from_arrays(
-            [table["doc_id"].combine_chunks(), pa.array(np.diff(first), pa.int64()), *sums, lists, slots],
-            ["doc_id", "n_shingles", "first_digest", "second_digest", "bands", "slots"],
-        )
+def _sketch(rows: int):
+    """Set size, a 128-bit digest of the set, keys of bands of ``rows`` slots, and one byte of each slot."""
+    bands = SLOTS // rows
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in larger_batches(batches, "text", 8 << 20):
+            shingles, first = shingle_sets(table["text"])
+            signature = super_minhash(shingles, first)
+            band = np.zeros((len(signature), bands), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)
+            for k in range(rows):
+                band = mix(band ^ signature[:, k::rows])
+            sums = []
+            for salt in (1, 2):
+                total = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + (np.uint64(salt) << _BITS)))])
+                sums.append(pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64)))
+            places = np.arange(len(band) + 1)
+            lists = pa.ListArray.from_arrays(pa.array(places * bands, pa.int32()), pa.array(band.ravel().view(np.int64)))
+            slots = pa.Array.from_buffers(
+                pa.binary(), len(band),
+                [None, pa.py_buffer((places * SLOTS).astype(np.int32)), pa.py_buffer(signature.astype(np.uint8).tobytes())],
+            )
+            yield pa.RecordBatch.from_arrays(
+                [table["doc_id"].combine_chunks(), pa.array(np.diff(first), pa.int64()), *sums, lists, slots],
+                ["doc_id", "n_shingles", "first_digest", "second_digest", "bands", "slots"],
+            )
+
+    return sketch
 
 
 def _sets_of(held):
@@ -159,70 +179,74 @@ def shingle_sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return placed.mapInArrow(_sets_of(held), "id long, shingles array<long>")
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _alike(min_similarity: int):
     """Verified pairs with different roots within each cell of a bucket, where signatures agree.
 
     Rows come sorted by bucket and cell; only one cell is held at a time.
     """
-
-    def pairs(cell: pa.Table) -> pa.RecordBatch:
-        ids, roots, sizes, part = (cell[c].to_numpy() for c in ("id", "root", "n_shingles", "part"))
-        slots = np.frombuffer(b"".join(cell["slots"].to_pylist()), np.uint8).reshape(-1, SLOTS)
-        lists = cell["shingles"].combine_chunks()
-        first, shingles = lists.offsets.to_numpy(), lists.values.to_numpy()
-        low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
-        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-        found = []
-        step = max(1, 200_000 // max(1, len(right)))
-        for a in range(0, len(left), step):
-            some = left[a : a + step]
-            apart = roots[some][:, None] != roots[right]
-            if low == high:
-                apart &= ids[some][:, None] < ids[right]
-            one, two = np.nonzero(apart)
-            one, two = some[one], right[two]
-            near = 100 * np.minimum(sizes[one], sizes[two]) >= MIN_SIMILARITY * np.maximum(sizes[one], sizes[two])
-            one, two = one[near], two[near]
-            near = (slots[one] == slots[two]).sum(axis=1) >= LEAST_AGREEMENT * SLOTS
-            one, two = one[near], two[near]
-            for own in np.unique(one):
-                others = two[one == own]
-                mine = shingles[first[own] : first[own + 1]]
-                theirs = gather_lists(shingles, first, others)
-                common = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
-                both = np.add.reduceat(common.astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
-                linked = others[100 * both >= MIN_SIMILARITY * (sizes[own] + sizes[others] - both)]
-                found.append(np.column_stack([np.full(len(linked), ids[own]), ids[linked]]))
-        found = np.sort(np.concatenate(found or [np.empty((0, 2), np.int64)]), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-    held: list[pa.RecordBatch] = []
-    cell = None
-    for batch in batches:
-        keys = np.column_stack([batch.column(c).to_numpy() for c in ("band", "low", "high")])
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), batch.num_rows]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if a == b:
-                continue
-            if held and tuple(keys[a]) != cell:
-                yield pairs(pa.Table.from_batches(held))
-                held = []
-            cell = tuple(keys[a])
-            held.append(batch.slice(a, b - a))
-    if held:
-        yield pairs(pa.Table.from_batches(held))
-
-
-def verified(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    agreement = least_agreement(min_similarity)
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(cell: pa.Table) -> pa.RecordBatch:
+            ids, roots, sizes, part = (cell[c].to_numpy() for c in ("id", "root", "n_shingles", "part"))
+            slots = np.frombuffer(b"".join(cell["slots"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+            lists = cell["shingles"].combine_chunks()
+            first, shingles = lists.offsets.to_numpy(), lists.values.to_numpy()
+            low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
+            left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+            found = []
+            step = max(1, 200_000 // max(1, len(right)))
+            for a in range(0, len(left), step):
+                some = left[a : a + step]
+                apart = roots[some][:, None] != roots[right]
+                if low == high:
+                    apart &= ids[some][:, None] < ids[right]
+                one, two = np.nonzero(apart)
+                one, two = some[one], right[two]
+                near = 100 * np.minimum(sizes[one], sizes[two]) >= min_similarity * np.maximum(sizes[one], sizes[two])
+                one, two = one[near], two[near]
+                near = (slots[one] == slots[two]).sum(axis=1) >= agreement
+                one, two = one[near], two[near]
+                for own in np.unique(one):
+                    others = two[one == own]
+                    mine = shingles[first[own] : first[own + 1]]
+                    theirs = gather_lists(shingles, first, others)
+                    common = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+                    both = np.add.reduceat(common.astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+                    linked = others[100 * both >= min_similarity * (sizes[own] + sizes[others] - both)]
+                    found.append(np.column_stack([np.full(len(linked), ids[own]), ids[linked]]))
+            found = np.sort(np.concatenate(found or [np.empty((0, 2), np.int64)]), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        cell = None
+        for batch in batches:
+            keys = np.column_stack([batch.column(c).to_numpy() for c in ("band", "low", "high")])
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), batch.num_rows]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                if a == b:
+                    continue
+                if held and tuple(keys[a]) != cell:
+                    yield pairs(pa.Table.from_batches(held))
+                    held = []
+                cell = tuple(keys[a])
+                held.append(batch.slice(a, b - a))
+        if held:
+            yield pairs(pa.Table.from_batches(held))
+
+    return alike
+
+
+def verified(sets: DataFrame, pairs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> DataFrame:
     """Those ``pairs`` (a, b) whose shingle sets (id, shingles) are similar enough."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - both
-    return pairs.join(one, "a").join(two, "b").where(100 * both >= MIN_SIMILARITY * either).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(100 * both >= min_similarity * either).select("a", "b")
 
 
-def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, classes: DataFrame, min_similarity: int) -> DataFrame:
     """Verified links between classes (id, n_shingles, bands, slots) of different sets."""
     members = classes.select("id", F.explode("bands").alias("band"))
     # a leader of its own for each band joins more of a large group than one leader for all
@@ -231,7 +255,7 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     led = stored(members.join(buckets, "band"), "buckets")
     sets = stored(shingle_sets_of(docs, led), "shingle-sets")
     to_leader = led.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-    links = stored(verified(sets, to_leader), "links")
+    links = stored(verified(sets, to_leader, min_similarity), "links")
     roots = smallest_members(links)
     rooted = led.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     apart = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
@@ -246,7 +270,7 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         .repartition("band", "low", "high")
         .sortWithinPartitions("band", "low", "high")
     )
-    return links.unionAll(cells.mapInArrow(_alike, "a long, b long"))
+    return links.unionAll(cells.mapInArrow(_alike(min_similarity), "a long, b long"))
 
 
 def smallest_members(links: DataFrame) -> DataFrame:
@@ -275,9 +299,11 @@ def smallest_members(links: DataFrame) -> DataFrame:
             return links.select("id", "root")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, min_similarity: int = MIN_SIMILARITY) -> DataFrame:
     """Group of each row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and kept.
 
+    Documents are linked if their shingle sets share at least ``min_similarity``
+    percent of their union.
     ``component_id`` is the smallest doc_id that a document is linked with,
     directly or through others, and ``kept`` marks the document of that id.
     Documents without words are linked with nothing. Rows of equal doc_id
@@ -286,14 +312,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     sketches = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketch, _SKETCH), "sketches"
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketch(band_rows(min_similarity)), _SKETCH), "sketches"
     )
     same = ["n_shingles", "first_digest", "second_digest"]
     firsts = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"))
     firsts = stored(firsts, "classes")
     details = sketches.select(F.col("doc_id").alias("id"), "bands", "slots").join(firsts.select("id", "n_shingles"), "id")
     classes = stored(details.dropDuplicates(["id"]), "class-sketches")
-    roots = smallest_members(_links(docs.withColumn("doc_id", F.col("doc_id").cast("long")), classes))
+    roots = smallest_members(_links(docs.withColumn("doc_id", F.col("doc_id").cast("long")), classes, min_similarity))
     component = F.coalesce("root", "id", "doc_id")
     return (
         sketches.select("doc_id", *same)

@@ -16,6 +16,9 @@ from carepulse.llm.pieces import decode_pieces, encode_pieces
 from carepulse.llm.storage import open_table, stored
 from carepulse.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 
+MIN_SIMILARITY = 80
+"""Percent of common shingles from which a corpus keeps only one of two documents."""
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity is below the threshold, by a model of their labels in ``tables_dir``."""
@@ -29,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Of rows with the same id one stays, and so does one of equal texts without an id.
     """
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(docs, MIN_SIMILARITY)
     dropped = stored(groups.where("not kept").select("doc_id").distinct(), "dropped")
     # always a merge join: the rows are then already in place for the next step
     rest = docs.join(dropped.hint("merge"), "doc_id", "left_anti")

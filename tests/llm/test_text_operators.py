@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carepulse.llm import fingerprints, mixing, near_duplicates, pieces, text_likelihood, token_files, toxicity
 from carepulse.llm.token_lengths import context_limits, length_histogram
 from carepulse.llm.word_tokens import tokenizer_path
@@ -106,6 +107,18 @@ def test_near_duplicate_groups(docs, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_corpus_keeps_one_of_two_documents_that_share_80_percent(spark):
+    # made-up texts of 100 shingles; the first two have 90 in common (82 percent), the others 87 (77 percent)
+    rows = []
+    for key, common in ((1, 90), (3, 87)):
+        words = [f"w{key}x{k}" for k in range(104)]
+        edited = words[: common + 4] + [f"new{k}" for k in range(100 - common)]
+        rows += [(key, " ".join(words)), (key + 1, " ".join(edited))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, texts, "").collect()) == [1, 3, 4]
+    assert near_duplicates.near_duplicate_groups(texts).where("kept").count() == 4
+
+
 def test_super_minhash_estimates_similarity():
     draw = np.random.default_rng(5).integers(0, 1 << 48, 900, dtype=np.uint64)
     first, second = near_duplicates.super_minhash(np.concatenate([draw[:600], draw[300:]]), np.array([0, 600, 1200]))
