@@ -120,7 +120,7 @@ def _sketch(rows: int):
     bands = SLOTS // rows
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in larger_batches(batches, "text", 8 << 20):
+        for table in larger_batches(batches, "text", 8 << 20, _MOST_TEXTS):
             shingles, first = shingle_sets(table["text"])
             signature = super_minhash(shingles, first)
             band = np.zeros((len(signature), bands), dtype=np.uint64) + np.arange(bands, dtype=np.uint64)

@@ -139,17 +139,26 @@ def gather_lists(values: np.ndarray, first: np.ndarray, picks: np.ndarray) -> np
 
 
 def larger_batches(
-    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES, max_rows: int | None = None
 ) -> Iterator[pa.Table]:
-    """Join small batches until their texts hold ``max_bytes``; a text is never cut."""
+    """Join small batches until their texts hold ``max_bytes``; a text is never cut.
+
+    With ``max_rows``, no table has more rows than that, however short the texts are.
+    """
     held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.column(column).nbytes
-        if size >= max_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+    size = rows = 0
+    for whole in batches:
+        step = max_rows or max(1, whole.num_rows)
+        for batch in (whole.slice(at, step) for at in range(0, max(1, whole.num_rows), step)):
+            if max_rows and rows + batch.num_rows > max_rows:
+                yield pa.Table.from_batches(held)
+                held, size, rows = [], 0, 0
+            held.append(batch)
+            size += batch.column(column).nbytes
+            rows += batch.num_rows
+            if size >= max_bytes:
+                yield pa.Table.from_batches(held)
+                held, size, rows = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)
 

@@ -119,6 +119,14 @@ def test_corpus_keeps_one_of_two_documents_that_share_80_percent(spark):
     assert near_duplicates.near_duplicate_groups(texts).where("kept").count() == 4
 
 
+def test_many_short_texts_in_one_partition(spark):
+    texts = spark.range(0, 40_000, 1, 1).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, F.concat(F.lit("title "), F.expr("id div 8"))).alias("text")
+    )
+    groups = near_duplicates.near_duplicate_groups(texts)
+    assert groups.agg(F.count("*"), F.count_if("kept")).first() == (40_000, 10_000 + 5_000)
+
+
 def test_super_minhash_estimates_similarity():
     draw = np.random.default_rng(5).integers(0, 1 << 48, 900, dtype=np.uint64)
     first, second = near_duplicates.super_minhash(np.concatenate([draw[:600], draw[300:]]), np.array([0, 600, 1200]))
