@@ -35,7 +35,7 @@ MIN_SIMILARITY = 85
 SLOTS = 120
 MISSED = 1e-4
 """Pairs at the limit that may share no band, as a part of all."""
-STANDARD_ERRORS = 3.37
+STANDARD_ERRORS = 4.5
 """How far below the limit the share of equal slots may lie for a pair to be verified."""
 BITMAP_BITS = 26
 ROWS_PER_PART = 512

@@ -127,6 +127,14 @@ def test_many_short_texts_in_one_partition(spark):
     assert groups.agg(F.count("*"), F.count_if("kept")).first() == (40_000, 10_000 + 5_000)
 
 
+@pytest.mark.parametrize("limit", [80, 85, 90])
+def test_pairs_at_the_limit_are_rarely_missed(limit):
+    share, slots, rows = limit / 100, near_duplicates.SLOTS, near_duplicates.band_rows(limit)
+    fewer = range(near_duplicates.least_agreement(limit))
+    unlike = sum(math.comb(slots, k) * share**k * (1 - share) ** (slots - k) for k in fewer)
+    assert unlike + (1 - share**rows) ** (slots // rows) < 1.2e-4
+
+
 def test_super_minhash_estimates_similarity():
     draw = np.random.default_rng(5).integers(0, 1 << 48, 900, dtype=np.uint64)
     first, second = near_duplicates.super_minhash(np.concatenate([draw[:600], draw[300:]]), np.array([0, 600, 1200]))
