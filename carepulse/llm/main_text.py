@@ -87,6 +87,12 @@ _FURNITURE_NAMES = frozenset(
     "notice notices pagination popup promo promoted related replies respond share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+_HOLDERS = frozenset(
+    "area bar block box button buttons container form icons inner item items links list posts section signup "
+    "slot unit wrap wrapper".split()
+)
+"""Words that name a holder of furniture, as in share-buttons, but no subject."""
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLE = frozenset("article main".split())
 _FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search dialog alert".split())
 _INLINE = frozenset(
@@ -99,6 +105,9 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
+"""Finds all tags that may hide their content, and some that don't."""
+_ATTRIBUTE = re.compile(r"([^\s\"'=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none")
 
 
 @dataclass
@@ -110,20 +119,36 @@ class Block:
     in_furniture: bool
 
 
+def _names_furniture(name: str, whole: bool) -> bool:
+    """Whether a class or id names page furniture.
+
+    With ``whole``, all its words must do so: in an article, names such as
+    related-work or article-header tell what the text is about.
+    """
+    words = set(re.findall(r"[a-z]+", name))
+    if not whole:
+        return not _FURNITURE_NAMES.isdisjoint(words)
+    return not _FURNITURE_NAMES.isdisjoint(words - {"header"}) and words <= _FURNITURE_NAMES | _HOLDERS
+
+
 def _kind(tag: str, attributes: str, in_article: bool) -> str:
     """What an element holds: dropped content, furniture, an article, or nothing special."""
-    if tag in _DROPPED or attributes and _HIDDEN.search(attributes):
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes) if attributes else ():
+        values.setdefault(name.lower(), "".join(value).lower())
+    if tag in _DROPPED or "hidden" in values or _NOT_SHOWN.search(values.get("style", "")):
         return "dropped"
     if tag in _FURNITURE or tag == "header" and not in_article:
         return "furniture"
     if tag in ("html", "body"):
         return ""
-    for name, *values in _NAMES.findall(attributes) if attributes else ():
-        words = re.split(r"[^a-z]+", "".join(values).lower())
-        known = _FURNITURE_ROLES if name.lower() == "role" else _FURNITURE_NAMES
-        if tag not in _ARTICLE and not known.isdisjoint(words):
-            return "furniture"
-    return "article" if tag in _ARTICLE else ""
+    if tag in _ARTICLE:
+        return "article"
+    names = [*values.get("class", "").split(), *values.get("id", "").split()]
+    whole = in_article or tag in _HEADINGS  # a heading's id is often made from its text
+    if not _FURNITURE_ROLES.isdisjoint(values.get("role", "").split()) or any(_names_furniture(n, whole) for n in names):
+        return "furniture"
+    return ""
 
 
 def text_blocks(page: str) -> list[Block]:

@@ -16,6 +16,14 @@ def test_article_text_only():
     assert main_text(PAGE) == "Head\xad One & two three <b> Short."
 
 
+def test_names_and_titles_in_an_article_are_no_furniture():
+    page = """<article><div class="article-header"><h1>Rents</h1></div><h2 id="share-of-renters">Who rents</h2>
+    <p title="The hidden cost">Costs rise.</p><p title="id=comments">Why?</p><section id="related-work">Others agree.</section>
+    <div class="share-buttons">Post this</div><div class="box related">More</div><p hidden>Draft</p>
+    <p style="color:red; display: none">Gone</p></article>"""
+    assert main_text(page) == "Rents Who rents Costs rise. Why? Others agree."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 5), (2, None, "", 5), (None, "u", "<p", 5), (4, "u", "<article>x" + "y " * 50000, 5), (4, "u", PAGE, 5)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")).collect()
