@@ -124,14 +124,15 @@ def top_matches(
     """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
 
     Returns query_id, rank, vec_id and score. A query never matches rows of
-    its own id. Equal scores go to the smaller id. Vectors that are null,
+    its own id. Equal scores go to the smaller id. Of queries with the same id,
+    only the smallest vector is searched for. Vectors that are null,
     empty or hold null or non-finite components take no part, on either side;
     fewer than ``k`` other vectors give fewer rows.
     """
     pick = lambda df: df.where(F.col(key).isNotNull() & usable(F.col(vector))).select(
         F.col(key).cast("long").alias("id"), F.col(vector).alias("v")
     )
-    rows, asked = pick(vectors), pick(queries)
+    rows, asked = pick(vectors), pick(queries).groupBy("id").agg(F.min("v").alias("v"))
     spark = vectors.sparkSession
     blocks = max(1, math.ceil(asked.count() / queries_per_block))
     parts = []

@@ -46,3 +46,10 @@ def test_search_equals_brute_force(spark):
         }
         assert {tuple(r) for r in found} == want
     assert top_matches(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_a_repeated_query_is_searched_once(spark):
+    vectors = spark.createDataFrame([(k, [float(k), 1.0]) for k in range(30)], "vec_id long, embedding array<float>")
+    query = vectors.where("vec_id = 0")
+    found = top_matches(vectors, query.unionAll(query)).orderBy("rank").collect()
+    assert len({r.vec_id for r in found}) == len(found) == 10
