@@ -28,6 +28,8 @@ from carepulse.llm.words import larger_batches, small_batches
 END_ID = 1
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 128 << 10
+TEXT_BYTES_AT_ONCE = 4 << 20
+"""Arrays made while encoding take about 30 times the text, so a batch of text is kept small."""
 FILE_SCHEMA = "doc_id long, first long, n_tokens long, ids array<int>"
 
 
@@ -45,7 +47,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, before = word_tokenizer(file), 0
-        for table in larger_batches(batches, "text"):
+        for table in larger_batches(batches, "text", TEXT_BYTES_AT_ONCE):
             ids, at = coder.encode(table["text"])
             ids = np.insert(ids, at[1:], end_id).astype(np.int32)
             at = at + np.arange(len(at))
