@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carepulse import RUN_TIME
 from carepulse.jobs.medallion import output_root
+from carepulse.operators.materialize import materialize
 from carepulse.plans import intake as P
 from carepulse.plans.intake_run import (
     IntakeFrames,
@@ -19,10 +20,12 @@ from carepulse.plans.intake_run import (
     intake_paths,
     merge_patients,
     store_by,
+    store_screened,
     write_counters,
 )
 from carepulse.sources.exports import export_csv
 from carepulse.sources.intake import source_config_lookup
+from carepulse.sources.records import file_lines, join_records
 from carepulse.sources.tables import read_raw
 
 REPORT_LIMIT = 500
@@ -143,6 +146,17 @@ def intake_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def upload_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage or reject every record of uploads kept as whole files; refused files are listed apart."""
+    paths = _paths(spark, tables_dir)
+    config = read_raw(spark, tables_dir, "source_config")
+    lines = file_lines(read_raw(spark, tables_dir, "upload_files"))
+    f = intake_frames(materialize(join_records(lines, source_config_lookup(config))), config)
+    store_screened(f, paths)
+    store_by(f.refused, paths["refused"], "file_name")
+    return f.screened.select(*P.SHAPE_COLUMNS, "valid")
+
+
 # ------------------------------------------------------------ reports and exports
 
 def rejected_records_report(spark: SparkSession, tables_dir: str, source: str = "ALL") -> DataFrame:

@@ -5,6 +5,7 @@ came from, so ingesting a file again replaces exactly its own rows:
 
 * ``staging``         valid rows, by ``_ingestion_run_id`` (the file name)
 * ``rejected``        reject records, by ``file_name``
+* ``refused``         files refused whole, by ``file_name``
 * ``file_results``    one summary row per file, by ``file_name``
 * ``patients_added``  patients inserted by the merge, by ``_source_file``
 * ``source_config``   versioned: each run writes base config + sums over all
@@ -25,6 +26,7 @@ from carepulse.operators.materialize import materialize
 from carepulse.plans import intake as P
 from carepulse.sources import store
 from carepulse.sources.intake import parse_intake_lines, source_config_lookup
+from carepulse.sources.records import join_records
 from carepulse.sources.tables import PATIENTS
 from carepulse.sources.uploads import read_upload_lines
 
@@ -70,7 +72,7 @@ def intake_paths(intake_root: str) -> dict[str, str]:
     """Stored intake tables under ``intake_root``."""
     return {
         name: f"{intake_root}/{name}"
-        for name in ("staging", "rejected", "file_results", "patients_added", "source_config")
+        for name in ("staging", "rejected", "refused", "file_results", "patients_added", "source_config")
     }
 
 
@@ -160,19 +162,12 @@ def merge_patients(
     return inserted, everyone
 
 
-def ingest_lines(
-    lines: DataFrame, config: DataFrame, patients: DataFrame, paths: dict[str, str]
-) -> DataFrame:
-    """Full intake of ``lines``: stage, reject, merge, count; every output stored per file.
-
-    Returns the summary rows of the files in ``lines``.
-    """
-    spark = lines.sparkSession
-    f = intake_frames(lines, config)
+def store_screened(f: IntakeFrames, paths: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Store this batch's valid rows in staging and the others as rejects; return both."""
     # Staging, rejects and the per-file counts all read the screened rows:
     # parse them once and keep them in the shared checkpoint folder.
     f.screened = materialize(f.screened)
-    batch_files = lines.select("file_name").distinct()
+    batch_files = f.lines.select("file_name").distinct()
     staged, rejects = run_together(
         lambda: store_by(P.staging_rows(f.screened), paths["staging"], "_ingestion_run_id"),
         lambda: store_by(P.reject_records(f.screened, RUN_TIME), paths["rejected"], "file_name"),
@@ -180,7 +175,20 @@ def ingest_lines(
     staged = staged.join(
         batch_files.select(F.col("file_name").alias("_ingestion_run_id")), "_ingestion_run_id", "left_semi"
     )
-    rejects = rejects.join(batch_files, "file_name", "left_semi")
+    return staged, rejects.join(batch_files, "file_name", "left_semi")
+
+
+def ingest_lines(
+    lines: DataFrame, config: DataFrame, patients: DataFrame, paths: dict[str, str]
+) -> DataFrame:
+    """Full intake of ``lines``: stage, reject, merge, count; every output stored per file.
+
+    Returns the summary rows of the files in ``lines``.
+    """
+    spark = lines.sparkSession
+    f = intake_frames(lines, config)
+    staged, rejects = store_screened(f, paths)
+    batch_files = lines.select("file_name").distinct()
     inserted, _ = merge_patients(spark, paths, lines, patients, staged)
     # Refused files count 0 rows, so the screened rows give every total.
     summary = file_summary(f.headers, f.refused, f.screened, staged, rejects, inserted)
@@ -199,4 +207,5 @@ def ingest_uploads(
     paths: dict[str, str],
 ) -> DataFrame:
     """Full intake of the CSV files under ``upload_root`` (``<source>/<file>.csv``)."""
-    return ingest_lines(read_upload_lines(spark, upload_root), config, patients, paths)
+    records = join_records(read_upload_lines(spark, upload_root), source_config_lookup(config))
+    return ingest_lines(materialize(records), config, patients, paths)

@@ -49,6 +49,12 @@ def source_config_lookup(config: DataFrame) -> DataFrame:
     )
 
 
+def field_patterns(delimiter: Column) -> tuple[Column, Column]:
+    """Patterns of the delimiter itself, and of any text up to the next one."""
+    mark = F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E"))
+    return mark, F.concat(F.lit("(?:(?!"), mark, F.lit(")[\\s\\S])*+"))
+
+
 def split_fields(line: Column, delimiter: Column) -> Column:
     """Split a CSV line on ``delimiter`` outside double quotes, then unquote each field.
 
@@ -57,8 +63,7 @@ def split_fields(line: Column, delimiter: Column) -> Column:
     other text is part of it, as all text is kept exactly, padding included.
     Empty fields are null.
     """
-    mark = F.concat(F.lit(r"\Q"), delimiter, F.lit(r"\E"))
-    other = F.concat(F.lit("(?:(?!"), mark, F.lit(")[\\s\\S])*+"))
+    mark, other = field_patterns(delimiter)
     field = F.concat(mark, F.lit(f'("{QUOTED}(?:"'), other, F.lit("|\\z)|"), other, F.lit(")"))
     raw = F.regexp_extract_all(F.concat(delimiter, line), field, F.lit(1))
 

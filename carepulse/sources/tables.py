@@ -82,6 +82,8 @@ MODEL_RUNS = _schema(
 
 REMOVAL_REQUESTS = _schema(("request_id", T.LongType()), ("patient_id", S), ("requested_at", TS))
 
+UPLOAD_FILES = _schema(("file_name", S), ("source_name", S), ("uploaded_at", TS), ("content", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "patients": PATIENTS,
     "vitals": VITALS,
@@ -94,6 +96,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "anomaly_flags": ANOMALY_FLAGS,
     "model_runs": MODEL_RUNS,
     "removal_requests": REMOVAL_REQUESTS,
+    "upload_files": UPLOAD_FILES,
 }
 
 

@@ -5,7 +5,8 @@ line). ``read_upload_lines`` builds that from a folder of uploads laid out as
 ``<root>/<source_name>/<file>.csv``, with the text source, so a large file is
 read by many tasks. A line's number is exact: lines are ordered by the byte
 offset of their file split and by their position inside the split, then
-numbered with ``sequence_within`` (no task ever holds a whole file).
+numbered with ``sequence_within`` (no task ever holds a whole file). Lines end
+at line feeds; ``records.join_records`` makes records of them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from carepulse.operators.sequence import sequence_within
 def read_upload_lines(spark: SparkSession, root: str, pattern: str = "*/*.csv") -> DataFrame:
     """Lines of every upload under ``root`` (``<source>/<file>``), numbered from 0."""
     raw = (
-        spark.read.text(f"{root.rstrip('/')}/{pattern}")
+        spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{pattern}")
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("path"),
