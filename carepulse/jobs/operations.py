@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.jobs.medallion import output_root
-from carepulse.plans import anomalies, insights, monitoring, silver, submissions
+from carepulse.plans import anomalies, insights, monitoring, patients_table, silver, submissions
 from carepulse.plans.bronze import bronze_patients, bronze_vitals
+from carepulse.plans.intake_run import intake_paths
 from carepulse.sources import store
 from carepulse.sources.exports import export_csv
 from carepulse.sources.tables import read_raw
@@ -51,15 +52,18 @@ def national_id_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patient_registration(spark: SparkSession, tables_dir: str, batch_id: str = BATCH_ID) -> DataFrame:
-    """Screen the registration batch and append accepted patients."""
+    """Screen the registration batch and add accepted patients to the patients table.
+
+    A batch that runs again is compared with the patients of all other sources.
+    """
     root = output_root(spark, tables_dir)
-    screened = submissions.screen_registrations(
-        _raw(spark, tables_dir, "registrations"), _raw(spark, tables_dir, "patients")
-    )
+    table = intake_paths(f"{root}/intake")["patients"]
+    batch = spark.createDataFrame([(f"form/{batch_id}",)], "source string")
+    known = patients_table.all_patients(spark, table, _raw(spark, tables_dir, "patients"), without=batch)
+    screened = submissions.screen_registrations(_raw(spark, tables_dir, "registrations"), known)
     stored = store_run(screened, f"{root}/submissions/registrations", "batch_id", batch_id)
-    store_run(
-        submissions.registered_patients(stored), f"{root}/patients_registered", "batch_id", batch_id
-    )
+    accepted = submissions.registered_patients(stored).withColumn("source", F.lit(f"form/{batch_id}"))
+    patients_table.commit(table, accepted, batch, "form")
     return stored.select("national_id", "submitted_at", "accepted", "errors")
 
 

@@ -7,7 +7,7 @@ came from, so ingesting a file again replaces exactly its own rows:
 * ``rejected``        reject records, by ``file_name``
 * ``refused``         files refused whole, by ``file_name``
 * ``file_results``    one summary row per file, by ``file_name``
-* ``patients_added``  patients inserted by the merge, by ``_source_file``
+* ``patients``        versioned: patients added by uploads and forms (``plans.patients_table``)
 * ``source_config``   versioned: each run writes base config + sums over all
                       stored file results, so counters never double count
 """
@@ -18,12 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carepulse import RUN_TIME
 from carepulse.operators.concurrent import run_together
 from carepulse.operators.materialize import materialize
 from carepulse.plans import intake as P
+from carepulse.plans import patients_table
 from carepulse.sources import store
 from carepulse.sources.intake import parse_intake_lines, source_config_lookup
 from carepulse.sources.records import join_records
@@ -31,8 +31,6 @@ from carepulse.sources.tables import PATIENTS
 from carepulse.sources.uploads import read_upload_lines
 
 SUMMARY_COLUMNS = ["file_name", "source_name", "status", "total_rows", "loaded", "rejected", "merged"]
-# Patients inserted by intake merges: the patients columns plus the source file.
-ADDED_SCHEMA = T.StructType(PATIENTS.fields + [T.StructField("_source_file", T.StringType())])
 
 
 @dataclass
@@ -72,7 +70,7 @@ def intake_paths(intake_root: str) -> dict[str, str]:
     """Stored intake tables under ``intake_root``."""
     return {
         name: f"{intake_root}/{name}"
-        for name in ("staging", "rejected", "refused", "file_results", "patients_added", "source_config")
+        for name in ("staging", "rejected", "refused", "file_results", "patients", "source_config")
     }
 
 
@@ -92,7 +90,7 @@ def file_summary(
         .join(rejected, "file_name", "left")
     )
     if inserted is not None:
-        merged = inserted.groupBy(F.col("_source_file").alias("file_name")).agg(
+        merged = inserted.groupBy(F.col("source").alias("file_name")).agg(
             F.count(F.lit(1)).alias("merged")
         )
         out = out.join(merged, "file_name", "left")
@@ -135,31 +133,19 @@ def write_counters(
     )
 
 
-def existing_ids(spark: SparkSession, patients: DataFrame, added_path: str, batch_files: DataFrame) -> DataFrame:
-    """Patient ids present before this batch: the patients table plus earlier batches' inserts."""
-    ids = patients.select("patient_id")
-    if store.path_exists(spark, added_path):
-        earlier = spark.read.schema(ADDED_SCHEMA).parquet(added_path).join(
-            batch_files.select(F.col("file_name").alias("_source_file")), "_source_file", "left_anti"
-        )
-        ids = ids.unionByName(earlier.select("patient_id"))
-    return ids
-
-
 def merge_patients(
     spark: SparkSession, paths: dict[str, str], lines: DataFrame, patients: DataFrame, staged: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Insert-only merge of staged patients; returns (inserted rows, merged patients table)."""
-    batch_files = lines.select("file_name").distinct()
-    existing = existing_ids(spark, patients, paths["patients_added"], batch_files)
-    inserted = P.insert_only(P.merge_candidates(staged, RUN_TIME), existing)
-    inserted = store_by(inserted, paths["patients_added"], "_source_file").join(
-        batch_files.select(F.col("file_name").alias("_source_file")), "_source_file", "left_semi"
-    )
-    everyone = patients.unionByName(
-        spark.read.schema(ADDED_SCHEMA).parquet(paths["patients_added"]).select(*PATIENTS.fieldNames())
-    )
-    return inserted, everyone
+    """Insert-only merge of staged patients; returns the inserted rows, and these with ``patients``.
+
+    Both are the same whether other sources or earlier runs of these files have
+    added patients or not, unless one of them holds the same patient_id.
+    """
+    files = lines.select(F.col("file_name").alias("source")).distinct()
+    known = patients_table.all_patients(spark, paths["patients"], patients, without=files)
+    inserted = P.insert_only(P.merge_candidates(staged, RUN_TIME), known).withColumnRenamed("_source_file", "source")
+    inserted = patients_table.commit(paths["patients"], inserted, files, "upload")
+    return inserted, patients.unionByName(inserted.select(*PATIENTS.fieldNames()))
 
 
 def store_screened(f: IntakeFrames, paths: dict[str, str]) -> tuple[DataFrame, DataFrame]:
