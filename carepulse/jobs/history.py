@@ -11,7 +11,9 @@ from carepulse import AS_OF_DATE
 from carepulse.jobs.medallion import output_root, silver_frames
 from carepulse.plans import history
 from carepulse.plans.bronze import bronze_patients
-from carepulse.plans.intake_run import store_by
+from carepulse.plans.intake import staging_rows
+from carepulse.plans.intake_run import intake_frames, store_by
+from carepulse.plans.master_index import master_index
 from carepulse.sources.store import write_table
 from carepulse.sources.tables import read_raw
 
@@ -41,6 +43,17 @@ def risk_history(spark: SparkSession, tables_dir: str, month: dt.date | None = N
     return stored if month is None else stored.where(F.col("as_of") == F.lit(month))
 
 
+def master_patient_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One entry per real person across loaded patients, registration forms and uploads."""
+    root = output_root(spark, tables_dir)
+    uploads = intake_frames(read_raw(spark, tables_dir, "intake_lines"), read_raw(spark, tables_dir, "source_config"))
+    index = master_index(
+        read_raw(spark, tables_dir, "patients"), read_raw(spark, tables_dir, "registrations"),
+        staging_rows(uploads.screened),
+    )
+    return write_table(index, f"{root}/master_patient_index")
+
+
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unbroken runs of abnormal readings: one alert each instead of one per reading."""
     output_root(spark, tables_dir)

@@ -225,14 +225,18 @@ def updated_counters(
     )
 
 
+def real_date(c: str) -> Column:
+    """Text written YYYY-MM-DD as a date; null for other text and for days that don't exist."""
+    return F.when(F.col(c).rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+
+
 def merge_candidates(staged: DataFrame, run_time: str = RUN_TIME) -> DataFrame:
     """Distinct staged rows with a patient id, one per id, in the patients shape."""
     rows = staged.where(F.col("patient_id").isNotNull()).dropDuplicates()
     one = latest_per_key(rows, ["patient_id"], [c for c in STAGING_COLUMNS if c != "patient_id"])
     stamp = F.lit(run_time).cast("timestamp_ntz")
-    dob = F.when(F.col("date_of_birth").rlike(ISO_DATE), F.try_to_date("date_of_birth", "yyyy-MM-dd"))
     return one.select(
-        "patient_id", "national_id", "first_name", "last_name", dob.alias("date_of_birth"),
+        "patient_id", "national_id", "first_name", "last_name", real_date("date_of_birth").alias("date_of_birth"),
         "gender", "blood_type", "contact_email", stamp.alias("created_at"),
         stamp.alias("loaded_at"), "_source_file",
     )
