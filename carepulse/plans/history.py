@@ -76,8 +76,22 @@ def risk_history(
     """Risk of each patient at each of ``points`` (first days of months), from what came before it.
 
     ``previous_level`` is the level at the point before, so the first of
-    ``points`` has none. Readings are summed by patient and month once; only
-    these sums are repeated for the later points.
+    ``points`` has none.
+    """
+    return risk_summaries(silver_patients, silver_vitals, silver_medications, points).select(
+        "as_of", "patient_id", "risk_level", "previous_level", "composite_risk_score",
+        "total_readings", "active_medications",
+    )
+
+
+def risk_summaries(
+    silver_patients: DataFrame, silver_vitals: DataFrame, silver_medications: DataFrame,
+    points: Sequence[dt.date],
+) -> DataFrame:
+    """What the risk at each point follows from: averages, counts and age, with the levels.
+
+    Readings are summed by patient and month once; only these sums are repeated
+    for the later points.
     """
     month = lambda time: F.trunc(time, "month").alias("month")
     averaged = {"avg_systolic_bp": ("systolic_bp", 1), "avg_diastolic_bp": ("diastolic_bp", 1),
@@ -107,10 +121,7 @@ def risk_history(
         .withColumn("age_years", F.datediff("as_of", "date_of_birth") / F.lit(365.0))
     )
     before = F.lag("risk_level").over(Window.partitionBy("patient_id").orderBy("as_of"))
-    return with_risk(summary).select(
-        "as_of", "patient_id", "risk_level", before.alias("previous_level"), "composite_risk_score",
-        "total_readings", "active_medications",
-    )
+    return with_risk(summary).withColumn("previous_level", before)
 
 
 def _metric_readings(vitals: DataFrame) -> DataFrame:

@@ -76,6 +76,12 @@ def train(summary: DataFrame, risk: DataFrame) -> tuple[PipelineModel, DataFrame
     return model, metrics
 
 
+def most_confident() -> F.Column:
+    """The level with the greatest confidence; the more serious one of equals."""
+    h, m, low = F.col("confidence_high"), F.col("confidence_medium"), F.col("confidence_low")
+    return F.when((h >= m) & (h >= low), "HIGH").when(m >= low, "MEDIUM").otherwise("LOW")
+
+
 def score(model: PipelineModel, summary: DataFrame, scored_at: str) -> DataFrame:
     """Predicted level and the three class confidences per patient."""
     gender, label_model, assembler, forest = model.stages
@@ -90,10 +96,8 @@ def score(model: PipelineModel, summary: DataFrame, scored_at: str) -> DataFrame
         conf["MEDIUM"].alias("confidence_medium"),
         conf["LOW"].alias("confidence_low"),
     )
-    h, m, low = F.col("confidence_high"), F.col("confidence_medium"), F.col("confidence_low")
-    predicted = F.when((h >= m) & (h >= low), "HIGH").when(m >= low, "MEDIUM").otherwise("LOW")
     return out.select(
-        "patient_id", predicted.alias("predicted_risk"), "confidence_high", "confidence_medium",
+        "patient_id", most_confident().alias("predicted_risk"), "confidence_high", "confidence_medium",
         "confidence_low", F.lit(scored_at).cast("timestamp_ntz").alias("scored_at"),
     )
 
