@@ -34,12 +34,12 @@ def check_owned(spark: SparkSession, path: str) -> str:
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, key: str) -> None:
-    """Replace only the partitions of ``key`` values present in ``df``."""
+def replace_partitions(df: DataFrame, path: str, *keys: str) -> None:
+    """Replace only the partitions of ``keys`` values present in ``df``."""
     check_owned(df.sparkSession, path)
     (
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key).parquet(path)
+        .partitionBy(*keys).parquet(path)
     )
 
 

@@ -14,14 +14,11 @@ state) in a checkpoint folder, so a restart resumes without loss or repeats:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carepulse.operators.latest import latest_per_key, latest_struct
 from carepulse.plans.anomalies import detect_anomalies
@@ -32,10 +29,8 @@ from carepulse.sources import store
 from carepulse.sources.tables import VITALS
 
 RESEND_WINDOW = dt.timedelta(days=7)
-STATE_SCHEMA = T.StructType([T.StructField("last_kept_us", T.LongType())])
-ARRIVAL_EVENT = "arrival_event_time"
-# A file may hold readings that arrived this much earlier than those of files before it.
-LATEST_OVERLAP = "30 days"
+BATCH_COLUMN = "stream_batch"
+DAY_COLUMN = "arrival_day"
 
 
 def _start(spark: SparkSession, state_partitions: int | None, start):
@@ -65,86 +60,83 @@ def read_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     )
 
 
-def keep_first_within(window: dt.timedelta = RESEND_WINDOW):
-    """Per-vital_id state function for ``applyInPandasWithState``.
-
-    State is the arrival time of the last kept row. Rows of a batch are taken
-    in arrival order (ties: greatest recorded_at, then greatest systolic_bp);
-    a row is kept when nothing was kept yet or the last kept row arrived more
-    than ``window`` earlier. The state times out one window after the last
-    kept row, once the watermark has passed it, so state holds only ids seen
-    in the last window.
+def kept_readings(batch: DataFrame, earlier: DataFrame, window: dt.timedelta = RESEND_WINDOW) -> DataFrame:
+    """Readings of ``batch`` that are no re-sends, given the ``earlier`` kept ones (vital_id, ingested_at).
 
-    The returned function uses only its own locals and pandas, so executors
-    run it without importing this package.
+    Rows are taken in arrival order (ties: greatest recorded_at, then greatest
+    systolic_bp). One is kept unless a kept row with its vital_id arrived at most
+    ``window`` before it. A late row is also a re-send if an earlier batch kept
+    one that arrived up to ``window`` after it. Rows without an id or an
+    arrival time are always kept.
     """
-    window_us = int(window.total_seconds() * 1_000_000)
-    columns = list(VITALS.fieldNames())
-
-    def micros(ts: pd.Series) -> pd.Series:
-        return ts.astype("datetime64[us]").astype("int64")
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        order = pd.DataFrame(
-            {
-                "a": micros(pdf["ingested_at"]),
-                "r": micros(pdf["recorded_at"]).where(pdf["recorded_at"].notna(), -(2**62)),
-                "s": pdf["systolic_bp"].astype("float64").fillna(float("-inf")),
-            }
-        ).sort_values(["a", "r", "s"], ascending=[True, False, False], kind="mergesort")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for idx, a in zip(order.index, order["a"]):
-            if last is None or a - last > window_us:
-                keep.append(idx)
-                last = a
-        state.update((int(last),))
-        expires = int(last) + window_us
-        if expires > state.getCurrentWatermarkMs() * 1000:
-            state.setTimeoutTimestamp(expires // 1000)
-        else:
-            state.remove()
-        if keep:
-            yield pdf.loc[keep, columns]
-
-    return step
+    span = F.lit(int(window.total_seconds() * 1_000_000))
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    last = F.lit(2**63 - 1)
+    known = F.col("vital_id").isNotNull() & F.col("ingested_at").isNotNull()
+    row = F.struct(
+        micros("ingested_at").alias("at"), F.coalesce(-micros("recorded_at"), last).alias("by_time"),
+        F.coalesce(-F.col("systolic_bp").cast("long"), last).alias("by_pressure"), F.struct(*VITALS.fieldNames()).alias("row"),
+    )
+    sent = batch.where(known).groupBy("vital_id").agg(F.sort_array(F.collect_list(row)).alias("sent"))
+    near = earlier.groupBy("vital_id").agg(F.collect_set(micros("ingested_at")).alias("near"))
+    seen = F.coalesce("near", F.array().cast("array<bigint>"))
+
+    def take(kept: Column, r: Column) -> Column:
+        # before the first kept row there is no last one: null, which counts as far away
+        after_last = F.coalesce(r["at"] - F.try_element_at(kept, F.lit(-1))["at"] <= span, F.lit(False))
+        again = after_last | F.exists(seen, lambda at: F.abs(r["at"] - at) <= span)
+        return F.when(again, kept).otherwise(F.concat(kept, F.array(r)))
+
+    none = F.filter("sent", lambda r: F.lit(False))
+    kept = sent.join(near, "vital_id", "left").select(F.explode(F.aggregate("sent", none, take)).alias("k"))
+    return kept.select("k.row.*").unionByName(batch.where(~known).select(*VITALS.fieldNames()))
 
 
 def dedup_stream(
-    arrivals: DataFrame,
-    sink_dir: str,
-    checkpoint_dir: str,
-    window: dt.timedelta = RESEND_WINDOW,
-    state_partitions: int | None = None,
+    arrivals: DataFrame, table_path: str, checkpoint_dir: str, window: dt.timedelta = RESEND_WINDOW
 ) -> StreamingQuery:
-    """Append kept (first-within-window) readings to ``sink_dir``; runs to the end of input."""
-    # Watermarks need a TIMESTAMP column; arrival time is stored without zone.
-    kept = (
-        arrivals.withColumn(ARRIVAL_EVENT, F.col("ingested_at").cast("timestamp"))
-        .withWatermark(ARRIVAL_EVENT, LATEST_OVERLAP)
-        .groupBy("vital_id")
-        .applyInPandasWithState(
-            keep_first_within(window), VITALS, STATE_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout,
+    """Append readings that are no re-sends to the table at ``table_path``; runs to the end of input.
+
+    The table itself is the memory: its rows are stored by batch and arrival
+    day, and a batch is compared with the ids of the days around its own only.
+    So files may come late by any time, and a batch that is replayed after a
+    failure replaces its own rows.
+    """
+    schema = T.StructType([*VITALS.fields, T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(DAY_COLUMN, T.DateType())])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = spark.createDataFrame([], "vital_id string, ingested_at timestamp_ntz")
+        first, last = batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        if first is not None and store.path_exists(spark, table_path):
+            earlier = (
+                spark.read.schema(schema).parquet(table_path)
+                .where(F.col(DAY_COLUMN).between((first - window).date(), (last + window).date()))
+                .where(F.col(BATCH_COLUMN) < batch_id)
+                .select("vital_id", "ingested_at")
+                .join(batch.select("vital_id").distinct(), "vital_id", "left_semi")
+            )
+        kept = kept_readings(batch, earlier, window).withColumns(
+            {BATCH_COLUMN: F.lit(batch_id), DAY_COLUMN: F.to_date("ingested_at")}
         )
-    )
-    return _start(
-        arrivals.sparkSession, state_partitions,
-        lambda: kept.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
+        store.replace_partitions(kept, table_path, BATCH_COLUMN, DAY_COLUMN)
+
+    return (
+        arrivals.writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(append)
         .trigger(availableNow=True)
-        .start(sink_dir),
+        .start()
     )
 
 
+def read_kept(spark: SparkSession, table_path: str) -> DataFrame:
+    """All readings that ``dedup_stream`` kept (none before its first batch)."""
+    if not store.path_exists(spark, table_path):
+        return spark.createDataFrame([], VITALS)
+    return spark.read.schema(VITALS).parquet(table_path).select(*VITALS.fieldNames())
+
+
 COMPACT_EVERY = 10
-BATCH_COLUMN = "stream_batch"
 
 
 def latest_vitals_stream(

@@ -53,13 +53,9 @@ def test_dedup_and_latest_streams(spark, odd_dir):
     root = f"{workspace(spark, odd_dir)}/stream-test-{uuid.uuid4().hex}"
     folder = _arrivals(spark, root)
     arrivals = streams.read_arrivals(spark, folder)
-    streams.dedup_stream(arrivals, f"{root}/kept", f"{root}/ck1", state_partitions=2).awaitTermination()
-    got = sorted((tuple(r) for r in spark.read.schema(VITALS).parquet(f"{root}/kept").collect()), key=repr)
-    assert got == _expected_dedup()
-    # A restart with nothing new appends nothing.
-    streams.dedup_stream(streams.read_arrivals(spark, folder), f"{root}/kept", f"{root}/ck1",
-                         state_partitions=2).awaitTermination()
-    assert spark.read.schema(VITALS).parquet(f"{root}/kept").count() == len(got)
+    for _ in range(2):  # a restart with nothing new appends nothing
+        streams.dedup_stream(streams.read_arrivals(spark, folder), f"{root}/kept", f"{root}/ck1").awaitTermination()
+        assert sorted(map(tuple, streams.read_kept(spark, f"{root}/kept").collect()), key=repr) == _expected_dedup()
 
     streams.latest_vitals_stream(arrivals, f"{root}/latest", f"{root}/ck2", state_partitions=2,
                                  compact_every=2).awaitTermination()
@@ -81,3 +77,23 @@ def test_anomaly_stream_emits_each_flag_once(spark, odd_dir):
     got = spark.read.parquet(f"{root}/flags")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
     assert got.where(F.col("severity") == "WARNING").count() >= 1
+
+
+def test_late_files_lose_nothing(spark, odd_dir):
+    root = f"{workspace(spark, odd_dir)}/stream-test-{uuid.uuid4().hex}"
+    day = 24
+    batches = [
+        [_row("a", "p", 0, 40 * day), _row("b", "p", 0, 40 * day)],
+        # older than 30 days, than 7 days, and within 7 days of the kept row; another reading; no id
+        [_row("a", "p", 0, 1 * day), _row("a", "p", 0, 20 * day), _row("a", "p", 0, 35 * day), _row("c", "p", 0, 2 * day),
+         _row(None, "p", 0, 3 * day), _row(None, "p", 0, 3 * day)],
+        [_row("a", "p", 0, 9 * day), _row("b", "p", 0, 48 * day), _row("c", "p", 0, 8 * day)],
+    ]
+    table, hours = f"{root}/kept", lambda r: (r.vital_id, (r.ingested_at - T0).days)
+    for number, rows in enumerate(batches):
+        spark.createDataFrame(rows, VITALS).coalesce(1).write.parquet(f"{root}/arrivals/part={number}")
+        arrivals = streams.read_arrivals(spark, f"{root}/arrivals")
+        streams.dedup_stream(arrivals, table, f"{root}/checkpoint").awaitTermination()
+    got = sorted(map(hours, streams.read_kept(spark, table).collect()), key=repr)
+    want = [("a", 1), ("a", 9), ("a", 20), ("a", 40), ("b", 40), ("b", 48), ("c", 2), (None, 3), (None, 3)]
+    assert got == sorted(want, key=repr)
