@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.jobs.medallion import output_root
-from carepulse.operators.upsert import increment_after, stored_watermark, upsert_increment
+from carepulse.operators.upsert import UpsertTable, increment_after
 from carepulse.plans.bronze import BRONZE_MEDICATIONS_SQL, BRONZE_VITALS_SQL, bronze_medications, bronze_vitals
 from carepulse.plans.silver import MEDICATION_TIE_ORDER
-from carepulse.sources import store
-from carepulse.sources.tables import read_raw
+from carepulse.sources.tables import MEDICATIONS, VITALS, read_raw
 
 VITALS_ORDER = [
     "ingested_at", "recorded_at", "systolic_bp", "diastolic_bp", "heart_rate", "spo2_pct",
@@ -28,7 +27,17 @@ VITALS_INITIAL_CUTOFF = "2024-01-15 00:00:00"
 VITALS_STEP = dt.timedelta(days=7)
 
 
-def upsert_vitals(spark: SparkSession, source: DataFrame, table_path: str,
+def vitals_table(path: str) -> UpsertTable:
+    """Bronze readings, one per vital_id: the one that arrived last."""
+    return UpsertTable(path, VITALS, ["vital_id"], VITALS_ORDER, "ingested_at")
+
+
+def medications_table(path: str) -> UpsertTable:
+    """Bronze prescriptions, one per med_id: the one of the latest load."""
+    return UpsertTable(path, MEDICATIONS, ["med_id"], MEDICATION_TIE_ORDER, "loaded_at")
+
+
+def upsert_vitals(spark: SparkSession, source: DataFrame, table: UpsertTable,
                   initial_cutoff: str = VITALS_INITIAL_CUTOFF,
                   step: dt.timedelta = VITALS_STEP) -> DataFrame:
     """Bring the vitals target up to date with ``source``; return its newest version.
@@ -37,47 +46,43 @@ def upsert_vitals(spark: SparkSession, source: DataFrame, table_path: str,
     past the stored watermark, ``step`` of arrival time at a time, until the
     source has nothing newer.
     """
-    mark = stored_watermark(spark, table_path, "ingested_at")
-    if mark is None and store.current_version(spark, table_path) is None:
-        first = source.where(F.col("ingested_at") < F.lit(initial_cutoff).cast("timestamp_ntz"))
-        mark = upsert_increment(spark, first, table_path, ["vital_id"], VITALS_ORDER, "ingested_at").watermark
+    mark = table.stored_watermark(spark)
+    if mark is None and table.current_version(spark) is None:
+        mark = table.upsert(source.where(F.col("ingested_at") < F.lit(initial_cutoff).cast("timestamp_ntz")))
         mark = mark or initial_cutoff
     while True:
         newest = increment_after(source, "ingested_at", mark).agg(F.min("ingested_at").alias("t")).collect()[0]["t"]
         if newest is None:
             break
-        until = str(newest + step)
-        batch = increment_after(source, "ingested_at", mark, until)
-        mark = upsert_increment(spark, batch, table_path, ["vital_id"], VITALS_ORDER, "ingested_at").watermark
-    return store.read_current(spark, table_path, source.schema)
+        mark = table.upsert(increment_after(source, "ingested_at", mark, str(newest + step)))
+    return table.read(spark)
 
 
-def upsert_medications(spark: SparkSession, source: DataFrame, table_path: str) -> DataFrame:
+def upsert_medications(spark: SparkSession, source: DataFrame, table: UpsertTable) -> DataFrame:
     """Merge each load of ``source`` (by ``loaded_at``, ascending) not yet merged."""
-    mark = stored_watermark(spark, table_path, "loaded_at")
+    mark = table.stored_watermark(spark)
     while True:
         # As text: a Python time would be shifted by the time zone of this process.
         first = F.min("loaded_at").cast("string")
         load = increment_after(source, "loaded_at", mark).agg(first).first()[0]
         if load is None:
             break
-        batch = increment_after(source, "loaded_at", mark, load)
-        mark = upsert_increment(spark, batch, table_path, ["med_id"], MEDICATION_TIE_ORDER, "loaded_at").watermark
-    return store.read_current(spark, table_path, source.schema)
+        mark = table.upsert(increment_after(source, "loaded_at", mark, load))
+    return table.read(spark)
 
 
 def vitals_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep bronze vitals current: merge arrivals by vital_id past the stored arrival watermark."""
     root = output_root(spark, tables_dir)
     source = bronze_vitals(read_raw(spark, tables_dir, "vitals"))
-    return upsert_vitals(spark, source, f"{root}/incremental/bronze_vitals")
+    return upsert_vitals(spark, source, vitals_table(f"{root}/incremental/vitals"))
 
 
 def medications_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep bronze medications current: merge each load not yet merged, by med_id."""
     root = output_root(spark, tables_dir)
     source = bronze_medications(read_raw(spark, tables_dir, "medications"))
-    return upsert_medications(spark, source, f"{root}/incremental/bronze_medications")
+    return upsert_medications(spark, source, medications_table(f"{root}/incremental/medications"))
 
 
 # Independent DuckDB statements of the final state, whatever the split into runs.

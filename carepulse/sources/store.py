@@ -113,6 +113,12 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(versions)
 
 
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Size of all files below ``paths``."""
+    sizes = (fs.getContentSummary(hpath).getLength() for fs, hpath in (_fs(spark, p) for p in paths))
+    return sum(sizes)
+
+
 def version_path(table_path: str, version: int) -> str:
     return f"{table_path}/{VERSION_PREFIX}{version:06d}"
 
