@@ -53,8 +53,8 @@ def check_bp_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.bp_violations(_models(spark, tables_dir)["silver_vitals"])
 
 
-def _built_checks(spark: SparkSession, tables_dir: str, checks=C.DECLARED_CHECKS) -> DataFrame:
-    """Build (and write) all layers, running the given checks after each layer."""
+def _built_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build (and write) all layers, running the checks they declare after each layer."""
     root = output_root(spark, tables_dir)
     tables = build.build_medallion(
         spark,
@@ -62,20 +62,18 @@ def _built_checks(spark: SparkSession, tables_dir: str, checks=C.DECLARED_CHECKS
         read_raw(spark, tables_dir, "vitals"),
         read_raw(spark, tables_dir, "medications"),
         root,
-        checks=checks,
     )
     return tables.checks
 
 
 def check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build all layers, then one PASS/FAIL row per check of the six check families."""
+    """Build all layers, then one PASS/FAIL row per check that they declare."""
     return data_checks.suite_report(_built_checks(spark, tables_dir))
 
 
 def declared_check_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every check the layers declare on their models, run after each layer of a full build."""
-    results = _built_checks(spark, tables_dir, data_checks.DECLARED_MODEL_CHECKS)
-    return results.select(
+    """The check suite with the layer of each check."""
+    return _built_checks(spark, tables_dir).select(
         "layer", "check_name", "check_type", "model", "records_checked", "records_failed", "status"
     )
 

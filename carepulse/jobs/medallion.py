@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.plans import bronze, build, gold, silver
-from carepulse.plans.data_checks import DECLARED_MODEL_CHECKS
 from carepulse.session import apply_recommended_conf, workspace
 from carepulse.sources.store import write_table
 from carepulse.sources.tables import read_raw
@@ -190,6 +189,5 @@ def medallion_build(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_raw(spark, tables_dir, "vitals"),
         read_raw(spark, tables_dir, "medications"),
         root,
-        checks=DECLARED_MODEL_CHECKS,
     )
     return tables.doctor_dashboard.select(*MEDALLION_BUILD_COLUMNS)

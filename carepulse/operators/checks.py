@@ -39,10 +39,12 @@ class Check:
     parent: str | None = None
     parent_column: str | None = None
     layer: str = field(default="bronze", compare=False)
+    reported_column: str | None = None
+    """Name of the column in reports, where it isn't the model's own."""
 
     @property
     def name(self) -> str:
-        return f"{self.check_type}:{self.model}.{self.column}"
+        return f"{self.check_type}:{self.model}.{self.reported_column or self.column}"
 
 
 BRONZE_GENDERS = ("MALE", "FEMALE", "UNSPECIFIED", "M", "F", "m", "f")
@@ -96,11 +98,6 @@ RANGE_CHECKS = [
 ]
 BP_CHECK = Check("bp_bounds", "silver_vitals", "systolic_bp", layer="silver")
 
-DECLARED_CHECKS: list[Check] = [
-    *NOT_NULL_CHECKS, *UNIQUE_CHECKS, *ACCEPTED_VALUES_CHECKS, *RELATIONSHIP_CHECKS,
-    *RANGE_CHECKS, BP_CHECK,
-]
-
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("check_name", T.StringType()),
@@ -287,7 +284,7 @@ def bp_violations(silver_vitals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- suite
 
 def run_checks(
-    spark: SparkSession, models: dict[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS
+    spark: SparkSession, models: dict[str, DataFrame], checks: Sequence[Check]
 ) -> DataFrame:
     """One result row per check (schema ``RESULT_SCHEMA``), all checks in one plan."""
     parts: list[DataFrame] = []

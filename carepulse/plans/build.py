@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse import AS_OF_DATE
-from carepulse.operators.checks import DECLARED_CHECKS, run_checks
+from carepulse.operators.checks import run_checks
 from carepulse.operators.concurrent import run_together
 from carepulse.plans import bronze, gold, silver
+from carepulse.plans.data_checks import DECLARED_CHECKS
 from carepulse.sources.store import write_table
 
 

@@ -7,7 +7,7 @@ them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.operators import checks as C
@@ -38,16 +38,21 @@ def _range(lo=None, hi=None) -> dict:
 
 GOLD_RISK_LEVELS = ("LOW", "MEDIUM", "HIGH")
 
-# Every check the three layers declare on their models (59). The declared
-# not-null checks on lineage columns apply to this build's lineage columns:
-# the load time (``loaded_at``) and the source tag (``source_table``).
-DECLARED_MODEL_CHECKS: list[C.Check] = [
+
+def _lineage(name: str) -> dict:
+    return {"reported_column": name}
+
+
+# Every check the three layers declare on their models. The lineage columns of
+# the declarations are this build's load time (``loaded_at``) and source tag
+# (``source_table``).
+DECLARED_CHECKS: list[C.Check] = [
     *_model_checks(
         "bronze", "bronze_patients",
         ("not_null", "patient_id"), ("unique", "patient_id"), ("not_null", "national_id"),
         ("not_null", "first_name"), ("not_null", "last_name"),
         ("accepted_values", "gender", {"values": C.BRONZE_GENDERS}),
-        ("not_null", "loaded_at"), ("not_null", "source_table"),
+        ("not_null", "loaded_at", _lineage("_bronze_loaded_at")), ("not_null", "source_table", _lineage("_dbt_run_id")),
     ),
     *_model_checks(
         "bronze", "bronze_vitals",
@@ -59,13 +64,14 @@ DECLARED_MODEL_CHECKS: list[C.Check] = [
         "bronze", "bronze_medications",
         ("not_null", "med_id"), ("unique", "med_id"), ("not_null", "patient_id"),
         ("relationships", "patient_id", _rel("bronze_patients")), ("not_null", "drug_name"),
-        ("not_null", "loaded_at"),
+        ("not_null", "loaded_at", _lineage("_bronze_loaded_at")),
     ),
     *_model_checks(
         "silver", "silver_patients",
         ("not_null", "patient_id"), ("unique", "patient_id"), ("not_null", "full_name"),
         ("not_null", "age_years"), ("accepted_range", "age_years", _range(0, 130)),
-        ("accepted_values", "gender", {"values": C.SILVER_GENDERS}), ("not_null", "loaded_at"),
+        ("accepted_values", "gender", {"values": C.SILVER_GENDERS}),
+        ("not_null", "loaded_at", _lineage("_silver_loaded_at")),
     ),
     *_model_checks(
         "silver", "silver_vitals",
@@ -74,14 +80,14 @@ DECLARED_MODEL_CHECKS: list[C.Check] = [
         ("accepted_range", "systolic_bp", _range(60, 250)),
         ("accepted_range", "diastolic_bp", _range(40, 150)),
         ("accepted_range", "heart_rate", _range(30, 220)),
-        ("accepted_range", "spo2_pct", _range(70, 100)),
+        ("accepted_range", "spo2_pct", _range(70, 100)), ("bp_bounds", "systolic_bp"),
     ),
     *_model_checks(
         "silver", "silver_medications",
         ("not_null", "med_id"), ("unique", "med_id"), ("not_null", "patient_id"),
         ("relationships", "patient_id", _rel("silver_patients")), ("not_null", "drug_name"),
         ("accepted_values", "frequency", {"values": C.FREQUENCY_VOCABULARY}),
-        ("accepted_range", "dosage_mg", _range(0, None)), ("not_null", "loaded_at"),
+        ("accepted_range", "dosage_mg", _range(0, None)), ("not_null", "loaded_at", _lineage("_silver_loaded_at")),
     ),
     *_model_checks(
         "gold", "patient_summary",
@@ -127,10 +133,6 @@ def suite_report(results: DataFrame) -> DataFrame:
     )
 
 
-def check_suite(spark: SparkSession, models: dict) -> DataFrame:
-    return suite_report(C.run_checks(spark, models, C.DECLARED_CHECKS))
-
-
 # ------------------------------------------------------------ SQL statements
 
 def _not_null_sql(c: C.Check) -> str:
@@ -248,14 +250,14 @@ def _suite_part(c: C.Check) -> str:
 
 CHECK_SUITE_SQL = (
     f"WITH {_MODEL_CTES},\nr AS (\n"
-    + "\nUNION ALL\n".join(_suite_part(c) for c in C.DECLARED_CHECKS)
+    + "\nUNION ALL\n".join(_suite_part(c) for c in DECLARED_CHECKS)
     + ")\nSELECT check_name, check_type, model, records_checked, records_failed, "
     "CASE WHEN records_failed = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM r"
 )
 
 
 def _layer_sql() -> str:
-    cases = " ".join(f"WHEN '{c.name}' THEN '{c.layer}'" for c in C.DECLARED_CHECKS)
+    cases = " ".join(f"WHEN '{c.name}' THEN '{c.layer}'" for c in DECLARED_CHECKS)
     return f"CASE check_name {cases} END"
 
 
@@ -279,7 +281,7 @@ DECLARED_CHECK_SUITE_SQL = (
     f"WITH {_MODEL_CTES},\nr AS (\n"
     + "\nUNION ALL\n".join(
         _suite_part(c).replace("SELECT ", f"SELECT '{c.layer}' AS layer, ", 1)
-        for c in DECLARED_MODEL_CHECKS
+        for c in DECLARED_CHECKS
     )
     + ")\nSELECT layer, check_name, check_type, model, records_checked, records_failed, "
     "CASE WHEN records_failed = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM r"

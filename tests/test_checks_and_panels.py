@@ -5,6 +5,7 @@ from carepulse.jobs import checks as check_jobs
 from carepulse.jobs import dashboard as dash_jobs
 from carepulse.plans import dashboard as D
 from carepulse.plans import data_checks as DC
+from carepulse.session import workspace
 from carepulse.plans import quality as Q
 
 CASES = [
@@ -39,9 +40,9 @@ def test_matches_sql_at_sf001(spark, sf_mid, name, job, sql):
 
 def test_expected_failures_are_reported(spark, sf_mid):
     rows = {r.check_name: r for r in check_jobs.check_suite(spark, sf_mid).collect()}
-    # The national_id column carries nulls and the raw tables repeat keys by design.
-    assert rows["not_null:patients.national_id"].status == "FAIL"
-    assert rows["unique:vitals.vital_id"].status == "FAIL"
+    # The national_id column carries nulls and readings are sent again by design.
+    assert rows["not_null:bronze_patients.national_id"].status == "FAIL"
+    assert rows["unique:bronze_vitals.vital_id"].status == "FAIL"
     # Clamped silver readings can never fail their range.
     assert rows["accepted_range:silver_vitals.systolic_bp"].status == "PASS"
 
@@ -84,16 +85,56 @@ def test_sequence_splits_a_hot_group(spark):
     assert got == expected
 
 
-def test_declared_suite_reports_the_expected_failures(spark, sf_mid):
-    rows = {r.check_name: r for r in check_jobs.declared_check_suite(spark, sf_mid).collect()}
-    assert len(rows) == 59
-    # The uploads repeat patients and prescriptions across loads, and free-text
-    # frequencies such as "weekly" fall outside the vocabulary.
-    assert rows["unique:bronze_patients.patient_id"].status == "FAIL"
-    assert rows["unique:bronze_medications.med_id"].status == "FAIL"
-    assert rows["accepted_values:silver_medications.frequency"].status == "FAIL"
-    # Deduplicated silver and gold keys are unique; dashboard flags are never null.
-    for name in ["unique:silver_patients.patient_id", "unique:silver_medications.med_id",
-                 "unique:patient_summary.patient_id", "unique:doctor_dashboard.patient_id",
-                 "not_null:doctor_dashboard.flag_high_bp"]:
-        assert rows[name].status == "PASS", name
+KEYS = {
+    "bronze_patients": "patient_id", "bronze_vitals": "vital_id", "bronze_medications": "med_id",
+    "silver_patients": "patient_id", "silver_vitals": "vital_id", "silver_medications": "med_id",
+    "patient_summary": "patient_id", "risk_scores": "patient_id", "doctor_dashboard": "patient_id",
+}
+CHECKED = {
+    "not_null": """bronze_patients.patient_id bronze_patients.national_id bronze_patients.first_name
+        bronze_patients.last_name bronze_patients._bronze_loaded_at bronze_patients._dbt_run_id
+        bronze_vitals.vital_id bronze_vitals.patient_id bronze_vitals.recorded_at bronze_vitals.source_system
+        bronze_medications.med_id bronze_medications.patient_id bronze_medications.drug_name
+        bronze_medications._bronze_loaded_at silver_patients.patient_id silver_patients.full_name
+        silver_patients.age_years silver_patients._silver_loaded_at silver_vitals.vital_id silver_vitals.patient_id
+        silver_vitals.recorded_at silver_medications.med_id silver_medications.patient_id silver_medications.drug_name
+        silver_medications._silver_loaded_at patient_summary.patient_id patient_summary.full_name
+        risk_scores.patient_id risk_scores.composite_risk_score doctor_dashboard.patient_id
+        doctor_dashboard.flag_high_risk doctor_dashboard.flag_low_spo2 doctor_dashboard.flag_high_bp""",
+    "unique": " ".join(f"{model}.{key}" for model, key in KEYS.items()),
+    "accepted_values": """bronze_patients.gender silver_patients.gender silver_medications.frequency
+        risk_scores.risk_level doctor_dashboard.risk_level""",
+    "relationships": """bronze_vitals.patient_id bronze_medications.patient_id silver_vitals.patient_id
+        silver_medications.patient_id""",
+    "accepted_range": """silver_vitals.systolic_bp silver_vitals.diastolic_bp silver_vitals.heart_rate
+        silver_vitals.spo2_pct silver_patients.age_years silver_medications.dosage_mg patient_summary.avg_systolic_bp
+        risk_scores.composite_risk_score""",
+    "bp_bounds": "silver_vitals.systolic_bp",
+}
+
+
+def test_all_sixty_checks_with_plain_counts(spark, odd_dir):
+    found = check_jobs.declared_check_suite(spark, odd_dir).collect()
+    rows = {r.check_name: r for r in found}
+    assert len(found) == 60
+    assert set(rows) == {f"{kind}:{column}" for kind, columns in CHECKED.items() for column in columns.split()}
+    graded = {r.rule_name: r for r in check_jobs.quality_gate_run(spark, odd_dir).collect()}
+    assert {n: (r.records_checked, r.records_failed) for n, r in graded.items()} == {
+        n: (r.records_checked, r.records_failed) for n, r in rows.items()
+    }
+    root = workspace(spark, odd_dir)
+    for model, key in KEYS.items():
+        layer, _, table = model.partition("_")
+        path = f"{root}/{layer}/{table}" if layer in ("bronze", "silver") else f"{root}/gold/{model}"
+        built = spark.read.parquet(path).toPandas()
+        assert {r.records_checked for r in found if r.model == model} == {len(built)}
+        repeated = built[key].notna() & built[key].duplicated(keep=False)
+        assert rows[f"unique:{model}.{key}"].records_failed == repeated.sum()
+        for name, row in rows.items():
+            column = name.rpartition(".")[2]
+            if row.model == model and row.check_type == "not_null":
+                assert row.records_failed == (0 if column.startswith("_") else built[column].isna().sum()), name
+            if row.check_type == "relationships" and row.model == model:
+                known = set(spark.read.parquet(f"{root}/{layer}/patients").toPandas()["patient_id"].dropna())
+                unknown = built["patient_id"].dropna().map(lambda p: p not in known)
+                assert row.records_failed == unknown.sum()
