@@ -24,7 +24,7 @@ from carepulse.plans.intake_run import (
     write_counters,
 )
 from carepulse.sources.exports import export_csv
-from carepulse.sources.intake import source_config_lookup
+from carepulse.sources.intake import first_lines, source_config_lookup
 from carepulse.sources.records import file_lines, join_records
 from carepulse.sources.tables import read_raw
 
@@ -55,8 +55,9 @@ def intake_csv_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intake_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five parsed data rows of each upload, shown before ingestion."""
-    parsed = _frames(spark, tables_dir).parsed
-    return parsed.where(F.col("row_number") < PREVIEW_ROWS).select("file_name", "row_number", "fields")
+    output_root(spark, tables_dir)
+    lines = first_lines(read_raw(spark, tables_dir, "intake_lines"), PREVIEW_ROWS)
+    return intake_frames(lines, read_raw(spark, tables_dir, "source_config")).parsed.select("file_name", "row_number", "fields")
 
 
 def intake_shape(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -192,18 +192,11 @@ def staging_rows(screened: DataFrame, id_strategy: str = "row") -> DataFrame:
     )
 
 
-def updated_counters(
-    config: DataFrame, per_file: DataFrame, run_time: str = RUN_TIME
-) -> DataFrame:
-    """Config rows with counters raised by the ingested files of their source name."""
-    per_source = (
-        per_file.where(F.col("status") == "ingested")
-        .groupBy("source_name")
-        .agg(
-            F.sum("loaded").alias("__loaded"),
-            F.sum("rejected").alias("__rejected"),
-            F.max("file_name").alias("__last_file"),
-        )
+def updated_counters(config: DataFrame, totals: DataFrame, run_time: str = RUN_TIME) -> DataFrame:
+    """Config rows with counters raised by the ``totals`` of their source name."""
+    per_source = totals.select(
+        "source_name", F.col("loaded").alias("__loaded"), F.col("rejected").alias("__rejected"),
+        F.col("last_file").alias("__last_file"),
     )
     joined = config.join(per_source, "source_name", "left")
     hit = F.col("__loaded").isNotNull()

@@ -8,8 +8,8 @@ came from, so ingesting a file again replaces exactly its own rows:
 * ``refused``         files refused whole, by ``file_name``
 * ``file_results``    one summary row per file, by ``file_name``
 * ``patients``        versioned: patients added by uploads and forms (``plans.patients_table``)
-* ``source_config``   versioned: each run writes base config + sums over all
-                      stored file results, so counters never double count
+* ``source_totals``   versioned: rows loaded and rejected so far, by source
+* ``source_config``   versioned: each run writes the base config plus the totals
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse import RUN_TIME
 from carepulse.operators.concurrent import run_together
@@ -30,9 +31,20 @@ from carepulse.sources.records import join_records
 from carepulse.sources.tables import PATIENTS
 from carepulse.sources.uploads import read_upload_lines
 
+FILES_BY_NAME = 1000
 SUMMARY_COLUMNS = ["file_name", "source_name", "status", "total_rows", "loaded", "rejected", "merged"]
 
 
+FILE_RESULTS = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in SUMMARY_COLUMNS[:3]],
+    *[T.StructField(c, T.LongType()) for c in (*SUMMARY_COLUMNS[3:], "before_loaded", "before_rejected", "counts_in")],
+])
+SOURCE_TOTALS = T.StructType([
+    T.StructField("source_name", T.StringType()), T.StructField("loaded", T.LongType()),
+    T.StructField("rejected", T.LongType()), T.StructField("last_file", T.StringType()),
+])
+
+
 @dataclass
 class IntakeFrames:
     lines: DataFrame
@@ -66,11 +78,22 @@ def store_by(df: DataFrame, path: str, key: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def of_files(table: DataFrame, column: str, files: DataFrame) -> DataFrame:
+    """Rows of a table stored by file that belong to ``files`` (file_name, each once).
+
+    For a batch of a few files only their partitions are read.
+    """
+    names = [r.file_name for r in files.select("file_name").limit(FILES_BY_NAME + 1).collect()]
+    if len(names) <= FILES_BY_NAME:
+        return table.where(F.col(column).isin(names))
+    return table.join(files.select(F.col("file_name").alias(column)), column, "left_semi").select(*table.columns)
+
+
 def intake_paths(intake_root: str) -> dict[str, str]:
     """Stored intake tables under ``intake_root``."""
     return {
         name: f"{intake_root}/{name}"
-        for name in ("staging", "rejected", "refused", "file_results", "patients", "source_config")
+        for name in ("staging", "rejected", "refused", "file_results", "source_totals", "patients", "source_config")
     }
 
 
@@ -110,22 +133,51 @@ def file_summary(
     )
 
 
+def source_totals(paths: dict[str, str], summary: DataFrame, keep_results: bool) -> DataFrame:
+    """Rows loaded and rejected so far by source, with the files of ``summary``.
+
+    The totals before this batch are raised by what its files change, so the
+    results of other files are not read. A file's stored result says in which
+    version of the totals it counts and what the file counted before. A batch
+    that stopped between writing its results and its totals is thus counted
+    once when it runs again. ``keep_results`` stores both.
+    """
+    spark = summary.sparkSession
+    current = store.current_version(spark, paths["source_totals"]) or 0
+    totals = store.read_current(spark, paths["source_totals"], SOURCE_TOTALS)
+    counts = ["loaded", "rejected"]
+    if store.path_exists(spark, paths["file_results"]):
+        stored = of_files(spark.read.schema(FILE_RESULTS).parquet(paths["file_results"]), "file_name", summary)
+        counted = F.col("counts_in") <= current
+        before = stored.select("file_name", *[F.when(counted, F.col(c)).otherwise(F.col(f"before_{c}")).alias(f"before_{c}") for c in counts])
+    else:
+        before = spark.createDataFrame([], "file_name string, before_loaded long, before_rejected long")
+    results = summary.join(before, "file_name", "left").fillna(0, [f"before_{c}" for c in counts]).withColumn(
+        "counts_in", F.lit(current + 1).cast("long")
+    ).select(*FILE_RESULTS.fieldNames())
+    if keep_results:
+        # read from the table it replaces, so computed before it is written
+        results = of_files(store_by(materialize(results), paths["file_results"], "file_name"), "file_name", summary)
+    ingested = F.col("status") == "ingested"
+    change = results.where(ingested | (F.col("before_loaded") + F.col("before_rejected") > 0)).select(
+        "source_name", *[(F.col(c) - F.col(f"before_{c}")).alias(c) for c in counts],
+        F.when(ingested, F.col("file_name")).alias("last_file"),
+    )
+    totals = (change if totals is None else totals.unionByName(change)).groupBy("source_name").agg(
+        *[F.sum(c).alias(c) for c in counts], F.max("last_file").alias("last_file")
+    )
+    return store.write_version(totals, paths["source_totals"], current + 1) if keep_results else totals
+
+
 def write_counters(
     paths: dict[str, str], config: DataFrame, summary: DataFrame, keep_results: bool = True
 ) -> DataFrame:
-    """Next version of the config table, with counters from all files' results.
+    """Next version of the config table, with the counters that ``summary`` leads to.
 
-    ``keep_results`` stores ``summary`` with them. A summary without merged
+    ``keep_results`` stores ``summary`` and the totals. A summary without merged
     counts is only used, so that it doesn't replace results that have them.
     """
-    if keep_results:
-        results = store_by(summary, paths["file_results"], "file_name")
-    else:
-        results, spark = summary, summary.sparkSession
-        if store.path_exists(spark, paths["file_results"]):
-            stored = spark.read.schema(summary.schema).parquet(paths["file_results"]).select(*summary.columns)
-            results = summary.unionByName(stored.join(summary.select("file_name"), "file_name", "left_anti"))
-    updated = P.updated_counters(config, results, RUN_TIME)
+    updated = P.updated_counters(config, source_totals(paths, summary, keep_results), RUN_TIME)
     _, written = store.write_next_version(updated, paths["source_config"])
     return written.select(
         "source_name", "is_active", "total_rows_loaded", "total_rows_rejected",
@@ -153,15 +205,11 @@ def store_screened(f: IntakeFrames, paths: dict[str, str]) -> tuple[DataFrame, D
     # Staging, rejects and the per-file counts all read the screened rows:
     # parse them once and keep them in the shared checkpoint folder.
     f.screened = materialize(f.screened)
-    batch_files = f.lines.select("file_name").distinct()
     staged, rejects = run_together(
         lambda: store_by(P.staging_rows(f.screened), paths["staging"], "_ingestion_run_id"),
         lambda: store_by(P.reject_records(f.screened, RUN_TIME), paths["rejected"], "file_name"),
     )
-    staged = staged.join(
-        batch_files.select(F.col("file_name").alias("_ingestion_run_id")), "_ingestion_run_id", "left_semi"
-    )
-    return staged, rejects.join(batch_files, "file_name", "left_semi")
+    return of_files(staged, "_ingestion_run_id", f.headers), of_files(rejects, "file_name", f.headers)
 
 
 def ingest_lines(
@@ -174,15 +222,12 @@ def ingest_lines(
     spark = lines.sparkSession
     f = intake_frames(lines, config)
     staged, rejects = store_screened(f, paths)
-    batch_files = lines.select("file_name").distinct()
     inserted, _ = merge_patients(spark, paths, lines, patients, staged)
     # Refused files count 0 rows, so the screened rows give every total.
     summary = file_summary(f.headers, f.refused, f.screened, staged, rejects, inserted)
     write_counters(paths, config, summary)
-    results = spark.read.schema(summary.schema).parquet(paths["file_results"]).join(
-        batch_files, "file_name", "left_semi"
-    )
-    return results.select(*SUMMARY_COLUMNS)
+    results = spark.read.schema(FILE_RESULTS).parquet(paths["file_results"])
+    return of_files(results, "file_name", f.headers).select(*SUMMARY_COLUMNS)
 
 
 def ingest_uploads(

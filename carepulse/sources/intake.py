@@ -9,7 +9,7 @@ header table, so a huge file is parsed by many tasks at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.operators.latest import latest_per_key
@@ -111,6 +111,18 @@ def parse_intake_lines(lines: DataFrame, file_headers: DataFrame) -> DataFrame:
     )
 
 
+def first_lines(lines: DataFrame, rows: int) -> DataFrame:
+    """The header and the first ``rows`` data lines of each file.
+
+    The limit on the line's rank also holds within each task before the
+    shuffle, so no more than these lines of a file ever leave one.
+    """
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    data = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    first = data.withColumn("__place", place).where(F.col("__place") <= rows).drop("__place")
+    return lines.where(F.col("line_no") == 0).unionByName(first)
+
+
 def first_occurrence_map(keys: str, values: str) -> Column:
     """map(keys -> values) keeping the first of repeated keys."""
     entries = F.filter(

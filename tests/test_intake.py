@@ -4,13 +4,18 @@ import csv
 import json
 import os
 import re
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
 from compare import assert_same_rows
 
 from carepulse.jobs import intake as jobs
-from carepulse.sources.intake import SOURCE_CONFIG_LOOKUP_SQL
+from carepulse.plans.intake_run import intake_paths, source_totals
+from carepulse.session import workspace
+from carepulse.sources import store
+from carepulse.sources.intake import SOURCE_CONFIG_LOOKUP_SQL, first_lines
+from carepulse.sources.tables import read_raw
 
 PATIENT_COLUMNS = ["national_id", "first_name", "last_name", "date_of_birth", "gender",
                    "blood_type", "contact_email"]
@@ -89,6 +94,34 @@ def test_preview_is_first_five(spark, case):
     assert got == {k for k in parsed if k[1] < 5}
 
 
+def test_preview_shuffles_few_lines(spark, case):
+    lines = first_lines(read_raw(spark, case[0], "intake_lines"), 5)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+
+
+def test_totals_count_each_upload_once(spark, odd_dir):
+    # Made-up results of two batches, one of them sent again with other counts, one stopped half-way.
+    paths = intake_paths(f"{workspace(spark, odd_dir)}/totals-{uuid.uuid4().hex}")
+
+    def totals(*files):
+        summary = spark.createDataFrame(
+            [(name, source, status, loaded + rejected, loaded, rejected, 0) for name, source, status, loaded, rejected in files],
+            "file_name string, source_name string, status string, total_rows long, loaded long, rejected long, merged long",
+        )
+        return {r.source_name: tuple(r)[1:] for r in source_totals(paths, summary, keep_results=True).collect()}
+
+    assert totals(("a1", "a", "ingested", 5, 1), ("b1", "b", "ingested", 7, 0), ("c1", "c", "refused", 0, 0)) == {
+        "a": (5, 1, "a1"), "b": (7, 0, "b1")}
+    assert totals(("a2", "a", "ingested", 2, 2)) == {"a": (7, 3, "a2"), "b": (7, 0, "b1")}
+    assert totals(("a1", "a", "ingested", 4, 3)) == {"a": (6, 5, "a2"), "b": (7, 0, "b1")}
+    # results written, totals not: as if the last version had never been committed
+    spark._jvm.org.apache.hadoop.fs.Path(paths["source_totals"]).getFileSystem(
+        spark._jsc.hadoopConfiguration()
+    ).delete(spark._jvm.org.apache.hadoop.fs.Path(f"{store.version_path(paths['source_totals'], 3)}/_SUCCESS"), False)
+    assert totals(("a1", "a", "ingested", 4, 3)) == {"a": (6, 5, "a2"), "b": (7, 0, "b1")}
+
+
 def test_file_errors(spark, case):
     d, (_, errors, _) = case
     got = {r.file_name: (r.error, tuple(r.missing_columns)) for r in jobs.intake_file_errors(spark, d).collect()}
