@@ -178,6 +178,27 @@ def test_likelihood_counts_and_learns(spark, docs, nothing):
     assert text_likelihood.score_documents(nothing).count() == 0
 
 
+def test_held_out_texts_change_no_other_score(spark):
+    draw = np.random.default_rng(8)
+    word = lambda: "".join(draw.choice(list("abcdefgh"), size=draw.integers(1, 7)))
+    vocabulary = [word() for _ in range(300)]
+    texts = [" ".join(draw.choice(vocabulary, size=80)) for _ in range(60)]
+    held = [k for k in range(400) if zlib.crc32(str(k).encode()) % 10 == 0]
+    learned = [k for k in range(400) if k not in held][: len(texts)]
+    rows = list(zip(learned, texts, strict=True))
+    # copies of training texts, and words that only a held-out text has
+    extra = [(held[0], texts[0]), (held[1], texts[1] + " zebra abcdefghij"), (held[2], texts[5].upper())]
+    score = lambda rows: {r.doc_id: r.score for r in text_likelihood.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    alone, together = score(rows), score(rows + extra)
+    assert all(together[k] == pytest.approx(alone[k], rel=1e-5) for k in alone)
+    # a held-out copy recalls the passages of its training text
+    assert together[held[0]] > alone[learned[0]] / 2
+    # a copy among the training texts is recalled as well
+    copied = score([*rows, (learned[-1] + 1 if learned[-1] + 1 not in held else learned[-1] + 2, texts[0])])
+    assert copied[learned[0]] > alone[learned[0]] / 2
+
+
 def test_toxicity_of_held_out_documents(spark, docs, nothing):
     # made-up texts: every fifth one holds one of three marked words
     bad = ["grumbleworm", "snarkfish", "blightling"]
