@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.llm.storage import open_table
+from carepulse.llm.storage import open_table, stored
 from carepulse.llm.word_tokens import tokenizer_path, word_tokenizer
 from carepulse.llm.words import larger_batches, small_batches
 
@@ -93,4 +93,6 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def document_context_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Context-limit table of all documents."""
-    return context_limits(length_histogram(open_table(spark, tables_dir, "documents")))
+    # stored, as the totals and the lengths both read it
+    histogram = stored(length_histogram(open_table(spark, tables_dir, "documents")), "token-lengths")
+    return context_limits(histogram)
