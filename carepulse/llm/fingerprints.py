@@ -178,7 +178,7 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     order = [F.desc_nulls_last("doc_id"), F.asc("text")]
     walked = stored(
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(*order)
+        .repartitionByRange(order[0])  # by id alone: the driver gets samples of the keys
         .sortWithinPartitions(*order)
         .mapInArrow(_walk, _EDGES)
         .withColumn("part", F.spark_partition_id()),
