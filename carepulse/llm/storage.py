@@ -23,14 +23,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{OWN_FOLDER}/llm/{name}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table and return that table.
 
+    With ``by``, each value of that column has files of its own, so a filter on
+    it reads no others.
+
     Later steps and repeated tasks read the files, so a lost executor costs
     no more than its own tasks, and every reader sees the same rows.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    (writer.partitionBy(by) if by else writer).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -135,9 +135,11 @@ def top_matches(
     rows, asked = pick(vectors), pick(queries).groupBy("id").agg(F.min("v").alias("v"))
     spark = vectors.sparkSession
     blocks = max(1, math.ceil(asked.count() / queries_per_block))
+    block_of = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    asked = stored(asked.withColumn("block", block_of).repartition("block"), "queries", by="block")
     parts = []
     for block in range(blocks):
-        own = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
+        own = asked.where(F.col("block") == block).select("id", "v").toArrow()
         if not own.num_rows:
             continue
         width = max(own["v"].combine_chunks().value_lengths().to_pylist())
