@@ -21,7 +21,11 @@ MIN_SIMILARITY = 80
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose toxicity is below the threshold, by a model of their labels in ``tables_dir``."""
+    """Documents whose toxicity is below the threshold, by a model of their labels in ``tables_dir``.
+
+    Null texts are scored as empty ones, which are never toxic. Repeated rows
+    and ids are scored one by one.
+    """
     labels = open_table(spark, tables_dir, "labels")
     scored = score_toxicity(docs, train_toxicity(docs, labels), "__toxicity")
     return scored.where(F.col("__toxicity") < THRESHOLD).select(*docs.columns)
@@ -41,7 +45,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in the order and as often as the mix of their sources takes them."""
+    """Documents in the order and as often as the mix of their sources takes them.
+
+    Documents without words are never taken. Rows without an id are mixed like
+    others; rows of the same id come together, as often as one of them is taken.
+    """
     taken = (
         mix_sources(docs).where("repeats > 0").groupBy(F.col("doc_id").alias("__id"))
         .agg(F.max("repeats").alias("__repeats"), F.min("finish").alias("__finish"),
@@ -57,7 +65,17 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with their ``pieces``, and in ``exact`` whether these decode to the text."""
+    """Documents with their ``pieces``, and in ``exact`` whether these decode to the text.
+
+    ``position`` rises with the place of a document in ``docs``, a stored table:
+    Spark reads its files in any order, but a document stays in its row. Null
+    texts are empty and have no pieces. Columns that have one of these three
+    names already are replaced.
+    """
+    part = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    # the number of the file, of its part if it was split, and of the row inside
+    position = F.shiftleft(part(r"part-(\d+)"), 40) + F.shiftleft(part(r"-c(\d+)"), 32) + F.col("_metadata.row_index")
+    docs = docs.withColumn("position", position)
     decoded = decode_pieces(encode_pieces(docs), column="__decoded")
     exact = F.col("__decoded") == F.coalesce("text", F.lit(""))
     return decoded.withColumn("exact", exact).drop("__decoded")
@@ -72,7 +90,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir``."""
+    """Apply all stages to the documents of ``tables_dir``.
+
+    Sorted by ``position``, the result has the order of the mix.
+    """
     docs = open_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
