@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -53,6 +54,16 @@ LABELLED_BLOCKS = """
 18 0.0 0 0.0 0 0.0 0 0 1
 30 0.0 0 0.0 1 1.0 0 0 1
 24 0.0 1 1.0 2 1.0 0 0 1
+3 0.0 55 0.0 60 0.0 0 0 1
+2 0.0 40 0.0 48 0.0 0 0 1
+5 0.0 70 0.0 33 0.0 0 0 1
+4 0.0 30 0.0 90 0.0 0 0 1
+40 0.0 60 0.0 0 0.0 0 0 1
+55 0.0 80 0.0 2 1.0 0 0 1
+28 0.1 45 0.0 1 1.0 0 0 1
+60 0.0 3 1.0 0 0.0 0 0 1
+50 0.0 0 0.0 60 0.0 0 0 1
+35 0.0 1 1.0 40 0.0 0 0 1
 1 1.0 1 1.0 1 1.0 0 0 0
 2 1.0 1 1.0 40 0.0 0 0 0
 3 0.9 60 0.0 2 1.0 0 0 0
@@ -63,6 +74,10 @@ LABELLED_BLOCKS = """
 25 0.7 4 1.0 2 1.0 0 0 0
 4 0.0 1 1.0 2 1.0 0 0 0
 5 0.0 3 1.0 0 0.0 0 0 0
+11 0.0 2 1.0 1 1.0 0 0 0
+14 0.0 1 1.0 3 1.0 0 0 0
+9 0.0 4 1.0 2 1.0 0 0 0
+13 0.0 2 1.0 2 1.0 0 0 0
 3 0.0 2 0.0 2 0.5 0 0 0
 1 1.0 1 1.0 1 1.0 0 1 0
 7 0.0 1 1.0 60 0.0 0 1 0
@@ -101,8 +116,11 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL
 )
+_TAG_START = re.compile(r"</?[A-Za-z]")
+_PLAIN_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>", re.DOTALL)
+"""Markup of a page that leaves a quote open: a tag ends at the next bracket, quoted or not."""
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none", re.IGNORECASE)
 """Finds all tags that may hide their content, and some that don't."""
@@ -177,12 +195,21 @@ def text_blocks(page: str) -> list[Block]:
             parts.clear()
             linked.clear()
 
-    at = 0
-    while True:
-        found = _MARKUP.search(page, at)
+    at = look = 0
+    markup, last_end = _MARKUP, page.rfind(">")
+    open_tags: Counter[str] = Counter()
+    while (start := page.find("<", max(at, look))) >= 0:
+        look = start + 1
+        if start > last_end and not page.startswith("<!--", start):
+            continue  # no tag ends any more
+        found = markup.match(page, start)
+        if found is None and _TAG_START.match(page, start):
+            # a quote is left open: from here on, so that it is looked for once, quotes mean nothing
+            markup = _PLAIN_MARKUP
+            found = markup.match(page, start)
         if found is None:
-            break
-        add(page[at : found.start()])
+            continue
+        add(page[at:start])
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
@@ -200,11 +227,12 @@ def text_blocks(page: str) -> list[Block]:
         if tag in _VOID:
             continue
         if found[1]:
-            if any(name == tag for name, _ in stack):
+            if open_tags[tag]:
                 if tag not in _INLINE:
                     close()
                 while stack:
                     name, kind = stack.pop()
+                    open_tags[name] -= 1
                     counts[kind] -= 1
                     if name == tag:
                         break
@@ -220,9 +248,11 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if tag == "body":  # ends a head that was left open
             while stack and stack[-1][0] == "head":
+                open_tags["head"] -= 1
                 counts[stack.pop()[1]] -= 1
         if kind or tag not in ("p", "li", "td", "tr", "th", "dt", "dd", "option"):
             stack.append((tag, kind))
+            open_tags[tag] += 1
             counts[kind] += 1
     add(page[at:])
     close()

@@ -1,8 +1,10 @@
 """Main text of pages and exact vector search, on made-up rows."""
 
+import time
+
 import numpy as np
 
-from carepulse.llm.main_text import extract_main_text, main_text
+from carepulse.llm.main_text import block_tree, extract_main_text, main_text
 from carepulse.llm.vector_search import top_matches
 
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body class="with-sidebar">
@@ -24,6 +26,31 @@ def test_names_and_titles_in_an_article_are_no_furniture():
     assert main_text(page) == "Rents Who rents Costs rise. Why? Others agree."
 
 
+def test_pages_without_an_article_element():
+    paragraph = "This is the text that the page was made for, and it runs on for quite a few words more than any link."
+    page = f"""<body><div><a href="/a">Home</a></div><div><a href="/b">News</a></div><div>The small paper for a small town and its people</div>
+    <div><a href="/c">Shop</a></div><div><p>{paragraph}</p><p>Why now?</p><p>{paragraph}</p></div>
+    <div><a href="/d">Jobs</a></div><div><a href="/e">Help</a></div></body>"""
+    assert main_text(page) == f"{paragraph} Why now? {paragraph}"
+
+
+def test_the_tree_asks_for_neighbouring_blocks():
+    def columns(tree):
+        return set() if isinstance(tree, bool) else {tree[0]} | columns(tree[2]) | columns(tree[3])
+
+    assert columns(block_tree()) & {2, 3} and columns(block_tree()) & {4, 5}
+
+
+def test_broken_pages_take_linear_time():
+    # made-up pages of about a megabyte: tags, quotes and comments that never end
+    pages = ["<a " * 350_000, '<a "' * 250_000, "<!-- " * 200_000, "<b class=x>" * 60_000 + "</i>" * 60_000, '<a title="x>' * 80_000]
+    began = time.process_time()
+    for page in pages:
+        main_text(page)
+    assert time.process_time() - began < 10
+    assert main_text('<article><p>One</p><a title="open>two</a><p>three</p></article>') == "One two three"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 5), (2, None, "", 5), (None, "u", "<p", 5), (4, "u", "<article>x" + "y " * 50000, 5), (4, "u", PAGE, 5)]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")).collect()
