@@ -42,19 +42,17 @@ def upsert_vitals(spark: SparkSession, source: DataFrame, table: UpsertTable,
                   step: dt.timedelta = VITALS_STEP) -> DataFrame:
     """Bring the vitals target up to date with ``source``; return its newest version.
 
-    First run: rows that arrived before ``initial_cutoff``. Later runs: rows
-    past the stored watermark, ``step`` of arrival time at a time, until the
-    source has nothing newer.
+    Rows past the stored watermark are merged ``step`` of arrival time at a
+    time, until the source has nothing newer; all that arrived before
+    ``initial_cutoff`` is merged at once.
     """
-    mark = table.stored_watermark(spark)
-    if mark is None and table.current_version(spark) is None:
-        mark = table.upsert(source.where(F.col("ingested_at") < F.lit(initial_cutoff).cast("timestamp_ntz")))
-        mark = mark or initial_cutoff
+    mark, cutoff = table.stored_watermark(spark), dt.datetime.fromisoformat(initial_cutoff)
     while True:
         newest = increment_after(source, "ingested_at", mark).agg(F.min("ingested_at").alias("t")).collect()[0]["t"]
         if newest is None:
             break
-        mark = table.upsert(increment_after(source, "ingested_at", mark, str(newest + step)))
+        until = cutoff - dt.timedelta(microseconds=1) if newest < cutoff else newest + step
+        mark = table.upsert(increment_after(source, "ingested_at", mark, str(until)))
     return table.read(spark)
 
 

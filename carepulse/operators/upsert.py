@@ -31,6 +31,7 @@ from carepulse.operators.latest import latest_per_key
 from carepulse.sources import store
 
 WATERMARK_DIR = "_watermarks"
+START_OF_TIME = "0001-01-01 00:00:00"
 
 
 @dataclass
@@ -88,6 +89,13 @@ class UpsertTable:
     def _mark(self, rows: DataFrame) -> str | None:
         return rows.agg(F.max(self.watermark_column).cast("string")).first()[0]
 
+    def replace(self, rows: DataFrame) -> None:
+        """Commit ``rows`` as the whole table; the next run reads its source from the start."""
+        spark = rows.sparkSession
+        version = (self.current_version(spark) or 0) + 1
+        store.write_version(rows, f"{self.path}/base", version)
+        store.write_text_file(spark, f"{self.path}/{WATERMARK_DIR}/{version:06d}", START_OF_TIME)
+
     def upsert(self, increment: DataFrame) -> str | None:
         """Commit ``increment`` as the next version; return the new watermark."""
         spark = increment.sparkSession

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepulse.operators.materialize import materialize
 from carepulse.sources import store
 from carepulse.sources.tables import PATIENTS
 
@@ -64,3 +65,13 @@ def commit(path: str, rows: DataFrame, sources: DataFrame, origin: str) -> DataF
     )
     store.write_version(listed, f"{path}/commits", version)
     return written
+
+
+def remove_patients(spark: SparkSession, path: str, gone: DataFrame) -> None:
+    """Commit every source that added one of ``gone`` (patient_id) again, without them."""
+    added = added_patients(spark, path)
+    touched = materialize(added.join(gone, "patient_id", "left_semi").select("source", "origin").distinct())
+    for row in touched.select("origin").distinct().collect():
+        sources = touched.where(F.col("origin") == row.origin).select("source")
+        left = added.join(sources, "source", "left_semi").join(gone, "patient_id", "left_anti")
+        commit(path, left.select(*PATIENTS.fieldNames(), "source"), sources, row.origin)
