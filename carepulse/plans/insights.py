@@ -3,9 +3,7 @@
 Reports restrict to registered patients (those of the gold summary). The
 summary is one row per silver patient and copies name, age and gender from
 silver patients, so the reports join the much smaller silver patients
-projection instead of planning the whole gold layer. Flags and predictions
-concentrate on a few patients, so those joins salt the hot patients
-(``operators.skew``).
+projection instead of planning the whole gold layer.
 """
 
 from __future__ import annotations
@@ -82,7 +80,7 @@ def anomaly_report(
     df = flags
     if severity != "ALL":
         df = df.where(F.col("severity") == severity)
-    # Flags concentrate on a few patients: hot patients are salted in the join.
+    # Flags concentrate on a few patients, whose rows Spark splits in the join.
     df = df.join(patients.select("patient_id", "full_name"), "patient_id", "inner")
     order = [
         F.when(F.col("severity") == "CRITICAL", 0).otherwise(1).asc(),

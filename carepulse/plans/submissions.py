@@ -117,7 +117,8 @@ def registered_patients(screened: DataFrame, loaded_at: str = RUN_TIME) -> DataF
 
 def screen_vitals(vitals: DataFrame, patients: DataFrame, length: int = 14) -> DataFrame:
     """First failing form rule per reading: id rule, pressure order, known patient."""
-    # One patient may hold a large share of all readings: its rows are salted.
+    # One patient may hold a large share of all readings: the ids are one row each,
+    # and Spark broadcasts them or splits the patient's rows.
     joined = vitals.join(registered_ids(patients), "patient_id", "left")
     s, d = F.col("systolic_bp"), F.col("diastolic_bp")
     reason = (

@@ -80,21 +80,6 @@ def test_writers_refuse_paths_outside_own_folder(spark, odd_dir, scratch_dir):
         store.replace_partitions(df, odd_dir, "x")
 
 
-def test_salted_join_equals_plain_join(spark):
-    from carepulse.operators.skew import hot_keys, salted_lookup_join
-
-    # One hot key with most rows, a few cold keys, a key missing from the lookup and a null key.
-    rows = [("hot", i) for i in range(3000)] + [(f"c{i % 5}", i) for i in range(50)]
-    rows += [("missing", 1), (None, 2)]
-    big = spark.createDataFrame(rows, "k string, v int")
-    lookup = spark.createDataFrame([("hot", "H")] + [(f"c{i}", f"C{i}") for i in range(5)], "k string, name string")
-    assert [r.k for r in hot_keys(big, "k").collect()] == ["hot"]
-    for how in ["inner", "left", "left_semi", "left_anti"]:
-        got = sorted(map(tuple, salted_lookup_join(big, lookup, "k", how, salts=8).collect()), key=repr)
-        plain = sorted(map(tuple, big.join(lookup, "k", how).collect()), key=repr)
-        assert got == plain, how
-
-
 def test_run_together_keeps_order_and_raises(spark):
     import pytest
 
