@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carepulse.jobs.incremental import medications_table, vitals_table
 from carepulse.jobs.medallion import output_root
+from carepulse.jobs.studies import research_extract
 from carepulse.operators.concurrent import run_together
 from carepulse.operators.materialize import materialize
 from carepulse.plans import patients_table, removal
@@ -23,6 +24,10 @@ STORED_OUTPUTS = {
     "submissions/vitals": "batch_id",
     "submissions/medications": "batch_id",
     "anomalies/anomaly_flags": "run_id",
+    "anomalies/personal_alerts": None,
+    "trusted/vitals": None,
+    "trusted/vitals_quarantine": None,
+    "trusted/medications": None,
     "models/risk_predictions": "run_key",
     "master_patient_index": None,
 }
@@ -92,5 +97,8 @@ def patient_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, asked = store.write_next_version(asked, f"{root}/removed_patients")
     rebuild_layers(spark, tables_dir)
     _clean_outputs(spark, root, asked.select("patient_id"))
+    if store.path_exists(spark, f"{root}/research"):
+        # made anew, as the groups that hide patients must not shrink
+        research_extract(spark, tables_dir, asked.select("patient_id"))
     raw = {name: read_raw(spark, tables_dir, name) for name in removal.PATIENT_TABLES}
     return store.write_table(removal.removal_receipt(raw, asked), f"{root}/removal_receipts")

@@ -2,6 +2,7 @@ import pytest
 from compare import assert_same_rows, normalized
 from pyspark.sql import functions as F
 
+from carepulse.jobs import studies
 from carepulse.jobs.history import patient_history, risk_history
 from carepulse.jobs.incremental import vitals_incremental_upsert, vitals_table
 from carepulse.jobs.medallion import dashboard_plan
@@ -63,14 +64,16 @@ def test_no_stored_table_keeps_or_revives_them(spark, odd_dir, scratch_dir):
     asked = [loaded, accepted[0]]
     requests = spark.createDataFrame([(k, p, None) for k, p in enumerate(asked)], SCHEMAS["removal_requests"])
     requests.write.mode("overwrite").parquet(f"{scratch_dir}/removal_requests.parquet")
-    for job in (patient_history, risk_history, detect_anomalies, vitals_submission, vitals_incremental_upsert):
+    jobs = [patient_history, risk_history, detect_anomalies, vitals_submission, vitals_incremental_upsert]
+    jobs += [studies.trusted_vitals, studies.medication_reconciliation, studies.personal_alerts, studies.research_extract]
+    for job in jobs:
         job(spark, scratch_dir)
     root = workspace(spark, scratch_dir)
 
     def holders():
         added = patients_table.added_patients(spark, intake_paths(f"{root}/intake")["patients"])
         tables = {"added": added, "upserted": vitals_table(f"{root}/incremental/vitals").read(spark)}
-        for path in [*STORED_OUTPUTS, "gold/doctor_dashboard", "silver/vitals", "bronze/patients"]:
+        for path in [*STORED_OUTPUTS, "research_private/links", "gold/doctor_dashboard", "silver/vitals", "bronze/patients"]:
             if store.path_exists(spark, f"{root}/{path}"):
                 tables[path] = spark.read.parquet(f"{root}/{path}")
         found = lambda df: any(not df.where(F.col(c).isin(asked)).isEmpty() for c in ID_COLUMNS if c in df.columns)
