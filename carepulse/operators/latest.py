@@ -42,5 +42,8 @@ def latest_per_key(
     key = list(key)
     if payload is None:
         payload = [c for c in df.columns if c not in key]
-    picked = df.groupBy(*key).agg(latest_struct(order, payload).alias(_PICK))
-    return picked.select(*key, *[F.col(f"{_PICK}.{c}").alias(c) for c in payload])
+    # columns of the order are in the struct already, so they are not shuffled twice
+    ordered = {c: f"__o{i}" for i, c in enumerate(order) if isinstance(c, str)}
+    rest = [c for c in payload if c not in ordered]
+    picked = df.groupBy(*key).agg(latest_struct(order, rest).alias(_PICK))
+    return picked.select(*key, *[F.col(f"{_PICK}.{ordered.get(c, c)}").alias(c) for c in payload])

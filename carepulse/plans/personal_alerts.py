@@ -3,9 +3,9 @@
 Each reading is compared with the same patient's readings of the 90 days before.
 A window over a patient's whole history would put a closely watched patient in
 one task and sum up 90 days anew for every reading. So time is cut into blocks of
-ten days: the days before a reading are the rest of the block they begin in, whole
-blocks, and the start of its own. Every block is a group of its own, and its
-sums run along with the readings.
+30 days, and every block is a group of its own. Its sums begin with those of the
+three blocks before. They grow by each reading at its time, and 90 days later they
+lose it again. All metrics of a reading stay in one row until the alerts are found.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ METRICS = {
     "temperature_c": (37.0, 0.1),
     "spo2_pct": (97.0, 0.1),
 }
-BLOCK = 10 * 86_400_000_000
-"""Ten days in microseconds."""
-BLOCKS = 9
+BLOCK = 30 * 86_400_000_000
+"""Thirty days in microseconds."""
+BLOCKS = 3
 LEAST_READINGS = 5
 DEVIATIONS = 3
 ROUNDING = 1e-7
@@ -35,58 +35,66 @@ ALERT_COLUMNS = [
     "vital_id", "patient_id", "metric_name", "metric_value", "direction", "baseline_readings", "baseline_mean",
     "baseline_sd", "detected_at",
 ]
-_SUMS = ["n", "total", "squares"]
+_SUMS = [f"{part}_{m}" for m in METRICS for part in ("n", "total", "squares")]
 
 
-def _metric_readings(trusted_vitals: DataFrame) -> DataFrame:
-    """One row per reading and metric, with its block and its distance from the usual value."""
-    values = F.array(*[
-        F.struct(F.lit(m).alias("metric_name"), F.col(m).cast("double").alias("metric_value"),
-                 F.lit(usual).alias("usual"), F.lit(least).alias("least_sd"))
-        for m, (usual, least) in METRICS.items()
-    ])
+def _readings(trusted_vitals: DataFrame) -> DataFrame:
+    """One row per reading, with its block and the metrics as numbers."""
     time = F.unix_micros(F.col("recorded_at").cast("timestamp"))
-    off = F.col("metric_value") - F.col("usual")
-    return (
-        trusted_vitals.select("vital_id", "patient_id", "recorded_at", time.alias("time"), F.inline(values))
-        .where("metric_value is not null")
-        .withColumns({
-            "block": ((F.col("time") - F.pmod("time", F.lit(BLOCK))) / BLOCK).cast("bigint"),
-            "n": F.lit(1).cast("bigint"), "total": off, "squares": off * off,
-        })
+    return trusted_vitals.select(
+        "vital_id", "patient_id", "recorded_at", time.alias("time"),
+        F.floor((time - F.pmod(time, F.lit(BLOCK))) / BLOCK).alias("block"),
+        *[F.col(m).cast("double").alias(m) for m in METRICS],
     )
 
 
-def personal_alerts(trusted_vitals: DataFrame) -> DataFrame:
-    """Readings over three standard deviations from the patient's mean of the 90 days before."""
-    rows = materialize(_metric_readings(trusted_vitals))
-    key = ["patient_id", "metric_name", "block"]
-    own = rows.withColumn("part", F.lit("own"))
-    first_block = rows.select(
-        "patient_id", "metric_name", (F.col("block") + BLOCKS).alias("block"),
-        (F.col("time") + BLOCKS * BLOCK).alias("time"), *_SUMS, F.lit("first").alias("part"),
-    )
-    whole_blocks = (
-        rows.groupBy(*key).agg(*[F.sum(c).alias(c) for c in _SUMS])
-        .withColumn("block", F.explode(F.sequence(F.col("block") + 1, F.col("block") + BLOCKS - 1)))
-        .groupBy(*key).agg(*[F.sum(c).alias(c) for c in _SUMS])
-        .withColumns({"time": F.col("block") * BLOCK - 1, "part": F.lit("whole")})
-    )
-    together = own.unionByName(first_block, True).unionByName(whole_blocks, True)
-    earlier = Window.partitionBy(*key).orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
-    not_too_old = Window.partitionBy(*key).orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, 0)
+def _parts() -> dict[str, Column]:
+    """What a reading adds to the sums: for each metric 1, its distance from the usual value, and the square of that."""
+    parts = {}
+    for m, (usual, _) in METRICS.items():
+        off = F.col(m) - usual
+        parts |= {f"n_{m}": F.col(m).isNotNull().cast("bigint"), f"total_{m}": off, f"squares_{m}": off * off}
+    return parts
+
 
-    def baseline(column: str) -> Column:
-        is_first = F.col("part") == "first"
-        before = F.sum(F.when(~is_first, F.col(column))).over(earlier)
-        return F.coalesce(before, F.lit(0)) + F.coalesce(F.sum(F.when(is_first, F.col(column))).over(not_too_old), F.lit(0))
+def _with_baselines(rows: DataFrame) -> DataFrame:
+    """Readings with the sums over the same patient's readings of the 90 days before, as ``before``."""
+    blocks = rows.groupBy("patient_id", "block").agg(*[F.sum(part).alias(c) for c, part in _parts().items()])
+    last_blocks = Window.partitionBy("patient_id").orderBy("block").rangeBetween(-BLOCKS, -1)
+    carried = blocks.select(
+        "patient_id", "block", (F.col("block") * BLOCK - 1).alias("time"),
+        F.struct(*[F.sum(c).over(last_blocks).alias(c) for c in _SUMS]).alias("carried"),
+    ).where("carried.n_" + " + carried.n_".join(METRICS) + " > 0")
+    turns = F.explode(F.array(F.lit(0), F.lit(BLOCKS))).alias("later")
+    moved = rows.select("*", turns).withColumns({
+        "block": F.col("block") + F.col("later"), "time": F.col("time") + F.col("later") * F.lit(BLOCK),
+        "sign": F.when(F.col("later") == 0, 1).otherwise(-1),
+        **{c: F.when(F.col("later") == 0, F.col(c)) for c in ("vital_id", "recorded_at")},
+    }).drop("later")
+    earlier = Window.partitionBy("patient_id", "block").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    sums = [
+        F.sum(F.coalesce(F.col(f"carried.{c}"), F.col("sign") * part)).over(earlier).alias(c)
+        for c, part in _parts().items()
+    ]
+    return moved.unionByName(carried, True).select("*", F.struct(*sums).alias("before")).where("sign = 1")
 
-    n, total, squares = (F.col(f"baseline_{c}") for c in _SUMS)
+
+def personal_alerts(trusted_vitals: DataFrame) -> DataFrame:
+    """Readings over three standard deviations from the patient's mean of the 90 days before."""
+    compared = _with_baselines(materialize(_readings(trusted_vitals)))
+    metrics = F.array(*[
+        F.struct(
+            F.lit(m).alias("metric_name"), F.col(m).alias("metric_value"), F.lit(usual).alias("usual"),
+            F.lit(least).alias("least_sd"), *[F.col(f"before.{part}_{m}").alias(part) for part in ("n", "total", "squares")],
+        )
+        for m, (usual, least) in METRICS.items()
+    ])
+    n, total, squares = F.col("n"), F.col("total"), F.col("squares")
     variance = (squares - total * total / n) / (n - 1)
     apart = F.col("metric_value") - F.col("baseline_mean")
     return (
-        together.withColumns({f"baseline_{c}": baseline(c) for c in _SUMS})
-        .where((F.col("part") == "own") & (n >= LEAST_READINGS))
+        compared.select("vital_id", "patient_id", "recorded_at", F.inline(metrics))
+        .where(F.col("metric_value").isNotNull() & (n >= LEAST_READINGS))
         .withColumns({
             "baseline_mean": F.col("usual") + total / n,
             "baseline_sd": F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), "least_sd"),

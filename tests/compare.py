@@ -63,3 +63,21 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, columns: list[str] | N
             f"rows differ: spark={len(g)} duckdb={len(e)}\n"
             f"only in duckdb: {missing}\nonly in spark: {extra}"
         )
+
+
+def shuffled_rows(df) -> int:
+    """Rows that the query of ``df`` sends from task to task when it runs."""
+    df.collect()
+    plans, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while plans:
+        plan = plans.pop()
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStage"):
+            plans.append(plan.plan())
+        else:
+            if name == "Exchange":
+                rows += plan.metrics().apply("shuffleRecordsWritten").value()
+            plans += [plan.children().apply(k) for k in range(plan.children().size())]
+    return rows

@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from compare import assert_same_rows, normalized
+from compare import assert_same_rows, normalized, shuffled_rows
 from pyspark.sql import functions as F
 
 from carepulse.jobs import studies
@@ -66,6 +66,16 @@ def test_baseline_ends_after_ninety_days(spark):
     ]
 
 
+def test_readings_are_sent_twice_at_most_to_find_alerts(spark):
+    # one reading a day of every metric, made up for the test
+    rows = [vital(str(k), at=DAY + dt.timedelta(k), s=120 + k % 3, d=80, h=70, t=36.6, o=97.0) for k in range(300)]
+    rows.append(vital("unusual", at=DAY + dt.timedelta(300), h=90))
+    readings = trusted_vitals.trusted_vitals(spark.createDataFrame(rows, VITALS))
+    found = personal_alerts.personal_alerts(readings)
+    assert shuffled_rows(found) < 3 * len(rows)
+    assert [(r.vital_id, r.baseline_readings) for r in found.collect()] == [("unusual", 90)]
+
+
 def test_drug_names(spark):
     names = ["Aspirin 2.5 Mg Daily", "Aspirin — Old", "Aspirin", "Vitamin B 12", "Unknown", " 5mg", "B12 10MG — x", None]
     silver = spark.createDataFrame([("p", n) for n in names] + [("nobody", "Aspirin")], "patient_id string, drug_name string")
