@@ -1,8 +1,8 @@
 """How patients changed over time: master data versions, risk by month, alert episodes.
 
 A patient may hold a large share of all readings, so nothing here sorts a
-patient's whole history in one task: readings are reduced per month first, and
-the months are put together from these small rows.
+patient's whole history in one task: readings are reduced per month or quarter
+first, and these are put together from the small rows.
 """
 
 from __future__ import annotations
@@ -124,59 +124,82 @@ def risk_summaries(
     return with_risk(summary).withColumn("previous_level", before)
 
 
-def _metric_readings(vitals: DataFrame) -> DataFrame:
-    """One row per metric of each reading's latest correction, with its severity (null: normal)."""
+NORMAL, WARNING, CRITICAL = 0, 1, 2
+
+
+def _graded_readings(vitals: DataFrame) -> DataFrame:
+    """One row per reading's latest correction, with a grade for each metric (null: no reading)."""
     current = latest_per_key(
         vitals, ["vital_id"], CORRECTION_ORDER, ["patient_id", "recorded_at", *METRIC_BOUNDS]
     ).where(F.col("patient_id").isNotNull() & F.col("recorded_at").isNotNull())
 
-    def is_reading(metric: str) -> Column:
-        value = F.col(metric).cast("double")
+    def grade(metric: str) -> Column:
+        value, severity = F.col(metric).cast("double"), reading_severity(metric)
         real = value.isNotNull() & ~F.isnan(value)
-        return real & (value != 0) if metric in NEVER_ZERO else real
+        if metric in NEVER_ZERO:
+            real &= value != 0
+        grades = F.when(severity == "CRITICAL", CRITICAL).when(severity == "WARNING", WARNING).otherwise(NORMAL)
+        return F.when(real, grades).cast("tinyint").alias(metric)
+
+    return current.select("patient_id", "vital_id", "recorded_at", *map(grade, METRIC_BOUNDS))
+
+
+def _quarterly_runs(graded: DataFrame) -> DataFrame:
+    """Runs of abnormal readings inside each quarter, with the normal reading that ends them.
 
+    ``run`` is the number of normal readings before it in the quarter. The row of a
+    quarter's last reading also tells how many ``normal_readings`` the quarter has.
+    """
+    in_order = Window.partitionBy("patient_id", "quarter").orderBy("recorded_at", "vital_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     metrics = F.array(*[
-        F.struct(F.lit(m).alias("metric_name"), is_reading(m).alias("is_reading"),
-                 reading_severity(m).alias("severity"))
+        F.struct(
+            F.lit(m).alias("metric_name"), F.col(m).alias("grade"),
+            F.coalesce(F.count_if(F.col(m) == NORMAL).over(earlier), F.lit(0)).alias("run"),
+            F.last(m, ignorenulls=True).over(earlier).alias("grade_before"),
+        )
         for m in METRIC_BOUNDS
     ])
-    return current.select("patient_id", "vital_id", "recorded_at", F.inline(metrics)).where("is_reading")
+    rows = (
+        graded.withColumn("quarter", F.trunc("recorded_at", "quarter"))
+        .select("patient_id", "quarter", "recorded_at", F.lead(F.lit(False), 1, True).over(in_order).alias("is_last"), metrics.alias("metrics"))
+        .select("patient_id", "quarter", "recorded_at", "is_last", F.inline("metrics"))
+    )
+    normal, abnormal = F.col("grade") == NORMAL, F.col("grade") > NORMAL
+    # a normal reading after a normal one ends no run
+    ends_run = normal & (F.col("grade_before").isNull() | (F.col("grade_before") > NORMAL))
+    return rows.where(abnormal | ends_run | F.col("is_last")).groupBy("patient_id", "metric_name", "quarter", "run").agg(
+        F.min(F.when(abnormal, F.col("recorded_at"))).alias("started_at"),
+        F.max(F.when(abnormal, F.col("recorded_at"))).alias("ended_at"),
+        F.max(F.when(normal, F.col("recorded_at"))).alias("recovered_at"),
+        F.count_if(abnormal).alias("readings"),
+        F.max("grade").alias("grade"),
+        F.max(F.when(F.col("is_last"), F.col("run") + F.when(normal, 1).otherwise(0))).alias("normal_readings"),
+    )
 
 
 def alert_episodes(vitals: DataFrame) -> DataFrame:
     """Unbroken runs of abnormal readings per patient and metric, from raw readings.
 
     All readings between two normal ones share the number of normal readings
-    before them. That number is counted inside a month and raised by the normal
-    readings of earlier months.
+    before them. That number is counted inside a quarter and raised by the normal
+    readings of earlier quarters. All metrics of a reading stay in one row until
+    the runs of its quarter are found.
     """
     key = ["patient_id", "metric_name"]
-    rows = _metric_readings(vitals).withColumn("month", F.trunc("recorded_at", "month"))
-    normal = F.col("severity").isNull()
-    earlier = (
-        Window.partitionBy(*key, "month").orderBy("recorded_at", "vital_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    runs = materialize(
-        rows.withColumn("run", F.coalesce(F.count_if(normal).over(earlier), F.lit(0)))
-        .groupBy(*key, "month", "run").agg(
-            F.min(F.when(~normal, F.col("recorded_at"))).alias("started_at"),
-            F.max(F.when(~normal, F.col("recorded_at"))).alias("ended_at"),
-            F.max(F.when(normal, F.col("recorded_at"))).alias("recovered_at"),
-            F.count("severity").alias("readings"),
-            F.min("severity").alias("severity"),  # CRITICAL sorts before WARNING
-        )
+    runs = materialize(_quarterly_runs(_graded_readings(vitals)))
+    before = Window.partitionBy(*key).orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
+    quarters = runs.where("normal_readings is not null").select(
+        *key, "quarter", F.coalesce(F.sum("normal_readings").over(before), F.lit(0)).alias("before")
     )
-    months = runs.groupBy(*key, "month").agg(F.count("recovered_at").alias("normal_readings"))
-    before = Window.partitionBy(*key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    months = months.select(*key, "month", F.coalesce(F.sum("normal_readings").over(before), F.lit(0)).alias("before"))
-    episodes = (
-        runs.join(months, [*key, "month"])
+    # numbering reads the episodes twice
+    episodes = materialize(
+        runs.drop("normal_readings").where("readings > 0 or recovered_at is not null").join(quarters, [*key, "quarter"])
         .groupBy(*key, (F.col("run") + F.col("before")).alias("run"))
         .agg(
             F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
             F.max("recovered_at").alias("recovered_at"), F.sum("readings").alias("readings"),
-            F.min("severity").alias("severity"),
+            F.max("grade").alias("grade"),
         )
         .where("readings > 0")
     )
@@ -185,7 +208,7 @@ def alert_episodes(vitals: DataFrame) -> DataFrame:
     )
     return numbered.select(
         *key, F.col("episode").cast("bigint").alias("episode"), "started_at", "ended_at", "recovered_at",
-        "readings", "severity",
+        "readings", F.when(F.col("grade") == CRITICAL, "CRITICAL").otherwise("WARNING").alias("severity"),
     )
 
 

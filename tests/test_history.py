@@ -2,14 +2,14 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
-from compare import assert_same_rows, normalized
+from compare import assert_same_rows, normalized, shuffled_rows
 from pyspark.sql import functions as F
 
 from carepulse.jobs import history as jobs
 from carepulse.jobs.medallion import silver_frames
 from carepulse.plans import gold, history, silver
 from carepulse.plans.bronze import bronze_patients
-from carepulse.sources.tables import read_raw
+from carepulse.sources.tables import VITALS, read_raw
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
@@ -18,6 +18,23 @@ def test_alert_episodes(spark, odd_dir, sf_mid, which):
     assert_same_rows(jobs.alert_episodes(spark, tables_dir), tables_dir, history.ALERT_EPISODES_SQL)
 
 
+def test_normal_readings_are_not_kept_to_find_episodes(spark):
+    # made up for the test: a fever from the end of March to the start of May, and a short one in June
+    start = dt.datetime(2023, 1, 1)
+    fever = {*range(88, 121), 160}
+    rows = [
+        (str(k), "p", start + dt.timedelta(k), 120, 80, 70, 44.0 if k in fever else 36.6, 97.0, 70.0, "monitor", start)
+        for k in range(300)
+    ]
+    found = history.alert_episodes(spark.createDataFrame(rows, VITALS))
+    assert shuffled_rows(found) < len(rows)
+    day = lambda k: start + dt.timedelta(k)
+    assert sorted(map(tuple, found.collect())) == [
+        ("p", "temperature_c", 1, day(88), day(120), day(121), 33, "CRITICAL"),
+        ("p", "temperature_c", 2, day(160), day(160), day(161), 1, "CRITICAL"),
+    ]
+
+
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_patient_history_equals_a_walk_over_the_loads(spark, odd_dir, sf_mid, which):
     tables_dir = odd_dir if which == "odd" else sf_mid
