@@ -1,10 +1,11 @@
 """Continuous intake: each uploaded file is ingested once, as it arrives.
 
 Uploaded files land as Parquet files of text lines (one upload per file).
-The stream takes one upload per micro-batch and runs the batch intake on it
-(``plans.intake_run.ingest_lines``); every output of that run is stored per
-upload file, so a micro-batch replayed after a failure rewrites the same
-rows, and the checkpoint records which files were processed.
+A micro-batch takes all uploads that arrived since the last one, in their order
+and up to ``BATCH_BYTES``, and runs the batch intake on them
+(``plans.intake_run.ingest_lines``). Small uploads thus don't wait for a run each.
+Every output of that run is stored per upload file, so a micro-batch replayed after
+a failure rewrites the same rows, and the checkpoint records which files were processed.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from carepulse.plans.intake_run import ingest_lines
 from carepulse.sources.tables import INTAKE_LINES
 
+BATCH_BYTES = 256 << 20
+
 
 def read_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         spark.readStream.schema(INTAKE_LINES)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(source_dir)
     )
 
@@ -31,7 +34,7 @@ def intake_stream(
     paths: dict[str, str],
     checkpoint_dir: str,
 ) -> StreamingQuery:
-    """Run the intake on each arriving upload; runs until the input is drained."""
+    """Run the intake once on every arriving upload; runs until the input is drained."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         # The intake reads its batch several times (stage, reject, merge, count).

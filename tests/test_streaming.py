@@ -6,8 +6,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from carepulse.plans.intake_run import FILE_RESULTS, intake_paths
 from carepulse.session import workspace
-from carepulse.sources.tables import VITALS
+from carepulse.sources.tables import VITALS, read_raw
+from carepulse.streaming import intake as intake_streams
 from carepulse.streaming import vitals as streams
 
 T0 = dt.datetime(2024, 1, 1)
@@ -97,3 +99,21 @@ def test_late_files_lose_nothing(spark, odd_dir):
     got = sorted(map(hours, streams.read_kept(spark, table).collect()), key=repr)
     want = [("a", 1), ("a", 9), ("a", 20), ("a", 40), ("b", 40), ("b", 48), ("c", 2), (None, 3), (None, 3)]
     assert got == sorted(want, key=repr)
+
+
+def test_waiting_uploads_share_a_batch(spark, odd_dir):
+    root = f"{workspace(spark, odd_dir)}/stream-test-{uuid.uuid4().hex}"
+    lines, paths = read_raw(spark, odd_dir, "intake_lines"), intake_paths(f"{root}/intake")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())[:4]
+    tables = [read_raw(spark, odd_dir, name) for name in ("source_config", "patients")]
+    seen = []
+    for turn in (names[:3], names[3:], []):
+        for name in turn:
+            lines.where(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(f"{root}/uploads")
+        uploads = intake_streams.read_uploads(spark, f"{root}/uploads")
+        query = intake_streams.intake_stream(uploads, *tables, paths, f"{root}/checkpoint")
+        query.awaitTermination()
+        seen.append(sum(p.numInputRows > 0 for p in query.recentProgress))
+    assert seen == [1, 1, 0]
+    results = spark.read.schema(FILE_RESULTS).parquet(paths["file_results"])
+    assert sorted(r.file_name for r in results.collect()) == names
