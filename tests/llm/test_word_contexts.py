@@ -57,3 +57,16 @@ def test_word_order_matters(spark):
     for k in range(20):
         assert got[1000 + k].score > got[2000 + k].score + 10 and got[1000 + k].score > got[1000 + k].base_score
         assert abs(got[1000 + k].base_score - got[2000 + k].base_score) < 1e-6
+
+
+def test_weights_learn_from_every_training_text(spark):
+    # made-up texts: many short ones, and long ones with other words
+    texts = [" ".join(RNG.choice(["aa", "bb", "cc", "dd"], 20)) for _ in range(50)]
+    texts += [" ".join(f"{a} {a}x" for a in RNG.choice(["ee", "ff", "gg", "hh"], 3000)) for _ in range(4)]
+    rows = [(k, k % 5 == 1, text) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, held_out boolean, text string").repartition(3)
+    got = likelihood.train_contexts(docs.mapInArrow(likelihood._blocks, likelihood._BLOCK))
+    _, codes, tokens, _, first = likelihood._tokens(pa.chunked_array([[text for _, out, text in rows if not out]]))
+    before = wc.contexts(codes[tokens], first[:-1], likelihood.END_CODE)
+    want = wc.fit_weights(wc.count_codes(codes[tokens], before), codes[tokens], before)
+    assert np.allclose(got.weights, want)
