@@ -114,12 +114,12 @@ def dedup_stream(
                 .where(F.col(DAY_COLUMN).between((first - window).date(), (last + window).date()))
                 .where(F.col(BATCH_COLUMN) < batch_id)
                 .select("vital_id", "ingested_at")
-                .join(batch.select("vital_id").distinct(), "vital_id", "left_semi")
             )
         kept = kept_readings(batch, earlier, window).withColumns(
             {BATCH_COLUMN: F.lit(batch_id), DAY_COLUMN: F.to_date("ingested_at")}
         )
-        store.replace_partitions(kept, table_path, BATCH_COLUMN, DAY_COLUMN)
+        # a day's rows come together, or every task would write a file for every day
+        store.replace_partitions(kept.hint("rebalance", DAY_COLUMN), table_path, BATCH_COLUMN, DAY_COLUMN)
 
     return (
         arrivals.writeStream.option("checkpointLocation", checkpoint_dir)

@@ -117,3 +117,12 @@ def test_waiting_uploads_share_a_batch(spark, odd_dir):
     assert seen == [1, 1, 0]
     results = spark.read.schema(FILE_RESULTS).parquet(paths["file_results"])
     assert sorted(r.file_name for r in results.collect()) == names
+
+
+def test_kept_readings_of_a_day_share_a_file(spark, odd_dir):
+    root = f"{workspace(spark, odd_dir)}/stream-test-{uuid.uuid4().hex}"
+    rows = [_row(f"v{k}" if k % 2 else None, "p", 0, 24 * (k % 5)) for k in range(100)]
+    spark.createDataFrame(rows, VITALS).coalesce(1).write.parquet(f"{root}/arrivals")
+    streams.dedup_stream(streams.read_arrivals(spark, f"{root}/arrivals"), f"{root}/kept", f"{root}/checkpoint").awaitTermination()
+    kept = streams.read_kept(spark, f"{root}/kept")
+    assert kept.count() == 100 and len(kept.inputFiles()) == 5
