@@ -12,7 +12,6 @@ from carepulse import AS_OF_DATE, RUN_TIME
 from carepulse.jobs.history import FIRST_POINT
 from carepulse.jobs.medallion import output_root, patient_wide, silver_frames
 from carepulse.jobs.operations import store_run
-from carepulse.operators.materialize import materialize
 from carepulse.plans import gold, risk_model
 from carepulse.plans.history import month_starts, risk_summaries
 from carepulse.plans.risk_forecast import FORECAST_COLUMNS, MODEL_NAME, forecast
@@ -52,7 +51,7 @@ def risk_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = output_root(spark, tables_dir)
     last = dt.date.fromisoformat(AS_OF_DATE)
     points = month_starts(FIRST_POINT, last)
-    summaries = materialize(risk_summaries(*silver_frames(spark, tables_dir), points))
+    summaries = risk_summaries(*silver_frames(spark, tables_dir), points)
     found = forecast(summaries, points[-2])
     if found is None:
         return spark.createDataFrame([], ", ".join(f"{c} {'double' if 'confidence' in c else 'string'}" for c in FORECAST_COLUMNS))

@@ -15,9 +15,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.operators.materialize import materialize
 from carepulse.plans.risk_model import LEVELS, MISSING, SEED, most_confident
 
 MODEL_NAME = "risk_forecast_forest"
@@ -37,12 +38,12 @@ def _place(level: str) -> Column:
 
 def examples(summaries: DataFrame) -> DataFrame:
     """Patients at each point with numeric features, and their level a month later (null if unknown yet)."""
-    later = summaries.select(
-        F.add_months("as_of", -1).alias("as_of"), "patient_id", F.col("risk_level").alias("actual_level")
-    )
+    in_order = Window.partitionBy("patient_id").orderBy("as_of")
+    follows = F.lead("as_of").over(in_order) == F.add_months("as_of", 1)
+    known = summaries.withColumn("actual_level", F.when(follows, F.lead("risk_level").over(in_order)))
     numbers = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(f"f_{c}") for c in FEATURES]
     levels = [F.coalesce(_place(c), F.lit(MISSING)).alias(f"f_{c}") for c in ("risk_level", "previous_level")]
-    return summaries.join(later, ["as_of", "patient_id"], "left").select(
+    return known.select(
         "as_of", "patient_id", F.col("risk_level").alias("current_level"), "actual_level", *numbers, *levels,
         _place("actual_level").alias("label"),
     )
@@ -62,7 +63,8 @@ def forecast(summaries: DataFrame, month: dt.date) -> Forecast | None:
 
     ``None`` if no patient has two months of history to learn from.
     """
-    rows = examples(summaries)
+    # every pass of the training reads the examples
+    rows = materialize(examples(summaries))
     past = rows.where((F.col("as_of") < F.lit(month)) & F.col("label").isNotNull())
     training_rows = past.count()
     if not training_rows:

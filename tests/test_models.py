@@ -1,4 +1,7 @@
+import datetime as dt
+
 from carepulse.jobs import history, medallion, models
+from carepulse.plans import risk_forecast
 from carepulse.session import workspace
 from carepulse.sources.tables import read_raw
 
@@ -69,3 +72,16 @@ def test_forecast_on_odd_and_empty_tables(spark, odd_dir, scratch_dir):
     for name in ("patients", "vitals", "medications"):
         read_raw(spark, odd_dir, name).limit(0).write.parquet(f"{scratch_dir}/{name}.parquet")
     assert models.risk_forecast(spark, scratch_dir).count() == 0
+
+
+def test_the_level_a_month_later_needs_no_join(spark):
+    # made up for the test: a patient with every month, and one with a gap
+    points = [("p", 3, "LOW"), ("p", 4, "HIGH"), ("p", 5, "LOW"), ("q", 3, "LOW"), ("q", 5, "HIGH")]
+    rows = [(dt.date(2023, m, 1), p, level, None, *[1.0] * len(risk_forecast.FEATURES)) for p, m, level in points]
+    schema = "as_of date, patient_id string, risk_level string, previous_level string, "
+    summaries = spark.createDataFrame(rows, schema + ", ".join(f"{c} double" for c in risk_forecast.FEATURES))
+    found = risk_forecast.examples(summaries)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.patient_id, r.as_of.month): r.actual_level for r in found.collect()} == {
+        ("p", 3): "HIGH", ("p", 4): "LOW", ("p", 5): None, ("q", 3): None, ("q", 5): None
+    }
