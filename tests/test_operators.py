@@ -2,12 +2,15 @@
 
 import csv
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
 from carepulse.functions.columns import normalize_frequency, round_half_up, title_case
 from carepulse.operators.latest import latest_per_key
 from carepulse.plans import dashboard, silver
+from carepulse.session import workspace
+from carepulse.sources import store
 from carepulse.sources.intake import split_fields
 
 
@@ -119,3 +122,10 @@ def test_cli_finds_every_job():
     jobs = job_functions()
     assert {"medallion_build", "doctor_dashboard", "intake_ingest", "score_patients"} <= set(jobs)
     assert "output_root" not in jobs and "silver_frames" not in jobs
+
+
+def test_tables_of_ids_take_half_their_length(spark, odd_dir):
+    ids = spark.range(20_000).selectExpr("md5(cast(id as string)) as id").coalesce(1)
+    path = f"{workspace(spark, odd_dir)}/test-{uuid.uuid4().hex}"
+    store.write_table(ids, path)
+    assert store.total_bytes(spark, [path]) < 0.7 * 32 * 20_000
