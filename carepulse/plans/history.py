Alert episodes: cut only the busiest histories by quarters, and shuffle half

Symptom: alert_episodes shuffled eight times its input, much of it rows that only said how many normal readings a quarter had.
Evidence: on 1.65 million readings, 265 of 597 MB shuffled joined quarters again, though patients have four readings in one on average.
Fix: approx_top_k names at most 1,000 patients with very many readings; only theirs are cut by quarters, all other histories are sorted whole. This reads the patient_id column once more.
Effect: at 1 GB of input CPU 1341 -> 917 s, shuffle 6.24 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.99 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 638 -> 302 MB; at 6 GB of input CPU 5429 -> 2656 s, shuffle 37.61 -> 18.65 GB, spill 0.45 -> 0.18 GB, read 9.05 -> 5.89 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 1510 -> 1107 MB; with hot keys, at 1 GB of input CPU 1454 -> 896 s, shuffle 5.98 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.99 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -1,6 +1,6 @@
 """How patients changed over time: master data versions, risk by month, alert episodes.
 
-A patient may hold a large share of all readings, so nothing here sorts a
+A patient may hold a large share of all readings, so nothing here sorts such a
 patient's whole history in one task: readings are reduced per month or quarter
 first, and these are put together from the small rows.
 """
@@ -125,6 +125,7 @@ def risk_summaries(
 
 
 NORMAL, WARNING, CRITICAL = 0, 1, 2
+BUSY_PATIENTS = 1000
 
 
 def _graded_readings(vitals: DataFrame) -> DataFrame:
@@ -144,11 +145,24 @@ def _graded_readings(vitals: DataFrame) -> DataFrame:
     return current.select("patient_id", "vital_id", "recorded_at", *map(grade, METRIC_BOUNDS))
 
 
-def _quarterly_runs(graded: DataFrame) -> DataFrame:
-    """Runs of abnormal readings inside each quarter, with the normal reading that ends them.
+def _busy_patients(vitals: DataFrame) -> DataFrame:
+    """The patients with the most readings: all who hold more than about a thousandth of them.
 
-    ``run`` is the number of normal readings before it in the quarter. The row of a
-    quarter's last reading also tells how many ``normal_readings`` the quarter has.
+    At most ``BUSY_PATIENTS`` rows at any size. Who is listed only decides how the work is cut.
+    """
+    top = F.expr(f"approx_top_k(patient_id, {BUSY_PATIENTS}, {10 * BUSY_PATIENTS})")
+    return vitals.select(top.alias("top")).select(F.inline("top")).select(
+        F.col("item").alias("patient_id"), F.lit(True).alias("busy")
+    )
+
+
+def _runs(graded: DataFrame, busy: DataFrame) -> DataFrame:
+    """Runs of abnormal readings, with the normal reading that ends them.
+
+    The histories of ``busy`` patients are cut by ``quarter``, which is null for all
+    others: their runs are whole. ``run`` is the number of normal readings before it
+    in the quarter or history. The row of a quarter's last reading also tells how many
+    ``normal_readings`` the quarter has.
     """
     in_order = Window.partitionBy("patient_id", "quarter").orderBy("recorded_at", "vital_id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -160,14 +174,16 @@ def _quarterly_runs(graded: DataFrame) -> DataFrame:
         )
         for m in METRIC_BOUNDS
     ])
+    cut = F.col("quarter").isNotNull()
     rows = (
-        graded.withColumn("quarter", F.trunc("recorded_at", "quarter"))
+        graded.join(F.broadcast(busy), "patient_id", "left")
+        .withColumn("quarter", F.when(F.col("busy"), F.trunc("recorded_at", "quarter")))
         .select("patient_id", "quarter", "recorded_at", F.lead(F.lit(False), 1, True).over(in_order).alias("is_last"), metrics.alias("metrics"))
-        .select("patient_id", "quarter", "recorded_at", "is_last", F.inline("metrics"))
+        .select("patient_id", "quarter", "recorded_at", (F.col("is_last") & cut).alias("is_last"), F.inline("metrics"))
     )
     normal, abnormal = F.col("grade") == NORMAL, F.col("grade") > NORMAL
-    # a normal reading after a normal one ends no run
-    ends_run = normal & (F.col("grade_before").isNull() | (F.col("grade_before") > NORMAL))
+    # a normal reading after a normal one ends no run; the first of a quarter may end an earlier quarter's
+    ends_run = normal & F.coalesce(F.col("grade_before") > NORMAL, cut)
     return rows.where(abnormal | ends_run | F.col("is_last")).groupBy("patient_id", "metric_name", "quarter", "run").agg(
         F.min(F.when(abnormal, F.col("recorded_at"))).alias("started_at"),
         F.max(F.when(abnormal, F.col("recorded_at"))).alias("ended_at"),
@@ -178,22 +194,18 @@ def _quarterly_runs(graded: DataFrame) -> DataFrame:
     )
 
 
-def alert_episodes(vitals: DataFrame) -> DataFrame:
-    """Unbroken runs of abnormal readings per patient and metric, from raw readings.
+def _joined_quarters(runs: DataFrame) -> DataFrame:
+    """Episodes from the runs of single quarters.
 
     All readings between two normal ones share the number of normal readings
-    before them. That number is counted inside a quarter and raised by the normal
-    readings of earlier quarters. All metrics of a reading stay in one row until
-    the runs of its quarter are found.
+    before them: those of the quarter, raised by those of earlier quarters.
     """
     key = ["patient_id", "metric_name"]
-    runs = materialize(_quarterly_runs(_graded_readings(vitals)))
     before = Window.partitionBy(*key).orderBy("quarter").rowsBetween(Window.unboundedPreceding, -1)
     quarters = runs.where("normal_readings is not null").select(
         *key, "quarter", F.coalesce(F.sum("normal_readings").over(before), F.lit(0)).alias("before")
     )
-    # numbering reads the episodes twice
-    episodes = materialize(
+    return (
         runs.drop("normal_readings").where("readings > 0 or recovered_at is not null").join(quarters, [*key, "quarter"])
         .groupBy(*key, (F.col("run") + F.col("before")).alias("run"))
         .agg(
@@ -203,9 +215,23 @@ def alert_episodes(vitals: DataFrame) -> DataFrame:
         )
         .where("readings > 0")
     )
-    numbered = sequence_within(
-        episodes, key, [F.col("run").asc()], F.trunc("started_at", "month"), "episode", start=1
-    )
+
+
+def alert_episodes(vitals: DataFrame) -> DataFrame:
+    """Unbroken runs of abnormal readings per patient and metric, from raw readings.
+
+    Most patients' runs are found in one sorted history each. Only the few patients
+    with very many readings have theirs cut by quarters and joined again, so that no
+    task sorts a large share of all readings. All metrics of a reading stay in one
+    row until its runs are found.
+    """
+    key = ["patient_id", "metric_name"]
+    runs = materialize(_runs(_graded_readings(vitals), _busy_patients(vitals)))
+    # numbering reads the episodes twice
+    joined = materialize(_joined_quarters(runs.where("quarter is not null"))).withColumn("month", F.trunc("started_at", "month"))
+    whole = runs.where("quarter is null").withColumn("month", F.lit(None).cast("date"))
+    episodes = whole.select(*joined.columns).unionByName(joined)
+    numbered = sequence_within(episodes, key, [F.col("run").asc()], F.col("month"), "episode", start=1)
     return numbered.select(
         *key, F.col("episode").cast("bigint").alias("episode"), "started_at", "ended_at", "recovered_at",
         "readings", F.when(F.col("grade") == CRITICAL, "CRITICAL").otherwise("WARNING").alias("severity"),

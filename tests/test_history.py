@@ -35,6 +35,26 @@ def test_normal_readings_are_not_kept_to_find_episodes(spark):
     ]
 
 
+def test_only_busy_histories_are_cut_by_quarters(spark):
+    # made up for the test: "few" has one fever over two quarters, "many" has one reading a day
+    start = dt.datetime(2023, 1, 1)
+    reading = lambda k, patient, day, warm: (
+        f"{patient}{k}", patient, start + dt.timedelta(day), 120, 80, 70, warm, 97.0, 70.0, "monitor", start
+    )
+    rows = [reading(k, "few", day, warm) for k, (day, warm) in enumerate([(5, 36.6), (80, 44.0), (100, 44.0), (200, 36.6), (300, 36.6)])]
+    rows += [reading(k, "many", k, 44.0 if 85 < k < 95 else 36.6) for k in range(300)]
+    vitals = spark.createDataFrame(rows, VITALS)
+    busy = spark.createDataFrame([("many", True)], "patient_id string, busy boolean")
+    runs = history._runs(history._graded_readings(vitals), busy).where("patient_id = 'few'").collect()
+    assert [(r.metric_name, r.readings, r.recovered_at) for r in runs] == [("temperature_c", 2, start + dt.timedelta(200))]
+
+
+@pytest.mark.parametrize("busy", [1, 20])
+def test_episodes_do_not_depend_on_who_is_busy(spark, odd_dir, monkeypatch, busy):
+    monkeypatch.setattr(history, "BUSY_PATIENTS", busy)
+    assert_same_rows(jobs.alert_episodes(spark, odd_dir), odd_dir, history.ALERT_EPISODES_SQL)
+
+
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_patient_history_equals_a_walk_over_the_loads(spark, odd_dir, sf_mid, which):
     tables_dir = odd_dir if which == "odd" else sf_mid
