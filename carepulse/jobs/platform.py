@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carepulse.jobs.intake import intake_ingest
 from carepulse.jobs.medallion import output_root
 from carepulse.jobs.operations import patient_registration
+from carepulse.operators.materialize import materialize
 from carepulse.plans import patients_table
 from carepulse.plans.build import build_medallion
 from carepulse.plans.intake_run import intake_paths
@@ -35,12 +36,12 @@ def platform_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, patients_table.all_patients(spark, table, loaded),
         read_raw(spark, tables_dir, "vitals"), read_raw(spark, tables_dir, "medications"), root,
     )
-    # "existing" comes before the other origins in alphabetical order
-    origins = (
+    # "existing" comes before the other origins in alphabetical order; both outputs read them
+    origins = materialize(
         loaded.select("patient_id", F.lit("existing").alias("origin"))
         .unionByName(patients_table.added_patients(spark, table).select("patient_id", "origin"))
+        .where("patient_id is not null")
         .groupBy("patient_id").agg(F.min("origin").alias("origin"))
     )
-    refreshed = layers.doctor_dashboard.join(origins, "patient_id").select(*REFRESH_COLUMNS)
-    write_table(refreshed.groupBy("origin").agg(F.count(F.lit(1)).alias("patients")), f"{root}/refresh_report")
-    return refreshed
+    write_table(origins.groupBy("origin").agg(F.count(F.lit(1)).alias("patients")), f"{root}/refresh_report")
+    return layers.doctor_dashboard.join(origins, "patient_id").select(*REFRESH_COLUMNS)

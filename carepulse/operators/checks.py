@@ -10,7 +10,8 @@ turns a list of checks over a dict of models into one result frame:
   only values seen more than once;
 * ``relationships`` first aggregates the child per key (so a key holding a
   third of the child rows is one row after the partial step) and only then
-  anti-joins against the distinct parent keys.
+  looks the keys up among the distinct parent keys. The row-level rules of the
+  child are counted in the same pass.
 
 A check whose model or column is missing yields an ERROR row instead of
 failing the run, so a quality gate can report it.
@@ -290,6 +291,7 @@ def run_checks(
     parts: list[DataFrame] = []
     errors: list[tuple] = []
     row_level: dict[str, list[Check]] = {}
+    relationships: list[Check] = []
     for c in checks:
         missing = _missing(models, c)
         if missing:
@@ -299,9 +301,11 @@ def run_checks(
         elif c.check_type == "unique":
             parts.append(_unique_result(models[c.model], c))
         elif c.check_type == "relationships":
-            parts.append(_relationship_result(models, c))
+            relationships.append(c)
         else:
             raise ValueError(f"unknown check type {c.check_type}")
+    for c in relationships:
+        parts.append(_relationship_results(models, c, row_level.pop(c.model, [])))
     for model, group in row_level.items():
         parts.append(_row_level_results(models[model], group))
     if errors:
@@ -312,20 +316,21 @@ def run_checks(
 
 
 def _row_level_results(df: DataFrame, group: list[Check]) -> DataFrame:
-    agg = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(row_failure(c)).alias(f"f{i}") for i, c in enumerate(group)],
-    )
-    return agg.select(
+    return _results_from(df.agg(F.count(F.lit(1)).alias("n"), *_failure_counts(group)), group)
+
+
+def _failure_counts(group: list[Check]) -> list[Column]:
+    return [F.count_if(row_failure(c)).alias(f"f{i}") for i, c in enumerate(group)]
+
+
+def _results_from(totals: DataFrame, group: list[Check]) -> DataFrame:
+    """Result rows of ``group`` from one row with ``n`` checked and ``f0``, ``f1``, ... failed records."""
+    return totals.select(
         F.inline(
             F.array(
                 *[
                     F.struct(
-                        F.lit(c.name).alias("check_name"),
-                        F.lit(c.check_type).alias("check_type"),
-                        F.lit(c.layer).alias("layer"),
-                        F.lit(c.model).alias("model"),
-                        F.lit(c.column).alias("column_name"),
+                        *_meta(c),
                         F.col("n").alias("records_checked"),
                         F.col(f"f{i}").alias("records_failed"),
                         F.lit(None).cast("string").alias("error"),
@@ -347,21 +352,22 @@ def _unique_result(df: DataFrame, c: Check) -> DataFrame:
     ).select(*_meta(c), "records_checked", "records_failed", F.lit(None).cast("string").alias("error"))
 
 
-def _relationship_result(models: dict[str, DataFrame], c: Check) -> DataFrame:
+def _relationship_results(models: dict[str, DataFrame], c: Check, row_rules: list[Check]) -> DataFrame:
+    """Results of a relationship and of ``row_rules`` on the same model, from one pass over it."""
     child = models[c.model].groupBy(F.col(c.column).alias("key")).agg(
-        F.count(F.lit(1)).alias("k")
+        F.count(F.lit(1)).alias("k"), *_failure_counts(row_rules)
     )
     parent = (
         models[c.parent].select(F.col(c.parent_column).alias("key")).distinct()
         .withColumn("known", F.lit(True))
     )
-    return child.join(parent, "key", "left").agg(
-        F.coalesce(F.sum("k"), F.lit(0)).alias("records_checked"),
-        F.coalesce(
-            F.sum(F.when(F.col("key").isNotNull() & F.col("known").isNull(), F.col("k"))),
-            F.lit(0),
-        ).alias("records_failed"),
-    ).select(*_meta(c), "records_checked", "records_failed", F.lit(None).cast("string").alias("error"))
+    unknown = F.col("key").isNotNull() & F.col("known").isNull()
+    failed = [*[F.col(f"f{i}") for i in range(len(row_rules))], F.when(unknown, F.col("k"))]
+    totals = child.join(parent, "key", "left").agg(
+        F.coalesce(F.sum("k"), F.lit(0)).alias("n"),
+        *[F.coalesce(F.sum(f), F.lit(0)).alias(f"f{i}") for i, f in enumerate(failed)],
+    )
+    return _results_from(totals, [*row_rules, c])
 
 
 def _meta(c: Check) -> list[Column]:

@@ -3,6 +3,7 @@ from compare import assert_same_rows
 
 from carepulse.jobs import checks as check_jobs
 from carepulse.jobs import dashboard as dash_jobs
+from carepulse.operators.checks import Check, run_checks
 from carepulse.plans import dashboard as D
 from carepulse.plans import data_checks as DC
 from carepulse.session import workspace
@@ -138,3 +139,25 @@ def test_all_sixty_checks_with_plain_counts(spark, odd_dir):
                 known = set(spark.read.parquet(f"{root}/{layer}/patients").toPandas()["patient_id"].dropna())
                 unknown = built["patient_id"].dropna().map(lambda p: p not in known)
                 assert row.records_failed == unknown.sum()
+
+
+def test_rules_and_relationship_of_a_table_share_one_pass(spark, scratch_dir):
+    # made-up rows: a null key, an unknown patient and a repeated reading
+    rows = [("r1", "a", 70), ("r1", "a", 70), ("r2", None, None), ("r3", "x", 500), (None, "b", 80)]
+    for name, df in {
+        "vitals": spark.createDataFrame(rows, "vital_id string, patient_id string, heart_rate int"),
+        "patients": spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "patient_id string"),
+    }.items():
+        df.write.parquet(f"{scratch_dir}/{name}")
+    models = {name: spark.read.parquet(f"{scratch_dir}/{name}") for name in ("vitals", "patients")}
+    checks = [
+        Check("not_null", "vitals", "vital_id"), Check("not_null", "vitals", "patient_id"),
+        Check("accepted_range", "vitals", "heart_rate", min_value=30, max_value=220), Check("unique", "vitals", "vital_id"),
+        Check("relationships", "vitals", "patient_id", parent="patients", parent_column="patient_id"),
+    ]
+    found = run_checks(spark, models, checks)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [vital_id") == 2
+    counts = {r.check_name: (r.records_checked, r.records_failed) for r in found.collect()}
+    assert [counts[c.name] for c in checks] == [(5, 1), (5, 1), (5, 1), (5, 2), (5, 1)]
+    empty = run_checks(spark, {name: df.where("false") for name, df in models.items()}, checks)
+    assert {(r.records_checked, r.records_failed) for r in empty.collect()} == {(0, 0)}
